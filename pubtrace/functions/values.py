@@ -31,7 +31,7 @@ def parse_iso_date(text: Column) -> Column:
 def parse_iso_timestamp(text: Column) -> Column:
     """A calendar-valid ``YYYY-MM-DD HH:MM:SS`` time (session time zone), else NULL."""
     return F.when(text.rlike(ISO_TIMESTAMP_RE),
-                  F.try_to_timestamp(text, "yyyy-MM-dd HH:mm:ss"))
+                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def complete_partial_date(text: Column) -> Column:

@@ -15,6 +15,7 @@ from pubtrace.config import DEFAULT_CONFIG, StudyConfig
 from pubtrace.plans import cohort as cohort_plan
 from pubtrace.plans import dedup, registrations, results, timing, trials
 from pubtrace.sources.snapshots import newest_snapshot_date
+from pubtrace.session import materialize
 from pubtrace.sources.tables import StudyInputs
 
 
@@ -34,19 +35,19 @@ class Study:
     # --- trials -----------------------------------------------------------------------------
     @cached_property
     def trial_ids(self) -> DataFrame:
-        return trials.surrogate_ids(self.inputs.ictrp_trials)
+        return materialize(trials.surrogate_ids(self.inputs.ictrp_trials))
 
     @cached_property
     def trials(self) -> DataFrame:
         """Assembled trials with every input column and the eligibility flags."""
         assembled = trials.assemble_trials(self.inputs.ictrp_trials, self.inputs.registry_scrapes,
                                            self.inputs.manual_trials, self.trial_ids)
-        return trials.eligibility_flags(assembled, self.config)
+        return materialize(trials.eligibility_flags(assembled, self.config))
 
     @cached_property
     def trial_keys(self) -> DataFrame:
         """``(id, trialid)`` of every trial."""
-        return trials.distinct_records(self.inputs.ictrp_trials).join(self.trial_ids, "index").select("id", "trialid")
+        return self.trials.select("id", "trialid")
 
     # --- registrations ----------------------------------------------------------------------
     @cached_property
@@ -73,26 +74,28 @@ class Study:
     # --- duplicates -------------------------------------------------------------------------
     @cached_property
     def duplicate_map(self) -> DataFrame:
-        return dedup.duplicate_map(self.registrations, self.trial_keys, self.config.registry_preference)
+        return materialize(dedup.duplicate_map(self.registrations, self.trial_keys,
+                                               self.config.registry_preference))
 
     @cached_property
     def deduplicated_trials(self) -> DataFrame:
         """Flagged trials with ``is_dupe`` and ``dupe_primary``."""
-        return dedup.flag_duplicates(self.trials, self.duplicate_map)
+        return materialize(dedup.flag_duplicates(self.trials, self.duplicate_map))
 
     @cached_property
     def deduplicated_registrations(self) -> DataFrame:
-        return dedup.deduplicate_registrations(self.registrations, self.duplicate_map,
-                                               self.config.registry_preference)
+        return materialize(dedup.deduplicate_registrations(self.registrations, self.duplicate_map,
+                                                           self.config.registry_preference))
 
     @cached_property
     def deduplicated_results(self) -> DataFrame:
-        return dedup.deduplicate_results(self.results, self.duplicate_map)
+        return materialize(dedup.deduplicate_results(self.results, self.duplicate_map))
 
     # --- cohort -----------------------------------------------------------------------------
     @cached_property
     def _screening(self) -> tuple[DataFrame, DataFrame]:
-        return cohort_plan.screen_trials(self.deduplicated_trials)
+        counts, survivors = cohort_plan.screen_trials(self.deduplicated_trials)
+        return counts, materialize(survivors)
 
     @property
     def screening_counts(self) -> DataFrame:
@@ -114,8 +117,8 @@ class Study:
     # --- time to publication ----------------------------------------------------------------
     @cached_property
     def time_to_publication(self) -> DataFrame:
-        return timing.time_to_publication(self.cohort, self.deduplicated_results, self.config.publication_cutoff,
-                                          with_interim=True)
+        return materialize(timing.time_to_publication(self.cohort, self.deduplicated_results,
+                                                      self.config.publication_cutoff, with_interim=True))
 
     @cached_property
     def time_to_publication_3mo(self) -> DataFrame:

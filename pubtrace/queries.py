@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubtrace.config import MAIN_ROUTES
-from pubtrace.operators import survival
+from pubtrace.config import MAIN_ROUTES, PUB_TYPES, SEARCH_TYPES
+from pubtrace.functions.identifiers import registry_of
+from pubtrace.operators import sketches, survival
+from pubtrace.operators.relational import update_rows
+from pubtrace.plans import checks, dedup, registrations, report, sensitivity, survey, timing, trials
 from pubtrace.plans import cohort as cohort_plan
-from pubtrace.plans import dedup, registrations, timing, trials
+from pubtrace.plans import results as results_plan
 from pubtrace.plans.study import Study
 from pubtrace.sources.tables import RESULT_COLUMNS
 
@@ -180,3 +183,324 @@ def route_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay quartiles for trials with both, preprint-only or article-only publications."""
     s = study(spark, data_dir)
     return timing.route_lag_summary(s.time_to_publication, s.config.publication_cutoff)
+
+
+# --- publications ---------------------------------------------------------------------------
+def first_publication_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest publication date per trial, overall and per route, over all linked results."""
+    res = study(spark, data_dir).deduplicated_results.where(F.col("id").isNotNull())
+    dp, pt = F.col("date_publication"), F.col("pub_type")
+    return res.groupBy("id").agg(
+        F.min(dp).alias("first_any"),
+        F.min(F.when(pt == "full_results_journal_article", dp)).alias("first_article"),
+        F.min(F.when(pt == "full_results_preprint", dp)).alias("first_preprint"),
+        F.min(F.when(pt == "summary_results", dp)).alias("first_summary"),
+        F.min(F.when(pt.contains("interim"), dp)).alias("first_interim"))
+
+
+def latest_completion_per_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest completion date stated in any linked publication of each trial."""
+    res = study(spark, data_dir).deduplicated_results.where(
+        F.col("id").isNotNull() & F.col("date_completion").isNotNull())
+    return res.groupBy("id").agg(F.max("date_completion").alias("latest_completion"),
+                                 F.count_distinct("date_completion").alias("n_completion_dates"))
+
+
+def upsert_completion_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort completion dates overwritten by the latest completion stated in per-protocol publications."""
+    s = study(spark, data_dir)
+    base = s.cohort.select("id", F.col("rcd_auto").alias("date_completion"))
+    updates = s.included_results.where(F.col("date_completion").isNotNull()).groupBy("id").agg(
+        F.max("date_completion").alias("date_completion"))
+    merged = update_rows(base, updates, "id", ["date_completion"], marker="_updated")
+    return merged.select("id", "date_completion", F.when(F.col("_updated"), F.lit("publication"))
+                         .otherwise(F.lit("registry")).alias("origin"))
+
+
+def result_doi_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DOIs linked to two or more trials."""
+    res = study(spark, data_dir).deduplicated_results.where(F.col("doi").isNotNull() & F.col("id").isNotNull())
+    return res.groupBy("doi").agg(F.count_distinct("id").alias("n_trials"), F.count(F.lit(1)).alias("n_rows")) \
+        .where("n_trials >= 2")
+
+
+def result_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked results by publication type, search type and search engine."""
+    return study(spark, data_dir).deduplicated_results.groupBy("pub_type", "search_type", "search_engine").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def unlinked_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results naming no known trial, by the number they name."""
+    res = study(spark, data_dir).deduplicated_results.where(F.col("id").isNull())
+    return res.groupBy("trn").agg(F.count(F.lit(1)).alias("n_results"), F.count("date_publication").alias("n_dated"))
+
+
+def top_trials_by_result_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten trials with the most linked result records."""
+    counts = study(spark, data_dir).deduplicated_results.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_results"))
+    return report.rank_top(counts, "id", "n_results", 10)
+
+
+def results_per_trial_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trials have exactly k linked results, for each k."""
+    per_trial = study(spark, data_dir).deduplicated_results.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_results"))
+    return per_trial.groupBy("n_results").agg(F.count(F.lit(1)).alias("n_trials"))
+
+
+def unseen_verified_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified results without a number whose DOI and PMID are unknown to the manual results."""
+    s = study(spark, data_dir)
+    kept = results_plan.unseen_verified(s.inputs.verified_results, s.latest_manual, null_matches=False)
+    return kept.select("doi", "pmid", "pub_type", "date_publication")
+
+
+def quarantine_invalid_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest-snapshot manual results that break a validity rule, with the first rule broken."""
+    s = study(spark, data_dir)
+    tagged = results_plan.split_quarantine(s.latest_manual, results_plan.quarantine_rules(
+        s.newest_snapshot, PUB_TYPES, SEARCH_TYPES))
+    return tagged.where(F.col("reason").isNotNull()).select(
+        "trialid", "doi", "pmid", "pub_type", "date_publication", "reason")
+
+
+def approx_heavy_hitter_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial numbers holding at least 1% of the newest manual results."""
+    return sketches.heavy_hitters(study(spark, data_dir).latest_manual, "trialid", 0.01, "est_rows")
+
+
+def approx_distinct_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct DOIs per publication type in the newest snapshot."""
+    return study(spark, data_dir).latest_manual.groupBy("pub_type").agg(
+        F.approx_count_distinct("doi", 0.01).cast("double").alias("approx_distinct_dois"),
+        F.count(F.lit(1)).alias("n_rows"))
+
+
+def snapshot_diff_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added or removed between the two newest manual-results snapshots."""
+    return checks.snapshot_diff(study(spark, data_dir).inputs.manual_results)
+
+
+# --- cohort reports -------------------------------------------------------------------------
+def sensitivity_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting rate under three alternative rules."""
+    s = study(spark, data_dir)
+    cohort_full = s.cohort.join(s.cohort_trials.select("id", "scd_auto"), "id")
+    return cohort_plan.sensitivity_scenarios(cohort_full, s.deduplicated_results, s.config)
+
+
+def sensitivity_latest_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting rate with each trial's latest known completion date."""
+    s = study(spark, data_dir)
+    return sensitivity.latest_completion(s.cohort_trials, s.deduplicated_results, s.included_results, s.config)
+
+
+def excluded_results_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why found results are outside the per-protocol set, through seven ordered criteria."""
+    s = study(spark, data_dir)
+    return sensitivity.excluded_results(s.deduplicated_results, s.trials, s.cohort, s.config)[0]
+
+
+def excluded_cross_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations of eligible trials that failed the completion cutoff."""
+    s = study(spark, data_dir)
+    return sensitivity.excluded_cross_registrations(s.trials, s.deduplicated_registrations)
+
+
+def trial_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country group of each cohort trial, rare countries lumped, with the table order."""
+    s = study(spark, data_dir)
+    return report.country_categories(s.cohort_trials, s.config)
+
+
+def trial_registry_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry group of each cohort trial, rare registries lumped, with the table order."""
+    s = study(spark, data_dir)
+    return report.registry_categories(s.cohort, s.deduplicated_registrations, s.config)
+
+
+def registry_reporting_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting rate per registry, once per registration of a cohort trial."""
+    s = study(spark, data_dir)
+    return report.registry_rates(s.cohort, s.deduplicated_registrations, s.included_results)
+
+
+def reporting_rate_by_registration_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting rate of cohort trials by registration month."""
+    s = study(spark, data_dir)
+    return cohort_plan.group_rate(s.cohort_trials, s.included_results,
+                                  F.date_format("date_registration", "yyyy-MM"), "registration_month")
+
+
+def reporting_rate_by_country_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting rate of cohort trials per country or 'Multinational'."""
+    s = study(spark, data_dir)
+    return cohort_plan.group_rate(s.cohort_trials, s.included_results,
+                                  report.country_group(F.col("countries")), "country_group")
+
+
+def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment, phase, registry and country by results status."""
+    s = study(spark, data_dir)
+    return report.cohort_characteristics(s.cohort, s.cohort_trials, s.deduplicated_registrations,
+                                         s.included_results, s.config)
+
+
+def publication_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-protocol results by route, registration timing and country group."""
+    s = study(spark, data_dir)
+    return report.route_counts(s.included_results, s.trials)
+
+
+def publication_route_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct publication routes of each cohort trial with per-protocol results."""
+    return report.route_sets(study(spark, data_dir).included_results)
+
+
+def publication_route_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials per exact combination of publication routes."""
+    return report.route_combinations(report.route_sets(study(spark, data_dir).included_results))
+
+
+def publication_route_venn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusive regions of the three publication-route sets."""
+    return report.route_venn(report.route_sets(study(spark, data_dir).included_results), spark)
+
+
+def summary_results_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days to registry summary results and the trials' registries, as quoted phrases."""
+    s = study(spark, data_dir)
+    return report.summary_results_text(s.time_to_publication, s.deduplicated_registrations)
+
+
+def publication_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from completion to first publication in 30-day bins per route."""
+    return report.delay_distribution(study(spark, data_dir).route_subjects)
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of days to first publication per route."""
+    return report.approx_delay_quantiles(study(spark, data_dir).route_subjects)
+
+
+def time_to_publication_by_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-limit curve of time to any publication by the registry of each trial's own number."""
+    s = study(spark, data_dir)
+    subjects = s.time_to_publication.join(s.cohort.select("id", "trialid"), "id").select(
+        registry_of(F.col("trialid")).alias("registry"), F.col("time_publication_any").alias("time"),
+        F.col("publication_any").alias("event")).where(F.col("time").isNotNull() & (F.col("time") >= 0))
+    return survival.kaplan_meier(subjects, ["registry"]).select("registry", "time", "n_risk", "n_event", "surv")
+
+
+def completion_date_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of scraped and manually found completion dates."""
+    t = study(spark, data_dir).trials
+    auto, manual = F.col("rcd_auto"), F.col("rcd_manual")
+    category = (F.when(auto.isNull() & manual.isNull(), F.lit("both_missing"))
+                .when(manual.isNull(), F.lit("auto_only")).when(auto.isNull(), F.lit("manual_only"))
+                .when(auto == manual, F.lit("equal")).when(manual > auto, F.lit("manual_later"))
+                .otherwise(F.lit("manual_earlier")))
+    days = F.datediff(manual, auto)
+    stats = t.groupBy(category.alias("category")).agg(
+        F.count(F.lit(1)).alias("n"), F.median(days).alias("_median"))
+    names = spark.createDataFrame([(c,) for c in ("both_missing", "auto_only", "manual_only", "equal",
+                                                   "manual_later", "manual_earlier")], "category string")
+    return names.join(stats, "category", "left").select(
+        "category", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.when(F.col("category").isin("manual_later", "manual_earlier"), F.col("_median").cast("double"))
+        .alias("median_days"))
+
+
+def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scalar figure quoted in the study report, one named metric per row."""
+    s = study(spark, data_dir)
+    counts = s.screening_counts
+    named = counts.where(F.col("value").isNotNull()).select(
+        F.when(F.col("name") == "ictrp_all", F.lit("n_ictrp"))
+        .otherwise(F.concat(F.lit("n_"), F.regexp_replace("name", "^is_", ""),
+                            F.when(~F.col("value"), F.lit("_ex")).otherwise(F.lit("")))).alias("metric"),
+        F.col("n").cast("double").alias("value"))
+    expected = ["n_ictrp"] + [f"n_{c[3:]}{suffix}" for c in cohort_plan.SCREENING_CRITERIA for suffix in ("", "_ex")]
+    skeleton = spark.createDataFrame([(m,) for m in expected], "metric string")
+    screening = skeleton.join(named, "metric", "left").select("metric", F.coalesce("value", F.lit(0.0)).alias("value"))
+    rate = cohort_plan.reporting_rate(s.cohort, s.included_results)
+    rate_rows = rate.select(F.inline(F.array(
+        F.struct(F.lit("n_full_results").alias("metric"), F.col("n_results").cast("double").alias("value")),
+        F.struct(F.lit("n_trials_w_results").alias("metric"), F.col("n_trials_w_results").cast("double").alias("value")),
+        F.struct(F.lit("p_trials_w_results").alias("metric"), F.col("p_trials_w_results").alias("value")))))
+    pub_cd = s.included_results.where(F.col("date_completion").isNotNull()).agg(
+        F.count_distinct("id").cast("double").alias("value")).select(F.lit("n_trials_pub_cd").alias("metric"), "value")
+    negative = s.time_to_publication.agg(F.count_if(F.col("time_publication_any") < 0).cast("double").alias("value")) \
+        .select(F.lit("n_negative_any").alias("metric"), "value")
+    cross = sensitivity.cross_registration_counts(
+        sensitivity.excluded_cross_registrations(s.trials, s.deduplicated_registrations)).select(F.inline(F.array(
+            F.struct(F.lit("n_cd_excl_cross_registrations").alias("metric"), F.col("n_rows").cast("double").alias("value")),
+            F.struct(F.lit("n_cd_excl_trials_w_cross_registrations").alias("metric"),
+                     F.col("n_trials").cast("double").alias("value")))))
+    return screening.unionByName(rate_rows).unionByName(pub_cd).unionByName(negative).unionByName(cross)
+
+
+# --- inputs and checks ----------------------------------------------------------------------
+def unmatched_registry_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped registry numbers matching no platform record."""
+    i = study(spark, data_dir).inputs
+    return checks.unmatched_scrapes(i.registry_scrapes, i.ictrp_trials)
+
+
+def manual_trials_outside_ictrp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manually screened trials absent from the platform extract."""
+    i = study(spark, data_dir).inputs
+    return checks.manual_outside_platform(i.manual_trials, i.ictrp_trials)
+
+
+def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of known data-quality problems in the raw inputs."""
+    s = study(spark, data_dir)
+    i = s.inputs
+    return checks.quality_report(i.ictrp_trials, i.registry_scrapes, i.manual_trials, s.latest_manual,
+                                 i.verified_results)
+
+
+def registry_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry numbers whose scraped record changed between scrapes."""
+    return checks.status_changes(study(spark, data_dir).inputs.registry_scrapes)
+
+
+def registry_of_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry of every distinct registration number in the inputs."""
+    i = study(spark, data_dir).inputs
+    return checks.registration_numbers(i.ictrp_trials, i.manual_trials, i.manual_results, i.verified_results)
+
+
+# --- survey ---------------------------------------------------------------------------------
+def search_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First start and last end of completed manual searches."""
+    return survey.search_period(study(spark, data_dir).inputs.search_responses)
+
+
+def searcher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses, finished searches, median duration and find rate per searcher."""
+    return survey.searcher_workload(study(spark, data_dir).inputs.search_responses)
+
+
+def searched_trials_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cohort trials with a completed manual search."""
+    s = study(spark, data_dir)
+    searched = survey.searched_numbers(s.inputs.search_responses)
+    flagged = s.cohort.join(searched, s.cohort["trialid"] == searched["trn"], "left_semi")
+    tagged = s.cohort.select(F.lit(True).alias("_c"), F.lit(False).alias("_s")).unionByName(
+        flagged.select(F.lit(False).alias("_c"), F.lit(True).alias("_s")))
+    return tagged.agg(F.count_if("_c").alias("n_cohort"), F.count_if("_s").alias("n_searched")).withColumn(
+        "p_searched", F.try_divide(F.col("n_searched").cast("double"), F.col("n_cohort").cast("double")))
+
+
+def survey_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred type of every text column of the survey export."""
+    return survey.column_types(study(spark, data_dir).inputs.search_responses)
+
+
+def survey_clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique snake_case names from the survey's display header."""
+    return survey.clean_headers(study(spark, data_dir).inputs.search_responses)

@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -71,3 +72,14 @@ def output_root(spark: SparkSession) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     # Checkpoint folders end in a per-application id; publish one level up so reruns can resume.
     return os.path.dirname(base) + "/pubtrace-output" if base.count("/") > 1 else base + "/pubtrace-output"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+
+    Used for tables that many later steps read (trials, de-duplicated results, the cohort):
+    it cuts their lineage, so plans stay small and a lost executor re-reads the written
+    copy instead of recomputing the whole pipeline.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
