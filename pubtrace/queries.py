@@ -13,11 +13,14 @@ from pubtrace.config import MAIN_ROUTES, PUB_TYPES, SEARCH_TYPES
 from pubtrace.functions.identifiers import registry_of
 from pubtrace.operators import sketches, survival
 from pubtrace.operators.relational import update_rows
-from pubtrace.plans import checks, dedup, registrations, report, sensitivity, survey, timing, trials
+from pubtrace.plans import build, checks, dedup, registrations, report, sensitivity, survey, timing, trials
 from pubtrace.plans import cohort as cohort_plan
 from pubtrace.plans import results as results_plan
 from pubtrace.plans.study import Study
-from pubtrace.sources.tables import RESULT_COLUMNS
+from pubtrace.session import output_root
+from pubtrace.sources.files import input_fingerprint
+from pubtrace.sources.tables import MANUAL_RESULTS, REGISTRY_SCRAPES, RESULT_COLUMNS, SCHEMAS, SEARCH_RESPONSES
+from pubtrace.streaming import jobs as streams
 
 _STUDIES: dict[tuple[str, str], Study] = {}
 
@@ -504,3 +507,48 @@ def survey_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique snake_case names from the survey's display header."""
     return survey.clean_headers(study(spark, data_dir).inputs.search_responses)
+
+
+# --- build and publish ----------------------------------------------------------------------
+def _run_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Output folder for a job over ``data_dir``: stable for the same inputs, so reruns resume."""
+    return f"{output_root(spark)}/{kind}-{input_fingerprint(spark, data_dir, SCHEMAS)}"
+
+
+def build_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trial database stage by stage into the output folder, resuming finished stages."""
+    s = study(spark, data_dir)
+    return build.build_database(spark, s.inputs, _run_folder(spark, data_dir, "build"), s.config)
+
+
+def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish de-duplicated trials, registrations and results as headed CSV files."""
+    s = study(spark, data_dir)
+    trials_table = s.deduplicated_trials.drop(*build.NUMBERED_SLOT_COLUMNS)
+    return build.publish_tables(spark, trials_table, s.deduplicated_registrations, s.deduplicated_results,
+                                _run_folder(spark, data_dir, "publish"))
+
+
+# --- streams --------------------------------------------------------------------------------
+def results_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manual results linked to trials as they arrive, with running counts in a keyed table."""
+    s = study(spark, data_dir)
+    rows = streams.stream_source(spark, f"{data_dir.rstrip('/')}/manual_results.parquet", MANUAL_RESULTS)
+    agg = streams.results_intake(rows, s.trial_keys)
+    return streams.run_to_keyed_table(agg, _run_folder(spark, data_dir, "results-intake"),
+                                      ["source_file", "id", "trn", "pub_type"])
+
+
+def search_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily searches and finished searches per searcher, maintained from the survey stream."""
+    rows = streams.stream_source(spark, f"{data_dir.rstrip('/')}/search_responses.parquet", SEARCH_RESPONSES)
+    return streams.run_to_keyed_table(streams.search_progress(rows), _run_folder(spark, data_dir, "search-progress"),
+                                      ["searcher", "start_day"])
+
+
+def registry_scrape_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current registry record per number (its first scrape), upserted from the scrape stream."""
+    rows = streams.stream_source(spark, f"{data_dir.rstrip('/')}/registry_scrapes.parquet", REGISTRY_SCRAPES)
+    table = streams.run_to_keyed_table(streams.first_scrapes(rows), _run_folder(spark, data_dir, "scrape-upsert"),
+                                       ["trial_id"])
+    return table.withColumn("scraped_at", F.col("scraped_at").cast("timestamp"))
