@@ -184,3 +184,40 @@ def rank_top(counts: DataFrame, key: str, value: str, k: int) -> DataFrame:
     top = counts.orderBy(F.col(value).desc(), F.col(key).asc()).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col(value).desc(), F.col(key).asc()))
                       .cast("int").alias("rank"), key, value)
+
+
+def trials_with_results_wide(trials: DataFrame, dedup_registrations: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per trial with any linked result, screened or not, for outside users.
+
+    Registrations become numbered column groups (``trn_1``, ``registry_1``, ``source_1``, ...),
+    as wide as the longest registration list. Results are summarized per publication type
+    (counts and first and last publication dates) rather than one column group per result:
+    a single trial can hold a large share of all results, and a column group per result would
+    make the table's width grow with the data.
+    """
+    linked = results.where(F.col("id").isNotNull())
+    with_results = linked.select("id").distinct()
+    regs = dedup_registrations.join(with_results, "id", "left_semi")
+    width = regs.agg(F.max("n_trn")).first()[0] or 0
+    slots = list(range(1, width + 1))
+    wide_regs = regs.groupBy("id").pivot("n_trn", slots).agg(
+        F.first("trn").alias("trn"), F.first("registry").alias("registry"), F.first("source").alias("source"))
+    wide_regs = wide_regs.withColumnsRenamed(
+        {f"{k}_{part}": f"{part}_{k}" for k in slots for part in ("trn", "registry", "source")})
+    pt = F.col("pub_type")
+    summary = linked.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_results"),
+        *[F.count_if(pt == t).alias(f"n_{t}") for t in PUB_TYPE_COLUMNS],
+        F.min("date_publication").alias("first_publication"),
+        F.max("date_publication").alias("last_publication"),
+        F.max("date_completion").alias("latest_stated_completion"))
+    base = trials.join(with_results, "id", "left_semi").select(
+        "id", "trialid", "source_register", "rcd_auto", "rcd_manual", "is_dupe", "dupe_primary")
+    ordered_regs = [f"{part}_{k}" for k in slots for part in ("trn", "registry", "source")]
+    return base.join(summary, "id").join(wide_regs, "id", "left").select(
+        *base.columns, *ordered_regs, *[c for c in summary.columns if c != "id"])
+
+
+# Publication types summarized in the wide export, one count column each.
+PUB_TYPE_COLUMNS = ("full_results_journal_article", "full_results_preprint", "summary_results",
+                    "interim_results_journal_article", "interim_results_preprint", "interim_result", "other")

@@ -13,7 +13,7 @@ from pubtrace.config import MAIN_ROUTES, PUB_TYPES, SEARCH_TYPES
 from pubtrace.functions.identifiers import registry_of
 from pubtrace.operators import sketches, survival
 from pubtrace.operators.relational import update_rows
-from pubtrace.plans import build, checks, dedup, registrations, report, sensitivity, survey, timing, trials
+from pubtrace.plans import build, checks, dedup, model, registrations, report, sensitivity, survey, timing, trials
 from pubtrace.plans import cohort as cohort_plan
 from pubtrace.plans import results as results_plan
 from pubtrace.plans.study import Study
@@ -552,3 +552,16 @@ def registry_scrape_upsert_stream(spark: SparkSession, data_dir: str) -> DataFra
     table = streams.run_to_keyed_table(streams.first_scrapes(rows), _run_folder(spark, data_dir, "scrape-upsert"),
                                        ["trial_id"])
     return table.withColumn("scraped_at", F.col("scraped_at").cast("timestamp"))
+
+
+# --- screening queue ------------------------------------------------------------------------
+def screening_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unscreened trials ranked by the predicted chance that manual screening includes them."""
+    return model.screening_queue(study(spark, data_dir).trials)
+
+
+def trials_with_results_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trial with any result, with numbered registration groups and result summaries."""
+    s = study(spark, data_dir)
+    return report.trials_with_results_wide(s.deduplicated_trials, s.deduplicated_registrations,
+                                           s.deduplicated_results)
