@@ -109,3 +109,20 @@ def daily_progress(resp: DataFrame) -> DataFrame:
     return resp.groupBy("searcher", day.alias("start_day")).agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count_if(F.col("finished") == "True").alias("n_finished"))
+
+
+def apply_types(export: DataFrame) -> DataFrame:
+    """Responses with snake_case column names and each column cast to its inferred type.
+
+    The inferred types (one row per column) are the only thing brought to the driver.
+    """
+    kinds = {r["column_name"]: r["inferred_type"] for r in column_types(export).collect()}
+    names = {r["column_name"]: r["clean_name"] for r in clean_headers(export).collect()}
+    casts = {
+        "boolean": lambda c: F.when(c.isin("TRUE", "True", "true", "T"), F.lit(True))
+        .when(c.isin("FALSE", "False", "false", "F"), F.lit(False)),
+        "double": lambda c: parse_number(c),
+        "timestamp": lambda c: F.coalesce(parse_iso_timestamp(c), parse_iso_date(c).cast("timestamp")),
+        "string": lambda c: F.when(c != "", c),
+    }
+    return responses(export).select(*[casts[kinds[c]](F.col(c)).alias(names.get(c, c)) for c in export.columns])

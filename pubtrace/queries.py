@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pubtrace.config import MAIN_ROUTES, PUB_TYPES, SEARCH_TYPES
 from pubtrace.functions.identifiers import registry_of
 from pubtrace.operators import sketches, survival
+from pubtrace.operators.funnel import funnel_report
 from pubtrace.operators.relational import update_rows
 from pubtrace.plans import build, checks, dedup, model, registrations, report, sensitivity, survey, timing, trials
 from pubtrace.plans import cohort as cohort_plan
@@ -565,3 +566,28 @@ def trials_with_results_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     s = study(spark, data_dir)
     return report.trials_with_results_wide(s.deduplicated_trials, s.deduplicated_registrations,
                                            s.deduplicated_results)
+
+
+# --- further report jobs --------------------------------------------------------------------
+def screening_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per screening step: trials passed, excluded and unknown (NULL), 0 when none."""
+    s = study(spark, data_dir)
+    return funnel_report(s.screening_counts, spark, list(cohort_plan.SCREENING_CRITERIA))
+
+
+def unexplained_excluded_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Found results that pass every exclusion check yet are outside the per-protocol set."""
+    s = study(spark, data_dir)
+    return sensitivity.excluded_results(s.deduplicated_results, s.trials, s.cohort, s.config)[1].select(*RESULT_OUT)
+
+
+def cross_registration_exclusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with more than one registration among trials excluded by the completion cutoff, and their trials."""
+    s = study(spark, data_dir)
+    return sensitivity.cross_registration_counts(
+        sensitivity.excluded_cross_registrations(s.trials, s.deduplicated_registrations))
+
+
+def survey_responses_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey responses with clean column names and inferred types applied."""
+    return survey.apply_types(study(spark, data_dir).inputs.search_responses)
