@@ -374,6 +374,97 @@ BODIES = {
         GROUP BY searcher""",
 }
 
+BODIES.update({
+    "screening_counts": """, t AS (SELECT * FROM screen),
+        c AS (
+          SELECT 0 AS step, 'ictrp_all' AS name, TRUE AS value, count(*) AS n FROM t
+          UNION ALL SELECT 1, 'is_reg_2020', is_reg_2020, count(*) FROM t GROUP BY 3
+          UNION ALL SELECT 2, 'is_intervention', is_intervention, count(*) FROM t WHERE is_reg_2020 GROUP BY 3
+          UNION ALL SELECT 3, 'is_not_withdrawn', is_not_withdrawn, count(*) FROM t
+            WHERE is_reg_2020 AND is_intervention GROUP BY 3
+          UNION ALL SELECT 4, 'is_rcd_cutoff_1', is_rcd_cutoff_1, count(*) FROM t
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn GROUP BY 3
+          UNION ALL SELECT 5, 'is_clinical_trial_manual', is_clinical_trial_manual, count(*) FROM t
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1 GROUP BY 3
+          UNION ALL SELECT 6, 'is_covid_manual', is_covid_manual, count(*) FROM t
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1
+              AND is_clinical_trial_manual GROUP BY 3
+          UNION ALL SELECT 7, 'is_not_withdrawn_manual', is_not_withdrawn_manual, count(*) FROM t
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1
+              AND is_clinical_trial_manual AND is_covid_manual GROUP BY 3
+          UNION ALL SELECT 8, 'is_not_dupe', is_not_dupe, count(*) FROM t
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1
+              AND is_clinical_trial_manual AND is_covid_manual AND is_not_withdrawn_manual GROUP BY 3)
+        SELECT name, value, n FROM c WHERE n > 0""",
+    "manual_cross_registration_slots": """SELECT trialid, CAST(slot AS INTEGER) AS slot, trn, registry, source FROM (
+          SELECT trialid, 0 AS slot, trialid AS trn, source_register AS registry, 'manual_primary' AS source
+            FROM manual_trials
+          UNION ALL SELECT trialid, 1, cross_reg_1, cross_reg_registry_1, cross_reg_source_1 FROM manual_trials
+          UNION ALL SELECT trialid, 2, cross_reg_2, cross_reg_registry_2, cross_reg_source_2 FROM manual_trials
+          UNION ALL SELECT trialid, 3, cross_reg_3, cross_reg_registry_3, cross_reg_source_3 FROM manual_trials)
+        WHERE trn IS NOT NULL""",
+    "publication_route_combinations": """, sets AS (SELECT DISTINCT id, CASE pub_type
+            WHEN 'full_results_preprint' THEN 'Preprint' WHEN 'full_results_journal_article' THEN 'Journal Article'
+            WHEN 'summary_results' THEN 'Registry Results' END AS label FROM included)
+        SELECT routes, count(*) AS n_trials FROM (
+          SELECT id, array_to_string(list_sort(list(label) FILTER (WHERE label IS NOT NULL)), ' & ') AS routes
+          FROM sets GROUP BY id) GROUP BY routes""",
+    "publication_route_venn": """, sets AS (SELECT DISTINCT id, CASE pub_type
+            WHEN 'full_results_preprint' THEN 'Preprint' WHEN 'full_results_journal_article' THEN 'Journal Article'
+            WHEN 'summary_results' THEN 'Registry Results' END AS label FROM included),
+        m AS (SELECT id, bool_or(label = 'Preprint') AS p, bool_or(label = 'Journal Article') AS a,
+            bool_or(label = 'Registry Results') AS r FROM sets WHERE label IS NOT NULL GROUP BY id),
+        pats AS (SELECT * FROM (VALUES (true, false, false), (false, true, false), (true, true, false),
+            (false, false, true), (true, false, true), (false, true, true), (true, true, true)) v(p, a, r)),
+        cnt AS (SELECT pats.p, pats.a, pats.r, count(m.id) AS n FROM pats LEFT JOIN m
+            ON m.p = pats.p AND m.a = pats.a AND m.r = pats.r GROUP BY ALL)
+        SELECT p AS in_preprint, a AS in_article, r AS in_registry, n,
+          CASE WHEN sum(n) OVER () > 0 THEN 100.0 * n / sum(n) OVER () END AS pct FROM cnt""",
+    "registry_of_identifier": f"""SELECT trn, {_registry('trn')} AS registry FROM (
+          SELECT trialid AS trn FROM ictrp_trials
+          UNION SELECT unnest(string_split(cross_registrations, '; ')) FROM ictrp_trials
+            WHERE cross_registrations IS NOT NULL
+          UNION SELECT cross_reg_1 FROM manual_trials UNION SELECT cross_reg_2 FROM manual_trials
+          UNION SELECT cross_reg_3 FROM manual_trials UNION SELECT trialid FROM manual_results
+          UNION SELECT trn_1 FROM verified_results UNION SELECT trn_2 FROM verified_results)
+        WHERE trn IS NOT NULL AND trn <> 'None'""",
+    "searched_trials_coverage": """, done AS (SELECT DISTINCT trim(trn) AS trn FROM search_responses
+            WHERE start_date <> 'Start Date' AND NOT starts_with(start_date, '{"ImportId"')
+            AND lower(trim(finished)) = 'true' AND TRY_CAST(trim(progress) AS DOUBLE) = 100)
+        SELECT count(*) AS n_cohort, count(*) FILTER (WHERE trialid IN (SELECT trn FROM done)) AS n_searched,
+          (count(*) FILTER (WHERE trialid IN (SELECT trn FROM done)))::DOUBLE / nullif(count(*), 0) AS p_searched
+        FROM cohort""",
+    "excluded_results_funnel": f""", r AS (SELECT d.*, f.rcd_auto, coalesce(d.id IN (SELECT id FROM cohort), false) AS inc
+            FROM dresults d LEFT JOIN flags f ON f.id = d.id),
+        c AS (SELECT *, {_MAIN.format(c='pub_type')} AS c1,
+            NOT coalesce(inc AND date_publication <= DATE '2020-08-15' AND {_MAIN.format(c='pub_type')}, false) AS c2,
+            trn <> 'no TRN found' AS c3, rcd_auto IS NOT NULL AS c4, rcd_auto <= DATE '2020-06-30' AS c5,
+            date_publication IS NOT NULL AS c6, date_publication <= DATE '2020-08-15' AS c7 FROM r),
+        o AS (SELECT 'all_results' AS name, TRUE AS value, count(*) AS n FROM c
+          UNION ALL SELECT 'is_pub_main', c1, count(*) FROM c GROUP BY 2
+          UNION ALL SELECT 'not_in_pp_analysis', c2, count(*) FROM c WHERE c1 GROUP BY 2
+          UNION ALL SELECT 'has_trn', c3, count(*) FROM c WHERE c1 AND c2 GROUP BY 2
+          UNION ALL SELECT 'has_cd', c4, count(*) FROM c WHERE c1 AND c2 AND c3 GROUP BY 2
+          UNION ALL SELECT 'has_cd_pp', c5, count(*) FROM c WHERE c1 AND c2 AND c3 AND c4 GROUP BY 2
+          UNION ALL SELECT 'has_pub_date', c6, count(*) FROM c WHERE c1 AND c2 AND c3 AND c4 AND c5 GROUP BY 2
+          UNION ALL SELECT 'has_pub_date_pp', c7, count(*) FROM c WHERE c1 AND c2 AND c3 AND c4 AND c5 AND c6 GROUP BY 2)
+        SELECT * FROM o WHERE n > 0""",
+    "summary_results_text": """, s AS (SELECT id, time_publication_summary AS d FROM ttp WHERE publication_summary),
+        sregs AS (SELECT list_sort(list(DISTINCT registry)) AS l FROM dregs WHERE id IN (SELECT id FROM s)
+            AND registry IS NOT NULL),
+        days AS (SELECT count(*) AS n, list(d ORDER BY d) FILTER (WHERE d IS NOT NULL) AS l FROM s)
+        SELECT days.n AS n_trials,
+          CASE WHEN len(coalesce(days.l, [])) = 0 THEN ''
+               WHEN len(days.l) = 1 THEN days.l[1]::VARCHAR
+               ELSE array_to_string(list_transform(days.l[1:len(days.l) - 1], lambda x: x::VARCHAR), ', ')
+                    || ' and ' || days.l[len(days.l)]::VARCHAR END AS days_text,
+          CASE WHEN len(coalesce(sregs.l, [])) = 0 THEN ''
+               WHEN len(sregs.l) = 1 THEN sregs.l[1]
+               ELSE array_to_string(sregs.l[1:len(sregs.l) - 1], ', ') || ' and ' || sregs.l[len(sregs.l)] END
+            AS registries_text
+        FROM days, sregs""",
+})
+
 # Queries whose body uses only the raw tables: they run without the prelude.
 STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload"}
 
