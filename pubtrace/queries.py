@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubtrace.config import MAIN_ROUTES, PUB_TYPES, SEARCH_TYPES
+from pubtrace.config import MAIN_ROUTES
 from pubtrace.functions.identifiers import registry_of
 from pubtrace.operators import sketches, survival
 from pubtrace.operators.funnel import funnel_report
 from pubtrace.operators.relational import update_rows
-from pubtrace.plans import build, checks, dedup, model, registrations, report, sensitivity, survey, timing, trials
+from pubtrace.plans import build, checks, dedup, exports, model, registrations, report, sensitivity, survey, timing, trials
 from pubtrace.plans import cohort as cohort_plan
 from pubtrace.plans import results as results_plan
 from pubtrace.plans.study import Study
@@ -44,8 +44,13 @@ def trial_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Platform records joined to their earliest registry scrape and manual screening record."""
+    """Platform records joined to their earliest registry scrape and manual screening record.
+
+    Stops with an error when a (trialid, source_register) key repeats after the joins; whole-row
+    repeats of the platform extract are reported by ``trial_key_violations``.
+    """
     t = study(spark, data_dir).trials
+    trials.assert_unique_key(t)
     return t.select("id", "index", "trialid", "source_register", "trial_status", "rcd_auto", "scd_auto",
                     "tabular_results", "potential_other_results", "registry_scraped", "clinical_trial",
                     "covid", "withdrawn", "rcd_manual", "scd_manual")
@@ -262,12 +267,13 @@ def unseen_verified_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest-snapshot manual results that break a validity rule, with the first rule broken."""
-    s = study(spark, data_dir)
-    tagged = results_plan.split_quarantine(s.latest_manual, results_plan.quarantine_rules(
-        s.newest_snapshot, PUB_TYPES, SEARCH_TYPES))
-    return tagged.where(F.col("reason").isNotNull()).select(
-        "trialid", "doi", "pmid", "pub_type", "date_publication", "reason")
+    """Newest-snapshot manual results that break a validity rule, with the first rule broken.
+
+    ``plans.exports.write_report_files`` writes the accepted rows and the quarantined rows to
+    separate tables.
+    """
+    _, quarantined = exports.quarantine_split(study(spark, data_dir))
+    return quarantined.select("trialid", "doi", "pmid", "pub_type", "date_publication", "reason")
 
 
 def approx_heavy_hitter_trials(spark: SparkSession, data_dir: str) -> DataFrame:
