@@ -62,11 +62,13 @@ def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] =
     sizes = sliced.groupBy(_SLICE, *partition_by).agg(F.count(F.lit(1)).alias(_COUNT))
     earlier = Window.partitionBy(*partition_by).orderBy(_SLICE) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_SLICE, *partition_by,
+    offsets = sizes.select(F.col(_SLICE).alias("_o_slice"), *[F.col(c).alias(f"_o_{c}") for c in partition_by],
                            F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET))
-    return (local.join(offsets, [_SLICE, *partition_by])
+    # NULL is a group of its own, so group keys are matched NULL-safely.
+    cond = [local[_SLICE] == offsets["_o_slice"]] + [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in partition_by]
+    return (local.join(offsets, cond)
             .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-            .drop(_SLICE, _LOCAL, _OFFSET))
+            .drop(_SLICE, _LOCAL, _OFFSET, "_o_slice", *[f"_o_{c}" for c in partition_by]))
 
 
 def prefixed_ids(df: DataFrame, order_col: str, prefix: str, width: int = 5,

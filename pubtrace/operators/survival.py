@@ -98,8 +98,10 @@ def risk_table(subjects: DataFrame, strata: Sequence[str] = (), step: int = 30,
                           F.sum("_risk").over(down).alias("n_risk"),
                           F.sum("_ev").over(up).alias("cum_events"),
                           F.sum("_cen").over(up).alias("cum_censored"))
-    # Keep only real marks: non-negative and not beyond the stratum's last time.
-    return out.join(marks.select(*strata, "mark"), [*strata, "mark"], "left_semi").select(
+    # Keep only real marks: non-negative and not beyond the stratum's last time (NULL is a stratum).
+    real = marks.select(*[F.col(c).alias(f"_m_{c}") for c in strata], F.col("mark").alias("_m_mark"))
+    cond = [out["mark"] == real["_m_mark"]] + [out[c].eqNullSafe(real[f"_m_{c}"]) for c in strata]
+    return out.join(real, cond, "left_semi").select(
         *strata, F.col("mark").cast("int").alias("mark"), F.col("n_risk").cast("long").alias("n_risk"),
         F.col("cum_events").cast("long").alias("cum_events"),
         F.col("cum_censored").cast("long").alias("cum_censored"))
