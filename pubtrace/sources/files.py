@@ -77,3 +77,23 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names) -> str:
                .select("path", "length", "modificationTime").orderBy("path").collect())
     text = "|".join(f"{r['path']}:{r['length']}:{r['modificationTime']}" for r in listing)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def _snake(name: str) -> str:
+    out = "".join(ch if ch.isalnum() else "_" for ch in name.strip().lower())
+    while "__" in out:
+        out = out.replace("__", "_")
+    return out.strip("_") or "x"
+
+
+def read_survey_export(spark: SparkSession, path: str, names=None) -> DataFrame:
+    """Read a survey export CSV as stored: every column text, first line as column keys.
+
+    The display-header and import-tag records that follow the first line stay in the data, as
+    in the Parquet copy of the export; the survey jobs recognize and skip them. Keys are
+    renamed to snake_case (``StartDate`` -> ``startdate``) unless ``names`` gives the names.
+    Empty fields stay empty strings, as the export writes them.
+    """
+    raw = (spark.read.option("header", "true").option("multiLine", "true").option("quote", '"')
+           .option("escape", '"').option("inferSchema", "false").csv(path))
+    return raw.toDF(*(names or [_snake(c) for c in raw.columns]))

@@ -158,3 +158,25 @@ def test_survey_jobs_on_made_up_responses(spark):
     assert work[""]["median_duration"] is None
     empty = survey.search_period(_survey(spark, [HEADER, TAGS])).first()
     assert empty["n_responses"] == 0 and empty["search_start"] is None
+
+
+def test_survey_export_csv_reads_like_the_table(spark, scratch):
+    from pubtrace.sources.files import read_survey_export
+
+    # Made-up export: keys, display header, import tags, then two responses.
+    text = "\n".join([
+        "StartDate,EndDate,Status,Progress,Duration (in seconds),Finished,RecordedDate,ResponseId,Searcher,Trn,Found",
+        "Start Date,End Date,Response Type,Progress,Duration (in seconds),Finished,Recorded Date,Response ID,"
+        "Searcher,Trial registration number,Were results found?",
+        ",".join('"{""ImportId"":""q%d""}"' % i for i in range(11)),
+        '2020-07-01 10:00:00,2020-07-01 10:10:00,IP Address,100,600,True,2020-07-01 10:10:01,R_1,a,NCT00000001,Yes',
+        '2020-07-02 10:00:00,2020-07-02 10:20:00,IP Address,100,1200,True,2020-07-02 10:20:01,R_2,b,"NCT0000,2",No',
+    ]) + "\n"
+    path = f"{scratch}/export.csv"
+    with open(path, "w") as fh:
+        fh.write(text)
+    export = read_survey_export(spark, path, names=list(SEARCH_RESPONSES.names))
+    period = survey.search_period(export).first()
+    assert period["n_responses"] == 2
+    assert period["search_end"] == dt.datetime(2020, 7, 2, 10, 20)
+    assert survey.clean_headers(export).where("position = 10").first()["clean_name"] == "trial_registration_number"
