@@ -465,8 +465,146 @@ BODIES.update({
         FROM days, sregs""",
 })
 
+_COUNTRY_GROUP = ("CASE WHEN contains(countries, ',') THEN 'Multinational' ELSE countries END")
+_LUMP_COUNTRY = """, cg AS (SELECT id, """ + _COUNTRY_GROUP + """ AS g FROM cohort_full),
+        cgn AS (SELECT g, count(*) AS n FROM cg WHERE g IS NOT NULL GROUP BY g),
+        cl AS (SELECT cg.id, CASE WHEN cgn.n < 5 THEN 'Countries with <5 trials' ELSE cg.g END AS country_group
+            FROM cg LEFT JOIN cgn ON cgn.g = cg.g)"""
+_LUMP_REGISTRY = """, rg0 AS (SELECT id, CASE WHEN count(*) = 1 THEN min(registry) ELSE 'Cross-registered' END AS g
+            FROM dregs WHERE id IN (SELECT id FROM cohort) GROUP BY id),
+        rgn AS (SELECT g, count(*) AS n FROM rg0 WHERE g IS NOT NULL GROUP BY g),
+        rl AS (SELECT rg0.id, CASE WHEN rgn.n < 3 THEN 'Registries with <3 trials' ELSE rg0.g END AS registry_group
+            FROM rg0 LEFT JOIN rgn ON rgn.g = rg0.g)"""
+
+BODIES.update({
+    "trial_country_category": _LUMP_COUNTRY + """,
+        lv AS (SELECT country_group, count(*) AS n FROM cl WHERE country_group IS NOT NULL GROUP BY 1),
+        rk AS (SELECT country_group, CAST(row_number() OVER (ORDER BY
+            CASE country_group WHEN 'Multinational' THEN 1 WHEN 'Countries with <5 trials' THEN 2
+                 WHEN 'No Country Given' THEN 3 ELSE 0 END, n DESC, country_group COLLATE "binary") AS INTEGER) AS level_rank
+            FROM lv)
+        SELECT cl.id, cl.country_group, rk.level_rank FROM cl LEFT JOIN rk ON rk.country_group = cl.country_group""",
+    "trial_registry_category": _LUMP_REGISTRY + """,
+        lv AS (SELECT registry_group, count(*) AS n FROM rl WHERE registry_group IS NOT NULL GROUP BY 1),
+        rk AS (SELECT registry_group, CAST(row_number() OVER (ORDER BY
+            CASE registry_group WHEN 'Cross-registered' THEN 0 WHEN 'Registries with <3 trials' THEN 2 ELSE 1 END,
+            n DESC, registry_group COLLATE "binary") AS INTEGER) AS level_rank FROM lv)
+        SELECT rl.id, rl.registry_group, rk.level_rank FROM rl LEFT JOIN rk ON rk.registry_group = rl.registry_group""",
+    "cohort_characteristics": _LUMP_COUNTRY + _LUMP_REGISTRY + """,
+        b0 AS (SELECT c.id, c.target_enrollment, f.phase, rl.registry_group, cl.country_group,
+            CASE WHEN c.id IN (SELECT id FROM included) THEN 'With Results' ELSE 'Without Results' END AS own
+            FROM cohort c JOIN cohort_full f ON f.id = c.id LEFT JOIN rl ON rl.id = c.id LEFT JOIN cl ON cl.id = c.id),
+        b AS (SELECT *, own AS stratum FROM b0 UNION ALL SELECT *, 'Overall' FROM b0),
+        lg AS (SELECT stratum, 'phase' AS variable, phase AS level FROM b WHERE phase IS NOT NULL
+            UNION ALL SELECT stratum, 'registry', registry_group FROM b WHERE registry_group IS NOT NULL
+            UNION ALL SELECT stratum, 'countries', country_group FROM b WHERE country_group IS NOT NULL),
+        st AS (SELECT * FROM (VALUES ('With Results'), ('Without Results'), ('Overall')) v(stratum)),
+        cells AS (SELECT l.variable, l.level, st.stratum FROM (SELECT DISTINCT variable, level FROM lg) l, st),
+        cnt AS (SELECT variable, level, stratum, count(*) AS n FROM lg GROUP BY ALL),
+        den AS (SELECT variable, stratum, count(*) AS d FROM lg GROUP BY ALL)
+        SELECT 'N' AS variable, NULL::VARCHAR AS level, stratum, count(*) AS n, NULL::DOUBLE AS pct,
+          NULL::DOUBLE AS q1, NULL::DOUBLE AS median, NULL::DOUBLE AS q3 FROM b GROUP BY stratum
+        UNION ALL
+        SELECT c.variable, c.level, c.stratum, coalesce(cnt.n, 0), 100.0 * coalesce(cnt.n, 0) / den.d, NULL, NULL, NULL
+        FROM cells c LEFT JOIN cnt USING (variable, level, stratum) LEFT JOIN den USING (variable, stratum)
+        UNION ALL
+        SELECT 'enrollment', NULL, stratum, count(target_enrollment), NULL, quantile_cont(target_enrollment, 0.25),
+          quantile_cont(target_enrollment, 0.5), quantile_cont(target_enrollment, 0.75)
+        FROM b WHERE target_enrollment IS NOT NULL GROUP BY stratum""",
+    "snapshot_diff_results": """, dates AS (SELECT DISTINCT regexp_extract(source_file, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS d
+            FROM manual_results WHERE regexp_extract(source_file, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) <> ''),
+        nw AS (SELECT max(d) AS d FROM dates), pv AS (SELECT max(d) AS d FROM dates WHERE d < (SELECT d FROM nw)),
+        r AS (SELECT * EXCLUDE (source_file), regexp_extract(source_file, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS d
+            FROM manual_results),
+        g AS (SELECT trialid, search_type, pub_type, search_engine, doi, pmid, cord_id, url, date_publication,
+            date_completion, comments, count(*) FILTER (WHERE d = (SELECT d FROM nw)) AS a,
+            count(*) FILTER (WHERE d IS NOT DISTINCT FROM (SELECT d FROM pv)) AS b FROM r GROUP BY ALL)
+        SELECT CASE WHEN a > b THEN 'added' ELSE 'removed' END AS change, abs(a - b) AS n, trialid, search_type,
+          pub_type, search_engine, doi, pmid, cord_id, url, date_publication, date_completion, comments
+        FROM g WHERE a <> b""",
+    "results_intake_stream": """SELECT m.source_file, f.id, CASE WHEN f.id IS NOT NULL THEN 'see `trials`'
+        ELSE m.trialid END AS trn, m.pub_type, count(*) AS n FROM manual_results m LEFT JOIN flags f
+        ON f.trialid = m.trialid GROUP BY ALL""",
+    "report_metrics": """, sc AS (
+          SELECT 'n_ictrp' AS metric, count(*)::DOUBLE AS value FROM screen
+          UNION ALL SELECT 'n_reg_2020', count(*) FILTER (WHERE is_reg_2020) FROM screen
+          UNION ALL SELECT 'n_reg_2020_ex', count(*) FILTER (WHERE NOT is_reg_2020) FROM screen
+          UNION ALL SELECT 'n_intervention', count(*) FILTER (WHERE is_intervention) FROM screen WHERE is_reg_2020
+          UNION ALL SELECT 'n_intervention_ex', count(*) FILTER (WHERE NOT is_intervention) FROM screen WHERE is_reg_2020
+          UNION ALL SELECT 'n_not_withdrawn', count(*) FILTER (WHERE is_not_withdrawn) FROM screen
+            WHERE is_reg_2020 AND is_intervention
+          UNION ALL SELECT 'n_not_withdrawn_ex', count(*) FILTER (WHERE NOT is_not_withdrawn) FROM screen
+            WHERE is_reg_2020 AND is_intervention
+          UNION ALL SELECT 'n_rcd_cutoff_1', count(*) FILTER (WHERE is_rcd_cutoff_1) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn
+          UNION ALL SELECT 'n_rcd_cutoff_1_ex', count(*) FILTER (WHERE NOT is_rcd_cutoff_1) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn
+          UNION ALL SELECT 'n_clinical_trial_manual', count(*) FILTER (WHERE is_clinical_trial_manual) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1
+          UNION ALL SELECT 'n_clinical_trial_manual_ex', count(*) FILTER (WHERE NOT is_clinical_trial_manual) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1
+          UNION ALL SELECT 'n_covid_manual', count(*) FILTER (WHERE is_covid_manual) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1 AND is_clinical_trial_manual
+          UNION ALL SELECT 'n_covid_manual_ex', count(*) FILTER (WHERE NOT is_covid_manual) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1 AND is_clinical_trial_manual
+          UNION ALL SELECT 'n_not_withdrawn_manual', count(*) FILTER (WHERE is_not_withdrawn_manual) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1 AND is_clinical_trial_manual
+              AND is_covid_manual
+          UNION ALL SELECT 'n_not_withdrawn_manual_ex', count(*) FILTER (WHERE NOT is_not_withdrawn_manual) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1 AND is_clinical_trial_manual
+              AND is_covid_manual
+          UNION ALL SELECT 'n_not_dupe', count(*) FILTER (WHERE is_not_dupe) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1 AND is_clinical_trial_manual
+              AND is_covid_manual AND is_not_withdrawn_manual
+          UNION ALL SELECT 'n_not_dupe_ex', count(*) FILTER (WHERE NOT is_not_dupe) FROM screen
+            WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn AND is_rcd_cutoff_1 AND is_clinical_trial_manual
+              AND is_covid_manual AND is_not_withdrawn_manual),
+        xr AS (SELECT * FROM dregs WHERE id IN (SELECT id FROM flags WHERE is_eligible_study IS TRUE
+            AND is_rcd_cutoff_1 IS FALSE) AND n_trn > 1)
+        SELECT * FROM sc
+        UNION ALL SELECT 'n_full_results', (SELECT count(*) FROM included)
+        UNION ALL SELECT 'n_trials_w_results', (SELECT count(DISTINCT id) FROM included)
+        UNION ALL SELECT 'p_trials_w_results', (SELECT count(DISTINCT id) FROM included)::DOUBLE
+            / nullif((SELECT count(*) FROM cohort), 0)
+        UNION ALL SELECT 'n_trials_pub_cd', (SELECT count(DISTINCT id) FROM included WHERE date_completion IS NOT NULL)
+        UNION ALL SELECT 'n_negative_any', (SELECT count(*) FROM ttp WHERE time_publication_any < 0)
+        UNION ALL SELECT 'n_cd_excl_cross_registrations', (SELECT count(*) FROM xr)
+        UNION ALL SELECT 'n_cd_excl_trials_w_cross_registrations', (SELECT count(DISTINCT id) FROM xr)""",
+})
+
+STANDALONE_BODIES = {
+    "registry_scrape_upsert_stream": """SELECT trial_id, scraped_at, trial_status, pcd, scd, relevant_comp_date,
+        tabular_results, potential_other_results FROM (SELECT *, row_number() OVER (PARTITION BY trial_id
+        ORDER BY scraped_at) AS rn FROM registry_scrapes) WHERE rn = 1""",
+    "search_progress_stream": """SELECT searcher, CAST(strptime(start_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS start_day,
+        count(*) AS n_responses, count(*) FILTER (WHERE finished = 'True') AS n_finished FROM search_responses
+        WHERE start_date <> 'Start Date' AND NOT starts_with(start_date, '{"ImportId"') GROUP BY ALL""",
+    "input_quality_report": """WITH k AS (SELECT CASE WHEN starts_with(trialid, 'EUCTR20')
+            THEN regexp_replace(substr(trialid, 6), '-[A-Za-z]{2}$', '') ELSE trialid END AS key FROM ictrp_trials),
+        snap AS (SELECT max(regexp_extract(source_file, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1)) AS d FROM manual_results),
+        nm AS (SELECT * FROM manual_results WHERE starts_with(source_file, (SELECT d FROM snap)))
+        SELECT 'ictrp_repeated_rows' AS "check", (SELECT count(*) FROM ictrp_trials)
+            - (SELECT count(*) FROM (SELECT DISTINCT * FROM ictrp_trials)) AS n
+        UNION ALL SELECT 'ictrp_key_repeats', (SELECT count(*) FROM (SELECT DISTINCT * FROM ictrp_trials))
+            - (SELECT count(*) FROM (SELECT DISTINCT trialid, source_register FROM ictrp_trials))
+        UNION ALL SELECT 'scrape_repeated_rows', (SELECT count(*) FROM registry_scrapes)
+            - (SELECT count(*) FROM (SELECT DISTINCT * FROM registry_scrapes))
+        UNION ALL SELECT 'scrape_unmatched', (SELECT count(DISTINCT trial_id) FROM registry_scrapes
+            WHERE trial_id NOT IN (SELECT key FROM k))
+        UNION ALL SELECT 'manual_trials_outside_ictrp', (SELECT count(*) FROM manual_trials
+            WHERE trialid NOT IN (SELECT trialid FROM ictrp_trials))
+        UNION ALL SELECT 'results_unknown_trial', (SELECT count(*) FROM nm WHERE trialid NOT IN (SELECT trialid FROM ictrp_trials))
+        UNION ALL SELECT 'results_no_publication_date', (SELECT count(*) FROM nm WHERE date_publication IS NULL)
+        UNION ALL SELECT 'verified_bad_date', (SELECT count(*) FROM verified_results WHERE date_publication IS NOT NULL
+            AND NOT regexp_full_match(date_publication, '[0-9]{4}-(0[1-9]|1[0-2])')
+            AND NOT (regexp_full_match(date_publication, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND TRY_CAST(date_publication AS DATE) IS NOT NULL))""",
+}
+BODIES.update(STANDALONE_BODIES)
+
 # Queries whose body uses only the raw tables: they run without the prelude.
-STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload"}
+STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload",
+              *STANDALONE_BODIES}
 
 
 def oracle_queries() -> dict[str, str]:
