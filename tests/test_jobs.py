@@ -180,3 +180,25 @@ def test_survey_export_csv_reads_like_the_table(spark, scratch):
     assert period["n_responses"] == 2
     assert period["search_end"] == dt.datetime(2020, 7, 2, 10, 20)
     assert survey.clean_headers(export).where("position = 10").first()["clean_name"] == "trial_registration_number"
+
+
+def test_stream_resume_reads_only_new_files(spark, data_root, scratch):
+    import shutil
+
+    d = _dir(data_root, "sf0.001")
+    s = Study.load(spark, d)
+    landing = f"{scratch}/landing"
+    __import__("os").makedirs(landing)
+    shutil.copy(f"{d}/manual_results.parquet", f"{landing}/part-1.parquet")
+    keys = ["source_file", "id", "trn", "pub_type"]
+
+    def run():
+        rows = streams.stream_source(spark, landing, s.inputs.manual_results.schema)
+        return streams.run_to_keyed_table(streams.results_intake(rows, s.trial_keys), f"{scratch}/t", keys)
+
+    once = {tuple(r[k] for k in keys): r["n"] for r in run().collect()}
+    shutil.copy(f"{d}/manual_results.parquet", f"{landing}/part-2.parquet")
+    twice = {tuple(r[k] for k in keys): r["n"] for r in run().collect()}
+    assert twice == {k: 2 * v for k, v in once.items()}
+    again = {tuple(r[k] for k in keys): r["n"] for r in run().collect()}
+    assert again == twice
