@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubtrace.session import checkpoint_dir
+from pubtrace.session import checkpoint_dir, materialize
 
 
 def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 100) -> DataFrame:
     """``(node, component)``: component is the smallest node id in the node's component."""
     checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
-        F.col("n").isNotNull() & F.col("k").isNotNull()).distinct().checkpoint(eager=True)
+        F.col("n").isNotNull() & F.col("k").isNotNull()).distinct()
+    e = materialize(e, "edges", columnar=False)
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
     for _ in range(max_rounds):
         key_label = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
@@ -26,8 +27,8 @@ def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int
                .join(labels, "n")
                .select("n", F.least("label", "new_label").alias("label"),
                        (F.col("new_label") < F.col("label")).alias("changed")))
-        # Reliable checkpoint each round: cuts the growing lineage and survives lost executors.
-        new = new.checkpoint(eager=True)
+        # Written each round: cuts the growing lineage and survives lost executors.
+        new = materialize(new, "labels", columnar=False)
         changed = new.where("changed").limit(1).count() > 0
         labels = new.select("n", "label")
         if not changed:

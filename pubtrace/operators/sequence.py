@@ -3,8 +3,8 @@
 ``row_number()`` over a window without a partition (or over one hot partition key) sorts
 all of its rows in a single task. Here the rows are range-partitioned on the full sort key,
 so one key's rows may span many slices; each slice numbers its rows locally and a small
-table of per-slice counts supplies the offsets. The slice assignment is checkpointed to the
-session's checkpoint folder so that a lost executor recomputes the same numbers.
+table of per-slice counts supplies the offsets. The slice assignment is written to the
+session's checkpoint folder so that a lost executor re-reads the same numbers.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pubtrace.session import checkpoint_dir
+from pubtrace.session import checkpoint_dir, materialize
 
 _SLICE = "_seq_slice"
 _LOCAL = "_seq_local"
@@ -54,9 +54,8 @@ def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] =
                 Window.partitionBy(*partition_by).orderBy(*order)).cast("long"))
     checkpoint_dir(spark)
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(n_slices, *group, *order)
-              .withColumn(_SLICE, F.spark_partition_id())
-              .checkpoint(eager=True))
+    sliced = materialize(df.repartitionByRange(n_slices, *group, *order)
+                         .withColumn(_SLICE, F.spark_partition_id()), "slices", columnar=False)
     local = sliced.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_SLICE, *partition_by).orderBy(*order)))
     sizes = sliced.groupBy(_SLICE, *partition_by).agg(F.count(F.lit(1)).alias(_COUNT))

@@ -42,7 +42,7 @@ class Study:
         """Assembled trials with every input column and the eligibility flags."""
         assembled = trials.assemble_trials(self.inputs.ictrp_trials, self.inputs.registry_scrapes,
                                            self.inputs.manual_trials, self.trial_ids)
-        return materialize(trials.eligibility_flags(assembled, self.config))
+        return materialize(trials.eligibility_flags(assembled, self.config), "trials")
 
     @cached_property
     def trial_keys(self) -> DataFrame:
@@ -75,7 +75,7 @@ class Study:
     @cached_property
     def duplicate_map(self) -> DataFrame:
         return materialize(dedup.duplicate_map(self.registrations, self.trial_keys,
-                                               self.config.registry_preference))
+                                               self.config.registry_preference), "duplicate_map", columnar=False)
 
     @cached_property
     def deduplicated_trials(self) -> DataFrame:
@@ -85,17 +85,17 @@ class Study:
     @cached_property
     def deduplicated_registrations(self) -> DataFrame:
         return materialize(dedup.deduplicate_registrations(self.registrations, self.duplicate_map,
-                                                           self.config.registry_preference))
+                                                           self.config.registry_preference), "registrations")
 
     @cached_property
     def deduplicated_results(self) -> DataFrame:
-        return materialize(dedup.deduplicate_results(self.results, self.duplicate_map))
+        return materialize(dedup.deduplicate_results(self.results, self.duplicate_map), "results")
 
     # --- cohort -----------------------------------------------------------------------------
     @cached_property
     def _screening(self) -> tuple[DataFrame, DataFrame]:
         counts, survivors = cohort_plan.screen_trials(self.deduplicated_trials)
-        return counts, materialize(survivors)
+        return counts, materialize(survivors, "cohort", columnar=False)
 
     @property
     def screening_counts(self) -> DataFrame:
@@ -118,7 +118,8 @@ class Study:
     @cached_property
     def time_to_publication(self) -> DataFrame:
         return materialize(timing.time_to_publication(self.cohort, self.deduplicated_results,
-                                                      self.config.publication_cutoff, with_interim=True))
+                                                      self.config.publication_cutoff, with_interim=True),
+                           "time_to_publication", columnar=False)
 
     @cached_property
     def time_to_publication_3mo(self) -> DataFrame:

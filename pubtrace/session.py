@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -75,12 +76,21 @@ def output_root(spark: SparkSession) -> str:
     return os.path.dirname(base) + "/pubtrace-output" if base.count("/") > 1 else base + "/pubtrace-output"
 
 
-def materialize(df):
-    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+def materialize(df, name: str = "table", columnar: bool = True):
+    """Write ``df`` to the shared checkpoint folder now and continue from the written copy.
 
-    Used for tables that many later steps read (trials, de-duplicated results, the cohort):
-    it cuts their lineage, so plans stay small and a lost executor re-reads the written
-    copy instead of recomputing the whole pipeline.
+    Used for tables that later steps read again: it cuts their lineage, so plans stay small and
+    a lost executor re-reads the written copy instead of recomputing the pipeline.
+    ``columnar`` tables (wide ones that later scans read selectively, such as trials and
+    results) are written as Parquet, so those scans read only the columns and row groups they
+    need; narrow or derived tables use a reliable RDD checkpoint, which has less fixed cost.
+    Each call writes a fresh folder; nothing is overwritten or removed.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = checkpoint_dir(spark).rstrip("/")
+    if not columnar:
+        return df.checkpoint(eager=True)
+    path = f"{base}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    # The schema is known, so reading back needs no footer scan.
+    return spark.read.schema(df.schema).parquet(path)
