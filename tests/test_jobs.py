@@ -202,3 +202,85 @@ def test_stream_resume_reads_only_new_files(spark, data_root, scratch):
     assert twice == {k: 2 * v for k, v in once.items()}
     again = {tuple(r[k] for k in keys): r["n"] for r in run().collect()}
     assert again == twice
+
+
+def test_transitive_clusters_match_union_find(spark, data_root):
+    d = _dir(data_root, "odd")
+    regs = [(r["id"], r["trn"]) for r in Q.build_registrations(spark, d).collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    holders = {}
+    for i, trn in regs:
+        holders.setdefault(trn, []).append(i)
+    for ids in holders.values():
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = {}
+    for i in {i for ids in holders.values() if len(ids) > 1 for i in ids}:
+        members.setdefault(find(i), []).append(i)
+    want = {i: (min(ms), len(ms)) for ms in members.values() if len(ms) >= 2 for i in ms}
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in Q.duplicate_clusters_transitive(spark, d).collect()}
+    assert got == want
+    rows = Q.duplicate_clusters_transitive(spark, d).collect()
+    primaries = {}
+    for r in rows:
+        primaries.setdefault(r["cluster_id"], set()).add(r["primary_id"])
+        assert r["is_primary"] == (r["id"] == r["primary_id"])
+    assert all(len(p) == 1 for p in primaries.values())
+
+
+def test_wide_export_laws(spark, data_root):
+    d = _dir(data_root)
+    wide = Q.trials_with_results_wide(spark, d)
+    linked = Q.deduplicated_results(spark, d).where(F.col("id").isNotNull())
+    assert wide.count() == wide.select("id").distinct().count() == linked.select("id").distinct().count()
+    assert wide.agg(F.sum("n_results")).first()[0] == linked.count()
+    trn_cols = [c for c in wide.columns if c.startswith("trn_")]
+    n_regs = wide.select(sum(F.col(c).isNotNull().cast("int") for c in trn_cols).alias("k")).agg(F.sum("k")).first()[0]
+    regs = Q.deduplicated_registrations(spark, d).join(wide.select("id"), "id", "left_semi").count()
+    assert n_regs == regs
+
+
+def test_screening_model_learns_a_real_signal(spark):
+    import random
+
+    from pubtrace.plans import model
+
+    # Made-up trials: manual verdicts depend on study type and registration date, with noise.
+    rng = random.Random(11)
+    rows = []
+    for i in range(1200):
+        study_type = rng.choice(["Interventional", "Observational", "Prevention"])
+        day = rng.randint(0, 180)
+        p = 0.85 if study_type != "Observational" and day > 60 else 0.15
+        judged = i < 900
+        include = rng.random() < p
+        rows.append((f"t{i:05d}", f"NCT{i:08d}", study_type, "ClinicalTrials.gov", "Phase 2", "Recruiting", None,
+                     str(rng.randint(10, 500)), dt.date(2020, 1, 1) + dt.timedelta(days=day), "A made-up title",
+                     "France", "None", True, True, True, False, None, False, None,
+                     include if judged else None, True if judged else None, False if judged else None))
+    schema = ("id string, trialid string, study_type string, source_register string, phase string, "
+              "recruitment_status string, trial_status string, target_enrollment string, date_registration date, "
+              "public_title string, countries string, cross_registrations string, is_intervention boolean, "
+              "is_reg_2020 boolean, is_not_withdrawn boolean, is_rcd_cutoff_1 boolean, registry_scraped boolean, "
+              "retrospective_registration boolean, has_auto_reg_results_cutoff_1 boolean, clinical_trial boolean, "
+              "covid boolean, withdrawn boolean")
+    trials = spark.createDataFrame(rows, schema)
+    feats = model.features(trials).where(F.col("label").isNotNull())
+    train, test = feats.randomSplit([0.7, 0.3], seed=5)
+    scored = model.fit(train).transform(test)
+    accuracy = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    share = test.select(F.avg("label")).first()[0]
+    assert accuracy > max(share, 1 - share) + 0.1
+    queue = model.screening_queue(trials).orderBy("queue_rank").collect()
+    assert [r["queue_rank"] for r in queue] == list(range(1, 301))
+    assert all(a["p_include"] >= b["p_include"] for a, b in zip(queue, queue[1:]))
