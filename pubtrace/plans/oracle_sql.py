@@ -602,6 +602,26 @@ STANDALONE_BODIES = {
 }
 BODIES.update(STANDALONE_BODIES)
 
+_SURVEY_COLUMNS = ("start_date", "end_date", "status", "progress", "duration_in_seconds", "finished", "recorded_date",
+                   "response_id", "searcher", "trn", "results_found")
+STANDALONE_BODIES["survey_column_types"] = """WITH r AS (SELECT * FROM search_responses
+        WHERE start_date <> 'Start Date' AND NOT starts_with(start_date, '{"ImportId"')),
+    l AS (UNPIVOT r ON COLUMNS(*) INTO NAME column_name VALUE v),
+    f AS (SELECT column_name,
+        count(*) FILTER (WHERE v <> '' AND v NOT IN ('TRUE', 'FALSE', 'True', 'False', 'true', 'false', 'T', 'F')) AS nb,
+        count(*) FILTER (WHERE v <> '' AND NOT regexp_full_match(v,
+            '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS nd,
+        count(*) FILTER (WHERE v <> '' AND NOT (
+            (regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+               AND try_strptime(v, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+            OR (regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(v AS DATE) IS NOT NULL))) AS nt
+        FROM l GROUP BY column_name),
+    names AS (SELECT * FROM (VALUES """ + ", ".join(f"('{c}')" for c in _SURVEY_COLUMNS) + """) v(column_name))
+    SELECT names.column_name, CASE WHEN coalesce(nb, 0) = 0 THEN 'boolean' WHEN nd = 0 THEN 'double'
+        WHEN nt = 0 THEN 'timestamp' ELSE 'string' END AS inferred_type
+    FROM names LEFT JOIN f USING (column_name)"""
+BODIES.update(STANDALONE_BODIES)
+
 # Queries whose body uses only the raw tables: they run without the prelude.
 STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload",
               *STANDALONE_BODIES}
