@@ -77,10 +77,16 @@ def update_rows(base: DataFrame, updates: DataFrame, key: str, columns: Sequence
     return out.drop("_upd_hit", *[f"_upd_{c}" for c in columns])
 
 
-def remap_keys(df: DataFrame, mapping: DataFrame, key: str, from_col: str, to_col: str) -> DataFrame:
-    """Re-point ``df[key]`` through ``mapping(from_col -> to_col)``; unmapped keys (and NULL) stay."""
+def remap_keys(df: DataFrame, mapping: DataFrame, key: str, from_col: str, to_col: str,
+               hot: list = ()) -> DataFrame:
+    """Re-point ``df[key]`` through ``mapping(from_col -> to_col)``; unmapped keys (and NULL) stay.
+
+    ``hot`` keys of ``df`` are split over salted sub-keys (see ``operators.skew``).
+    """
+    from pubtrace.operators.skew import salted_join
+
     m = mapping.select(F.col(from_col).alias("_map_from"), F.col(to_col).alias("_map_to"))
-    joined = df.join(m, df[key] == m["_map_from"], "left")
+    joined = salted_join(df, m, key, "_map_from", "left", list(hot))
     return joined.withColumn(key, F.coalesce(F.col("_map_to"), F.col(key))).drop("_map_from", "_map_to")
 
 

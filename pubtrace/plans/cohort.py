@@ -9,6 +9,7 @@ from pubtrace.config import StudyConfig
 from pubtrace.functions.logic import lacks_all
 from pubtrace.functions.values import parse_decimal
 from pubtrace.operators.funnel import screening_funnel
+from pubtrace.operators.skew import salted_join
 
 # Screening criteria in the order they are applied.
 SCREENING_CRITERIA = ("is_reg_2020", "is_intervention", "is_not_withdrawn", "is_rcd_cutoff_1",
@@ -33,9 +34,11 @@ def main_type(pub_type: Column) -> Column:
     return lacks_all(pub_type, ["other", "interim"])
 
 
-def per_protocol(results: DataFrame, cohort: DataFrame, cutoff, admit_interim: bool = False) -> DataFrame:
+def per_protocol(results: DataFrame, cohort: DataFrame, cutoff, admit_interim: bool = False,
+                 hot: list = ()) -> DataFrame:
     """Results of cohort trials published on or before ``cutoff`` with a main publication type."""
-    in_cohort = results.join(cohort.select("id"), "id", "left_semi")
+    in_cohort = salted_join(results, cohort.select(F.col("id").alias("_cohort_id")), "id", "_cohort_id",
+                            "left_semi", list(hot))
     type_ok = lacks_all(F.col("pub_type"), ["other"]) if admit_interim else main_type(F.col("pub_type"))
     return in_cohort.where((F.col("date_publication") <= F.lit(cutoff)) & type_ok)
 
@@ -65,13 +68,15 @@ def reporting_rate(cohort: DataFrame, included: DataFrame) -> DataFrame:
     return r.select(F.col("n_trials").alias("n_cohort"), "n_results", "n_trials_w_results", "p_trials_w_results")
 
 
-def sensitivity_scenarios(cohort_full: DataFrame, results: DataFrame, config: StudyConfig) -> DataFrame:
+def sensitivity_scenarios(cohort_full: DataFrame, results: DataFrame, config: StudyConfig,
+                          hot: list = ()) -> DataFrame:
     """The reporting rate under a study-completion cutoff, with interim results, and with longer follow-up."""
     scd_trials = cohort_full.where(F.col("scd_auto") < F.lit(config.completed_before))
     scenarios = [
-        ("scd_cutoff", scd_trials, per_protocol(results, scd_trials, config.publication_cutoff)),
-        ("interim", cohort_full, per_protocol(results, cohort_full, config.publication_cutoff, admit_interim=True)),
-        ("follow_up_3mo", cohort_full, per_protocol(results, cohort_full, config.followup_cutoff)),
+        ("scd_cutoff", scd_trials, per_protocol(results, scd_trials, config.publication_cutoff, hot=hot)),
+        ("interim", cohort_full, per_protocol(results, cohort_full, config.publication_cutoff, admit_interim=True,
+                                              hot=hot)),
+        ("follow_up_3mo", cohort_full, per_protocol(results, cohort_full, config.followup_cutoff, hot=hot)),
     ]
     out = None
     for name, trials, res in scenarios:

@@ -58,9 +58,9 @@ def deduplicate_registrations(registrations: DataFrame, dmap: DataFrame,
     return renumbered.select("id", F.col("n_trn").cast("int").alias("n_trn"), "source", "trn", "registry")
 
 
-def deduplicate_results(results: DataFrame, dmap: DataFrame) -> DataFrame:
+def deduplicate_results(results: DataFrame, dmap: DataFrame, hot: list = ()) -> DataFrame:
     """Results re-pointed from duplicates to their primaries; rows are not merged."""
-    return remap_keys(results, duplicate_flags(dmap), "id", "id", "dupe_primary").select(*results.columns)
+    return remap_keys(results, duplicate_flags(dmap), "id", "id", "dupe_primary", hot).select(*results.columns)
 
 
 def duplicate_clusters(registrations: DataFrame, trials: DataFrame, preference=REGISTRY_PREFERENCE) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pubtrace.functions.values import complete_partial_date
 from pubtrace.operators.relational import anti_join_null_equal
+from pubtrace.operators.skew import salted_join
 from pubtrace.sources.tables import RESULT_COLUMNS
 
 MATCHED_TRN = "see `trials`"
@@ -18,15 +19,15 @@ NO_TRN = "no TRN found"
 RESULT_ORDER = ("id", "trn", *RESULT_COLUMNS)
 
 
-def link_manual(manual: DataFrame, trial_keys: DataFrame) -> DataFrame:
+def link_manual(manual: DataFrame, trial_keys: DataFrame, hot: list = ()) -> DataFrame:
     """One row per (manual row, trial with equal ``trialid``), or one unlinked row with NULL id.
 
     ``trial_keys`` is ``(id, trialid)``. The results side is the big, skewed one (a single trial
-    can hold a large share of rows); it streams through the join and adaptive execution splits
-    its hot partitions, while the trial side is only ever one row per record.
+    can hold a large share of rows): ``hot`` trial numbers are split over salted sub-keys so no
+    task receives a hot number's rows alone.
     """
     keys = trial_keys.select("id", F.col("trialid").alias("_link_trialid"))
-    linked = manual.join(keys, manual["trialid"] == keys["_link_trialid"], "left")
+    linked = salted_join(manual, keys, "trialid", "_link_trialid", "left", list(hot)).drop("_link_trialid")
     trn = F.when(F.col("id").isNotNull(), F.lit(MATCHED_TRN)).otherwise(F.col("trialid"))
     return linked.select("id", trn.alias("trn"), *RESULT_COLUMNS)
 
@@ -46,9 +47,9 @@ def unseen_verified(verified: DataFrame, manual: DataFrame, null_matches: bool)
     return candidates
 
 
-def link_results(manual: DataFrame, verified: DataFrame, trial_keys: DataFrame) -> DataFrame:
+def link_results(manual: DataFrame, verified: DataFrame, trial_keys: DataFrame, hot: list = ()) -> DataFrame:
     """The results table: linked manual rows plus unseen verified rows as ``no TRN found``."""
-    linked = link_manual(manual, trial_keys)
+    linked = link_manual(manual, trial_keys, hot)
     extra = unseen_verified(verified, manual, null_matches=True).select(
         F.lit(None).cast("string").alias("id"), F.lit(NO_TRN).alias("trn"),
         F.lit("results_check").alias("search_type"), "pub_type",

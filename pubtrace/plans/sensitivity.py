@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pubtrace.config import StudyConfig
 from pubtrace.operators.funnel import screening_funnel
 from pubtrace.operators.relational import exists_flag
+from pubtrace.operators.skew import salted_join
 from pubtrace.plans.cohort import main_type
 from pubtrace.plans.results import NO_TRN
 
@@ -48,10 +49,14 @@ EXCLUSION_CRITERIA = ("is_pub_main", "not_in_pp_analysis", "has_trn", "has_cd",
 
 
 def excluded_results(results: DataFrame, trials: DataFrame, cohort: DataFrame,
-                     config: StudyConfig) -> tuple[DataFrame, DataFrame]:
+                     config: StudyConfig, hot: list = ()) -> tuple[DataFrame, DataFrame]:
     """Funnel explaining why found results are outside the per-protocol set: ``(counts, unexplained)``."""
-    rows = results.join(trials.select("id", "rcd_auto"), "id", "left")
-    rows = exists_flag(rows, cohort, "id", "_in_cohort")
+    info = trials.select(F.col("id").alias("_tid"), "rcd_auto") \
+        .join(cohort.select(F.col("id").alias("_tid"), F.lit(True).alias("_in_cohort")), "_tid", "left") \
+        .withColumn("_in_cohort", F.coalesce(F.col("_in_cohort"), F.lit(False)))
+    # One salted join brings both the completion date and cohort membership to each result.
+    rows = salted_join(results, info, "id", "_tid", "left", list(hot)).drop("_tid") \
+        .withColumn("_in_cohort", F.coalesce(F.col("_in_cohort"), F.lit(False)))
     included_rule = F.col("_in_cohort") & (F.col("date_publication") <= F.lit(config.publication_cutoff)) \
         & main_type(F.col("pub_type"))
     criteria = [

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pubtrace.config import DEFAULT_CONFIG, StudyConfig
 from pubtrace.plans import cohort as cohort_plan
+from pubtrace.operators.skew import hot_keys
 from pubtrace.plans import dedup, registrations, results, timing, trials
 from pubtrace.sources.snapshots import newest_snapshot_date
 from pubtrace.session import materialize
@@ -67,9 +68,22 @@ class Study:
         mr = self.inputs.manual_results
         return mr.where(F.col("source_file").startswith(self.newest_snapshot)).drop("source_file")
 
+    @cached_property
+    def hot_trialids(self) -> list:
+        """Trial numbers holding at least 1% of the newest manual results (at most 100)."""
+        return hot_keys(self.latest_manual.select("trialid"), "trialid")
+
+    @cached_property
+    def hot_ids(self) -> list:
+        """Trial ids of the hot trial numbers, for joins keyed by id."""
+        if not self.hot_trialids:
+            return []
+        return [r["id"] for r in self.trial_keys.where(F.col("trialid").isin(self.hot_trialids)).collect()]
+
     @cached_property
     def results(self) -> DataFrame:
-        return results.link_results(self.latest_manual, self.inputs.verified_results, self.trial_keys)
+        return results.link_results(self.latest_manual, self.inputs.verified_results, self.trial_keys,
+                                    self.hot_trialids)
 
     # --- duplicates -------------------------------------------------------------------------
     @cached_property
@@ -89,7 +103,7 @@ class Study:
 
     @cached_property
     def deduplicated_results(self) -> DataFrame:
-        return materialize(dedup.deduplicate_results(self.results, self.duplicate_map), "results")
+        return materialize(dedup.deduplicate_results(self.results, self.duplicate_map, self.hot_ids), "results")
 
     # --- cohort -----------------------------------------------------------------------------
     @cached_property
@@ -112,19 +126,21 @@ class Study:
 
     @cached_property
     def included_results(self) -> DataFrame:
-        return cohort_plan.per_protocol(self.deduplicated_results, self.cohort, self.config.publication_cutoff)
+        return cohort_plan.per_protocol(self.deduplicated_results, self.cohort, self.config.publication_cutoff,
+                                        hot=self.hot_ids)
 
     # --- time to publication ----------------------------------------------------------------
     @cached_property
     def time_to_publication(self) -> DataFrame:
         return materialize(timing.time_to_publication(self.cohort, self.deduplicated_results,
-                                                      self.config.publication_cutoff, with_interim=True),
+                                                      self.config.publication_cutoff, with_interim=True,
+                                                      hot=self.hot_ids),
                            "time_to_publication", columnar=False)
 
     @cached_property
     def time_to_publication_3mo(self) -> DataFrame:
         return timing.time_to_publication(self.cohort, self.deduplicated_results, self.config.followup_cutoff,
-                                          with_interim=False)
+                                          with_interim=False, hot=self.hot_ids)
 
     @cached_property
     def route_subjects(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pubtrace.config import MAIN_ROUTES, ROUTE_PUB_TYPES
 from pubtrace.functions.logic import lacks_all
+from pubtrace.operators.skew import salted_join
 from pubtrace.operators.summaries import quartiles
 from pubtrace.plans.cohort import main_type
 
@@ -20,7 +21,7 @@ def _route_filter(route: str):
 
 
 def time_to_publication(cohort: DataFrame, results: DataFrame, cutoff: dt.date,
-                        with_interim: bool = True) -> DataFrame:
+                        with_interim: bool = True, hot: list = ()) -> DataFrame:
     """One row per cohort trial: completion origin, first date per route, event flags and days.
 
     The origin is the latest completion stated in an included publication, else the registry
@@ -30,7 +31,8 @@ def time_to_publication(cohort: DataFrame, results: DataFrame, cutoff: dt.date,
     time tests ``publication_any``, so an interim-only trial gets the censoring time.
     """
     routes = list(MAIN_ROUTES)
-    candidates = (results.join(cohort.select("id"), "id", "left_semi")
+    candidates = (salted_join(results, cohort.select(F.col("id").alias("_cohort_id")), "id", "_cohort_id",
+                              "left_semi", list(hot))
                   .where((F.col("date_publication") <= F.lit(cutoff)) & lacks_all(F.col("pub_type"), ["other"])))
     if not with_interim:
         candidates = candidates.where(main_type(F.col("pub_type")))

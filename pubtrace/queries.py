@@ -298,7 +298,7 @@ def sensitivity_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting rate under three alternative rules."""
     s = study(spark, data_dir)
     cohort_full = s.cohort.join(s.cohort_trials.select("id", "scd_auto"), "id")
-    return cohort_plan.sensitivity_scenarios(cohort_full, s.deduplicated_results, s.config)
+    return cohort_plan.sensitivity_scenarios(cohort_full, s.deduplicated_results, s.config, s.hot_ids)
 
 
 def sensitivity_latest_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +310,7 @@ def sensitivity_latest_completion(spark: SparkSession, data_dir: str) -> DataFra
 def excluded_results_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why found results are outside the per-protocol set, through seven ordered criteria."""
     s = study(spark, data_dir)
-    return sensitivity.excluded_results(s.deduplicated_results, s.trials, s.cohort, s.config)[0]
+    return sensitivity.excluded_results(s.deduplicated_results, s.trials, s.cohort, s.config, s.hot_ids)[0]
 
 
 def excluded_cross_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -584,7 +584,8 @@ def screening_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexplained_excluded_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found results that pass every exclusion check yet are outside the per-protocol set."""
     s = study(spark, data_dir)
-    return sensitivity.excluded_results(s.deduplicated_results, s.trials, s.cohort, s.config)[1].select(*RESULT_OUT)
+    return sensitivity.excluded_results(s.deduplicated_results, s.trials, s.cohort, s.config,
+                                        s.hot_ids)[1].select(*RESULT_OUT)
 
 
 def cross_registration_exclusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,3 +176,17 @@ def test_number_rows_window_and_sliced_paths_agree(spark):
     window = {(r["g"], r["v"]): r["rn"] for r in number_rows(df, ["v"], ["g"], name="rn").collect()}
     sliced = {(r["g"], r["v"]): r["rn"] for r in number_rows(df, ["v"], ["g"], name="rn", max_group_rows=10).collect()}
     assert window == sliced
+
+
+def test_salted_join_matches_plain_join(spark):
+    from pubtrace.operators.skew import hot_keys, salted_join
+
+    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), ("zz", 4)],
+                                "k string, v int")
+    small = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B"), (None, "N")], "k2 string, label string")
+    hot = hot_keys(big, "k", share=0.5)
+    assert hot == ["hot"]
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, big.join(small, big["k"] == small["k2"], how).collect()), key=str)
+        salted = sorted(map(tuple, salted_join(big, small, "k", "k2", how, hot, salts=8).collect()), key=str)
+        assert plain == salted, how
