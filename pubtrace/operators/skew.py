@@ -17,13 +17,15 @@ SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Non-NULL keys holding at least ``share`` of the rows (at most ``1 / share`` keys)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    hot = counts.where((F.col("_n") >= F.lit(share * total)) & F.col(key).isNotNull()).select(key).collect()
-    return [r[0] for r in hot]
+    """Non-NULL keys holding at least ``share`` of the rows (at most ``1 / share`` keys).
+
+    One aggregation with a grand-total row (``rollup``) and a top-k read: only the total and
+    the ``1 / share`` largest keys reach the driver.
+    """
+    counts = df.rollup(key).agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_total"))
+    top = counts.orderBy(F.col("_total").desc(), F.col("_n").desc()).limit(int(1 / share) + 1).collect()
+    total = next((r["_n"] for r in top if r["_total"] == 1), 0)
+    return [r[key] for r in top if r["_total"] == 0 and r[key] is not None and r["_n"] >= share * total]
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str,

@@ -25,7 +25,7 @@ def quarantine_split(study: Study) -> tuple[DataFrame, DataFrame]:
 
 
 def write_report_files(study: Study, out_dir: str) -> dict[str, str]:
-    """Write every export under ``out_dir``; return name -> path."""
+    """Write every export under ``out_dir`` (a folder without these exports yet); return name -> path."""
     out = out_dir.rstrip("/")
     csv_tables = {
         "kaplan-meier-time-to-pub": study.time_to_publication,
@@ -42,5 +42,5 @@ def write_report_files(study: Study, out_dir: str) -> dict[str, str]:
     accepted, quarantined = quarantine_split(study)
     for name, df in (("manual-results-accepted", accepted), ("manual-results-quarantined", quarantined)):
         paths[name] = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.mode("errorifexists").parquet(paths[name])
     return paths

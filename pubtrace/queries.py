@@ -6,6 +6,8 @@ the other inputs) and returns a lazy DataFrame with the job's published columns.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -532,8 +534,9 @@ def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish de-duplicated trials, registrations and results as headed CSV files."""
     s = study(spark, data_dir)
     trials_table = s.deduplicated_trials.drop(*build.NUMBERED_SLOT_COLUMNS)
-    return build.publish_tables(spark, trials_table, s.deduplicated_registrations, s.deduplicated_results,
-                                _run_folder(spark, data_dir, "publish"))
+    # Each publication goes to a fresh folder, so earlier publications are never replaced.
+    out = f"{_run_folder(spark, data_dir, 'publish')}/{uuid.uuid4().hex}"
+    return build.publish_tables(spark, trials_table, s.deduplicated_registrations, s.deduplicated_results, out)
 
 
 # --- streams --------------------------------------------------------------------------------

@@ -28,8 +28,8 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV part files under ``path`` (replacing what is there)."""
-    csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as headed CSV part files under ``path``, which must not exist yet."""
+    csv_ready(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -3,8 +3,9 @@
 Each job is a Structured Streaming aggregation whose state lives in the checkpoint folder, so
 a restart resumes where it stopped, and rows are never dropped for arriving late (no
 watermark: state is keyed by small, bounded grouping keys). Updated rows of each micro-batch
-go to a keyed table: the batch is written under its batch id (a replayed batch overwrites its
-own folder, so nothing is doubled), and readers keep each key's row from the newest batch.
+go to a keyed table: the batch is written under its batch id (a replayed batch that already
+completed is skipped, so nothing is doubled), and readers keep each key's row from the newest
+batch.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from pubtrace.plans.results import MATCHED_TRN
 from pubtrace.plans.survey import daily_progress, responses
+from pubtrace.sources.files import path_exists
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -34,9 +36,16 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_pe
 
 
 def keyed_table_writer(table_path: str):
-    """``foreachBatch`` sink writing each batch's updated rows under ``batch_id=<n>`` (idempotent)."""
+    """``foreachBatch`` sink writing each batch's updated rows under ``batch_id=<n>`` (idempotent).
+
+    A batch replayed after a stop is skipped when its folder was completed (``_SUCCESS``); only
+    an incomplete folder of that same batch, written by this stream, is replaced.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        target = f"{table_path.rstrip('/')}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("overwrite").parquet(target)
     return write
 
 
