@@ -29,7 +29,11 @@ _STUDIES: dict[tuple[str, str], Study] = {}
 
 
 def study(spark: SparkSession, data_dir: str) -> Study:
-    """The ``Study`` of ``data_dir`` for this session (built once, so jobs share plans)."""
+    """The ``Study`` of ``data_dir`` for this session (built once, so jobs share plans).
+
+    The inputs' times are UTC, so the session time zone is set to UTC for parsing and casts.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _STUDIES:
         _STUDIES[key] = Study.load(spark, data_dir)
