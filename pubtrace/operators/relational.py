@@ -8,21 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def left_join_suffixed(left: DataFrame, right: DataFrame, on: str | Sequence[str],
-                       suffixes: tuple[str, str] = ("_x", "_y"), right_on: str | None = None) -> DataFrame:
-    """Left join that renames clashing non-key columns with suffixes instead of failing.
-
-    ``right_on`` joins ``left[on]`` to a differently named right key, which is then dropped.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if right_on is not None:
-        right = right.withColumnRenamed(right_on, keys[0])
-    clashes = (set(left.columns) & set(right.columns)) - set(keys)
-    left = left.withColumnsRenamed({c: c + suffixes[0] for c in clashes})
-    right = right.withColumnsRenamed({c: c + suffixes[1] for c in clashes})
-    return left.join(right, keys, "left")
-
-
 def exists_flag(df: DataFrame, other: DataFrame, key: str, name: str, other_key: str | None = None) -> DataFrame:
     """Add a never-NULL boolean: does ``df[key]`` occur in ``other``? No fan-out, no collect."""
     present = (other.select(F.col(other_key or key).alias("_exists_key")).where(F.col("_exists_key").isNotNull())
@@ -88,14 +73,3 @@ def remap_keys(df: DataFrame, mapping: DataFrame, key: str, from_col: str, to_co
     m = mapping.select(F.col(from_col).alias("_map_from"), F.col(to_col).alias("_map_to"))
     joined = salted_join(df, m, key, "_map_from", "left", list(hot))
     return joined.withColumn(key, F.coalesce(F.col("_map_to"), F.col(key))).drop("_map_from", "_map_to")
-
-
-def number_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence, name: str) -> DataFrame:
-    """``row_number`` within small, bounded groups (a trial's own registrations)."""
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order)))
-
-
-def scalar_row(**aggs: Column) -> list[Column]:
-    """Aliased aggregate expressions for one-row summaries (used with ``DataFrame.agg``)."""
-    return [expr.alias(name) for name, expr in aggs.items()]

@@ -44,10 +44,6 @@ def latest_completion(cohort_trials: DataFrame, results: DataFrame, included: Da
                                        F.col("n_trials_complete").cast("double")))
 
 
-EXCLUSION_CRITERIA = ("is_pub_main", "not_in_pp_analysis", "has_trn", "has_cd", "has_cd_pp", "has_pub_date",
-                      "has_pub_date_pp")
-
-
 def excluded_results(results: DataFrame, trials: DataFrame, cohort: DataFrame,
                      config: StudyConfig, hot: list = ()) -> tuple[DataFrame, DataFrame]:
     """Funnel explaining why found results are outside the per-protocol set: ``(counts, unexplained)``."""
