@@ -1,9 +1,12 @@
 """Connected components of a bipartite graph given as an edge table.
 
-Min-label propagation: every node starts with its own label; each round every key takes the
-smallest label of its nodes and every node the smallest label of its keys. Both steps are
-partial aggregations, so a key linking a huge group is reduced map-side. Lineage is cut to
-the checkpoint folder every round, and the loop ends when no label changes.
+Min-label propagation with pointer jumping: every node starts with its own id as label; each
+round every key takes the smallest label of its nodes, every node the smallest label of its
+keys, and then the label of its label (labels are node ids of the same component, so this
+jump halves the remaining distance along a chain). Rounds grow with the logarithm of the
+longest chain rather than its length. All steps are joins and partial aggregations, so a key
+linking a huge group is reduced map-side. Labels are written to the checkpoint folder every
+round, and the loop ends when no label changes.
 """
 
 from __future__ import annotations
@@ -23,12 +26,16 @@ def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
     for _ in range(max_rounds):
         key_label = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
-        new = (e.join(key_label, "k").groupBy("n").agg(F.min("label").alias("new_label"))
-               .join(labels, "n")
-               .select("n", F.least("label", "new_label").alias("label"),
-                       (F.col("new_label") < F.col("label")).alias("changed")))
+        spread = (e.join(key_label, "k").groupBy("n").agg(F.min("label").alias("new_label"))
+                  .join(labels, "n")
+                  .select("n", F.least("label", "new_label").alias("label"), F.col("label").alias("old")))
+        # Pointer jump: take the label's own label (every label is a node of the same component).
+        parent = spread.select(F.col("n").alias("p"), F.col("label").alias("parent_label"))
+        jumped = spread.join(parent, spread["label"] == parent["p"]).select(
+            "n", F.least("label", "parent_label").alias("label"), "old")
         # Written each round: cuts the growing lineage and survives lost executors.
-        new = materialize(new, "labels", columnar=False)
+        new = materialize(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"),
+                          "labels", columnar=False)
         changed = new.where("changed").limit(1).count() > 0
         labels = new.select("n", "label")
         if not changed:
