@@ -622,6 +622,50 @@ STANDALONE_BODIES["survey_column_types"] = """WITH r AS (SELECT * FROM search_re
     FROM names LEFT JOIN f USING (column_name)"""
 BODIES.update(STANDALONE_BODIES)
 
+BODIES.update({
+    "screening_funnel_report": """, t AS (SELECT * FROM screen),
+        steps AS (SELECT * FROM (VALUES (1, 'is_reg_2020'), (2, 'is_intervention'), (3, 'is_not_withdrawn'),
+            (4, 'is_rcd_cutoff_1'), (5, 'is_clinical_trial_manual'), (6, 'is_covid_manual'),
+            (7, 'is_not_withdrawn_manual'), (8, 'is_not_dupe')) v(step, name)),
+        vals AS (
+          SELECT 1 AS step, is_reg_2020 AS v FROM t
+          UNION ALL SELECT 2, is_intervention FROM t WHERE is_reg_2020
+          UNION ALL SELECT 3, is_not_withdrawn FROM t WHERE is_reg_2020 AND is_intervention
+          UNION ALL SELECT 4, is_rcd_cutoff_1 FROM t WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn
+          UNION ALL SELECT 5, is_clinical_trial_manual FROM t WHERE is_reg_2020 AND is_intervention
+            AND is_not_withdrawn AND is_rcd_cutoff_1
+          UNION ALL SELECT 6, is_covid_manual FROM t WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn
+            AND is_rcd_cutoff_1 AND is_clinical_trial_manual
+          UNION ALL SELECT 7, is_not_withdrawn_manual FROM t WHERE is_reg_2020 AND is_intervention
+            AND is_not_withdrawn AND is_rcd_cutoff_1 AND is_clinical_trial_manual AND is_covid_manual
+          UNION ALL SELECT 8, is_not_dupe FROM t WHERE is_reg_2020 AND is_intervention AND is_not_withdrawn
+            AND is_rcd_cutoff_1 AND is_clinical_trial_manual AND is_covid_manual AND is_not_withdrawn_manual)
+        SELECT s.step, s.name, count(*) FILTER (WHERE v) AS n_passed, count(*) FILTER (WHERE NOT v) AS n_excluded,
+          count(*) FILTER (WHERE v IS NULL AND vals.step IS NOT NULL) AS n_unknown
+        FROM steps s LEFT JOIN vals ON vals.step = s.step GROUP BY s.step, s.name""",
+    "cross_registration_exclusion_counts": """, xr AS (SELECT * FROM dregs WHERE id IN (SELECT id FROM flags
+            WHERE is_eligible_study IS TRUE AND is_rcd_cutoff_1 IS FALSE) AND n_trn > 1)
+        SELECT count(*) AS n_rows, count(DISTINCT id) AS n_trials FROM xr""",
+    "unexplained_excluded_results": f""", r AS (SELECT d.*, f.rcd_auto, coalesce(d.id IN (SELECT id FROM cohort), false) AS inc
+            FROM dresults d LEFT JOIN flags f ON f.id = d.id)
+        SELECT id, {_RESULT_COLS} FROM r WHERE {_MAIN.format(c='pub_type')}
+          AND NOT coalesce(inc AND date_publication <= DATE '2020-08-15' AND {_MAIN.format(c='pub_type')}, false)
+          AND trn <> 'no TRN found' AND rcd_auto IS NOT NULL AND rcd_auto <= DATE '2020-06-30'
+          AND date_publication IS NOT NULL AND date_publication <= DATE '2020-08-15'""",
+    "duplicate_clusters_transitive": """, e AS (SELECT r.id, r.trn FROM regs r JOIN shared s ON s.trn = r.trn),
+        pairs AS (SELECT DISTINCT a.id AS a, b.id AS b FROM e a JOIN e b ON a.trn = b.trn),
+        reach AS (
+          WITH RECURSIVE walk(src, dst) USING KEY (src, dst) AS (
+            SELECT a, b FROM pairs
+            UNION SELECT w.src, p.b FROM walk w JOIN pairs p ON p.a = w.dst)
+          SELECT src, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size FROM walk GROUP BY src),
+        m AS (SELECT r.src AS id, r.cluster_id, r.cluster_size, f.trialid FROM reach r JOIN flags f ON f.id = r.src),
+        p AS (SELECT cluster_id, arg_min(id, (""" + _pref("""(""" + _registry("trialid") + """)""") + """, id))
+            AS primary_id FROM m GROUP BY cluster_id)
+        SELECT m.id, m.cluster_id, m.cluster_size, p.primary_id, m.id = p.primary_id AS is_primary
+        FROM m JOIN p USING (cluster_id) WHERE m.cluster_size >= 2""",
+})
+
 # Queries whose body uses only the raw tables: they run without the prelude.
 STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload",
               *STANDALONE_BODIES}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pubtrace.config import StudyConfig
 from pubtrace.functions.values import join_values, percent_label
 from pubtrace.operators.categories import level_ranks, lump_rare
+from pubtrace.operators.skew import salted_join
 from pubtrace.operators.summaries import exclusive_regions, quartiles, set_combinations
 
 MULTINATIONAL = "Multinational"
@@ -71,10 +72,10 @@ def registry_rates(cohort: DataFrame, dedup_registrations: DataFrame, included:
                       percent_label(F.col("n_results"), F.col("n_reg")).alias("label"))
 
 
-def route_counts(included: DataFrame, trials: DataFrame) -> DataFrame:
+def route_counts(included: DataFrame, trials: DataFrame, hot: list = ()) -> DataFrame:
     """Per-protocol results by route, registration timing and country group."""
-    t = trials.select("id", "countries", "retrospective_registration")
-    rows = included.join(t, "id", "left")
+    t = trials.select(F.col("id").alias("_tid"), "countries", "retrospective_registration")
+    rows = salted_join(included, t, "id", "_tid", "left", list(hot))
     registration = F.when(F.col("retrospective_registration"), F.lit("Retrospective")) \
         .when(~F.col("retrospective_registration"), F.lit("Prospective"))
     return rows.groupBy(recode(F.col("pub_type"), ROUTE_COUNT_LABELS).alias("route"),

@@ -367,7 +367,7 @@ def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
 def publication_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-protocol results by route, registration timing and country group."""
     s = study(spark, data_dir)
-    return report.route_counts(s.included_results, s.trials)
+    return report.route_counts(s.included_results, s.trials, s.hot_ids)
 
 
 def publication_route_sets(spark: SparkSession, data_dir: str) -> DataFrame:
