@@ -94,3 +94,20 @@ def materialize(df, name: str = "table", columnar: bool = True):
     df.write.parquet(path)
     # The schema is known, so reading back needs no footer scan.
     return spark.read.schema(df.schema).parquet(path)
+
+
+def size_shuffle_partitions(spark: SparkSession, paths: list[str], target_bytes: int = 128 * 1024 * 1024,
+                            expansion: float = 3.0) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the input files and return it.
+
+    Compressed Parquet grows when decoded into shuffle rows, so the input bytes are scaled by
+    ``expansion`` and divided into ``target_bytes`` pieces, never fewer than the cores available.
+    Only the file listing is read. Adaptive execution still coalesces small partitions and
+    splits skewed ones at run time; this sets the starting point so partitions fit in memory.
+    """
+    sizes = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .selectExpr("sum(length) AS bytes").first()["bytes"] or 0)
+    n = max(spark.sparkContext.defaultParallelism, int(sizes * expansion // target_bytes) + 1)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return n

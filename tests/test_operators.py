@@ -190,3 +190,16 @@ def test_salted_join_matches_plain_join(spark):
         plain = sorted(map(tuple, big.join(small, big["k"] == small["k2"], how).collect()), key=str)
         salted = sorted(map(tuple, salted_join(big, small, "k", "k2", how, hot, salts=8).collect()), key=str)
         assert plain == salted, how
+
+
+def test_shuffle_partitions_follow_input_size(spark, data_root):
+    from pubtrace.session import size_shuffle_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        small = size_shuffle_partitions(spark, [f"{data_root}/sf0.001/manual_results.parquet"])
+        large = size_shuffle_partitions(spark, [f"{data_root}/sf0.1/manual_results.parquet"], target_bytes=1024 * 1024)
+        assert small == spark.sparkContext.defaultParallelism
+        assert large > small
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
