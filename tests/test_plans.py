@@ -22,3 +22,22 @@ def test_plan_has_no_forbidden_operators(spark, data_root, name):
         df.explain(mode="formatted")
     plan = out.getvalue()
     assert not [op for op in FORBIDDEN if op in plan], plan[:2000]
+
+
+def _plan(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def test_snapshot_filter_reaches_the_scan(spark, data_root):
+    plan = _plan(Q.latest_manual_results(spark, f"{data_root}/sf0.001"))
+    assert "PushedFilters: [IsNotNull(source_file), StringStartsWith(source_file," in plan
+
+
+def test_scans_read_only_needed_columns(spark, data_root):
+    plan = _plan(Q.unmatched_registry_scrapes(spark, f"{data_root}/sf0.001"))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas and all(s in ("ReadSchema: struct<trial_id:string>", "ReadSchema: struct<trialid:string>")
+                           for s in schemas), schemas
