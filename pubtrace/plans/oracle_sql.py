@@ -666,6 +666,23 @@ BODIES.update({
         FROM m JOIN p USING (cluster_id) WHERE m.cluster_size >= 2""",
 })
 
+BODIES.update({
+    "time_to_publication_by_phase": """, s AS (SELECT f.phase, t.time_publication_any AS time,
+            t.publication_any AS event FROM ttp t JOIN cohort_full f ON f.id = t.id
+            WHERE t.time_publication_any IS NOT NULL AND t.time_publication_any >= 0),
+        a AS (SELECT phase, time, count(*) FILTER (WHERE event) AS n_event, count(*) AS n_at FROM s GROUP BY ALL),
+        b AS (SELECT *, sum(n_at) OVER (PARTITION BY phase ORDER BY time DESC
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_risk FROM a)
+        SELECT phase, CAST(time AS INTEGER) AS time, n_risk::BIGINT AS n_risk, n_event::BIGINT AS n_event,
+          product(1.0 - n_event::DOUBLE / n_risk) OVER (PARTITION BY phase ORDER BY time
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS surv FROM b""",
+    "registry_reporting_rates_by_country": """, r AS (SELECT d.registry,
+            CASE WHEN contains(f.countries, ',') THEN 'Multinational' ELSE f.countries END AS country_group,
+            d.id IN (SELECT id FROM included) AS hit FROM dregs d JOIN cohort_full f ON f.id = d.id)
+        SELECT registry, country_group, count(*) AS n_reg, count(*) FILTER (WHERE hit) AS n_results,
+          (count(*) FILTER (WHERE hit))::DOUBLE / count(*) AS prop_results FROM r GROUP BY ALL""",
+})
+
 # Queries whose body uses only the raw tables: they run without the prelude.
 STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload",
               *STANDALONE_BODIES}

@@ -605,3 +605,24 @@ def cross_registration_exclusion_counts(spark: SparkSession, data_dir: str) -> D
 def survey_responses_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey responses with clean column names and inferred types applied."""
     return survey.apply_types(study(spark, data_dir).inputs.search_responses)
+
+
+def time_to_publication_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-limit curve of time to any publication, stratified by the trial's phase text."""
+    s = study(spark, data_dir)
+    subjects = s.time_to_publication.join(s.cohort_trials.select("id", "phase"), "id").select(
+        "phase", F.col("time_publication_any").alias("time"), F.col("publication_any").alias("event")
+    ).where(F.col("time").isNotNull() & (F.col("time") >= 0))
+    return survival.kaplan_meier(subjects, ["phase"]).select("phase", "time", "n_risk", "n_event", "surv")
+
+
+def registry_reporting_rates_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting rate per registry and country group, once per registration of a cohort trial."""
+    s = study(spark, data_dir)
+    groups = s.cohort_trials.select("id", report.country_group(F.col("countries")).alias("country_group"))
+    regs = s.deduplicated_registrations.join(groups, "id")
+    with_results = s.included_results.select(F.col("id").alias("_rid")).distinct()
+    flagged = regs.join(with_results, regs["id"] == with_results["_rid"], "left")
+    return flagged.groupBy("registry", "country_group").agg(
+        F.count(F.lit(1)).alias("n_reg"), F.count("_rid").alias("n_results")).withColumn(
+        "prop_results", F.col("n_results") / F.col("n_reg"))
