@@ -56,7 +56,8 @@ class Study:
         needed = self.trials.select("id", "trialid", "cross_registrations",
                                     *[f"cross_reg_{n}" for n in registrations.SLOTS],
                                     *[f"cross_reg_source_{n}" for n in registrations.SLOTS])
-        return registrations.build_registrations(needed)
+        # Read by the duplicate map, the de-duplicated registrations and the clusters: built once.
+        return materialize(registrations.build_registrations(needed), "registrations_raw", columnar=False)
 
     # --- results ----------------------------------------------------------------------------
     @cached_property
