@@ -548,7 +548,7 @@ def results_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manual results linked to trials as they arrive, with running counts in a keyed table."""
     s = study(spark, data_dir)
     rows = streams.stream_source(spark, f"{data_dir.rstrip('/')}/manual_results.parquet", MANUAL_RESULTS)
-    agg = streams.results_intake(rows, s.trial_keys)
+    agg = streams.results_intake(rows, s.trial_keys, s.hot_trialids)
     return streams.run_to_keyed_table(agg, _run_folder(spark, data_dir, "results-intake"),
                                       ["source_file", "id", "trn", "pub_type"])
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pubtrace.operators.skew import salted_join
 from pubtrace.plans.results import MATCHED_TRN
 from pubtrace.plans.survey import daily_progress, responses
 from pubtrace.sources.files import path_exists
@@ -81,13 +82,15 @@ def run_to_keyed_table(aggregated: DataFrame, root: str, keys: Sequence[str], on
     return read_keyed_table(spark, table_path, keys, aggregated.schema)
 
 
-def results_intake(manual_stream: DataFrame, trial_keys: DataFrame) -> DataFrame:
+def results_intake(manual_stream: DataFrame, trial_keys: DataFrame, hot: list = ()) -> DataFrame:
     """Running counts of arriving manual results per (snapshot file, trial, trn, publication type).
 
-    Each arriving row is linked to the static trials table by number (stream-static join).
+    Each arriving row is linked to the static trials table by number (stream-static join);
+    ``hot`` numbers (for example those hot in the current snapshot) are split over salted
+    sub-keys so a batch full of one trial's rows is spread over many tasks.
     """
     keys = trial_keys.select("id", F.col("trialid").alias("_link_trialid"))
-    linked = manual_stream.join(keys, manual_stream["trialid"] == keys["_link_trialid"], "left")
+    linked = salted_join(manual_stream, keys, "trialid", "_link_trialid", "left", list(hot))
     trn = F.when(F.col("id").isNotNull(), F.lit(MATCHED_TRN)).otherwise(F.col("trialid"))
     return linked.groupBy("source_file", "id", trn.alias("trn"), "pub_type").agg(F.count(F.lit(1)).alias("n"))
 
