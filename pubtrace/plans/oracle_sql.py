@@ -683,6 +683,20 @@ BODIES.update({
           (count(*) FILTER (WHERE hit))::DOUBLE / count(*) AS prop_results FROM r GROUP BY ALL""",
 })
 
+STANDALONE_BODIES["survey_clean_headers"] = """WITH h AS (SELECT DISTINCT * FROM search_responses
+        WHERE start_date = 'Start Date'),
+    cols AS (SELECT * FROM (VALUES """ + ", ".join(f"({i + 1}, '{c}')" for i, c in enumerate(_SURVEY_COLUMNS)) + """)
+        v(position, column_name)),
+    l AS (UNPIVOT h ON COLUMNS(*) INTO NAME column_name VALUE display),
+    b AS (SELECT cols.position, cols.column_name, l.display,
+        coalesce(nullif(regexp_replace(regexp_replace(lower(l.display), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g'),
+                        ''), 'x') AS base FROM cols JOIN l USING (column_name))
+    SELECT CAST(position AS INTEGER) AS position, column_name, display,
+      CASE WHEN row_number() OVER (PARTITION BY base ORDER BY position) = 1 THEN base
+           ELSE base || '_' || row_number() OVER (PARTITION BY base ORDER BY position) END AS clean_name
+    FROM b"""
+BODIES.update(STANDALONE_BODIES)
+
 # Queries whose body uses only the raw tables: they run without the prelude.
 STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload",
               *STANDALONE_BODIES}
