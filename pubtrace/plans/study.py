@@ -76,10 +76,13 @@ class Study:
 
     @cached_property
     def hot_ids(self) -> list:
-        """Trial ids of the hot trial numbers, for joins keyed by id."""
+        """Trial ids of the hot trial numbers, and the primaries their results move to, for joins by id."""
         if not self.hot_trialids:
             return []
-        return [r["id"] for r in self.trial_keys.where(F.col("trialid").isin(self.hot_trialids)).collect()]
+        ids = [r["id"] for r in self.trial_keys.where(F.col("trialid").isin(self.hot_trialids)).collect()]
+        primaries = [r["dupe_primary"] for r in dedup.duplicate_flags(self.duplicate_map)
+                     .where(F.col("id").isin(ids)).collect()]
+        return sorted(set(ids) | set(primaries))
 
     @cached_property
     def results(self) -> DataFrame:
