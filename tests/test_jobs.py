@@ -284,3 +284,16 @@ def test_screening_model_learns_a_real_signal(spark):
     queue = model.screening_queue(trials).orderBy("queue_rank").collect()
     assert [r["queue_rank"] for r in queue] == list(range(1, 301))
     assert all(a["p_include"] >= b["p_include"] for a, b in zip(queue, queue[1:]))
+
+
+def test_wide_export_registration_groups_match(spark, data_root):
+    d = _dir(data_root, "odd")
+    wide = Q.trials_with_results_wide(spark, d).collect()
+    regs = {}
+    for r in Q.deduplicated_registrations(spark, d).collect():
+        regs.setdefault(r["id"], {})[r["n_trn"]] = (r["trn"], r["registry"], r["source"])
+    width = max(int(c.split("_")[1]) for c in wide[0].asDict() if c.startswith("trn_"))
+    for row in wide:
+        got = {k: (row[f"trn_{k}"], row[f"registry_{k}"], row[f"source_{k}"])
+               for k in range(1, width + 1) if row[f"trn_{k}"] is not None}
+        assert got == regs.get(row["id"], {}), row["id"]
