@@ -15,6 +15,7 @@ from pubtrace.session import get_session
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one command."""
     parser = argparse.ArgumentParser(prog="pubtrace")
     parser.add_argument("command", choices=["build", "publish", "export", "query"])
     parser.add_argument("name", nargs="?", help="job name for 'query'")

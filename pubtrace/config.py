@@ -34,6 +34,8 @@ MAIN_ROUTES = ("any", "article", "preprint", "summary")
 
 @dataclass(frozen=True)
 class StudyConfig:
+    """Protocol dates, registry preference and category thresholds of one study."""
+
     registered_from: dt.date = dt.date(2020, 1, 1)      # is_reg_2020: registered on or after
     completed_before: dt.date = dt.date(2020, 7, 1)     # is_rcd_cutoff_1: completed strictly before
     completed_by: dt.date = dt.date(2020, 6, 30)        # same cutoff, inclusive form

@@ -1,0 +1 @@
+"""Generic DataFrame operators used by the study's pipelines."""

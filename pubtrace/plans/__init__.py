@@ -1,0 +1 @@
+"""The study's pipelines, composed from the operators, and their reference SQL."""

@@ -32,6 +32,7 @@ def unmatched_scrapes(scrapes: DataFrame, ictrp: DataFrame) -> DataFrame:
 
 
 def manual_outside_platform(manual_trials: DataFrame, ictrp: DataFrame) -> DataFrame:
+    """Manually screened trials whose number is not in the platform extract."""
     known = ictrp.select(F.col("trialid").alias("_known")).distinct()
     return manual_trials.join(known, manual_trials["trialid"] == known["_known"], "left_anti") \
         .select("trialid", "source_register")

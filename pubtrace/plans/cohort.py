@@ -64,6 +64,7 @@ def rate(trials: DataFrame, results: DataFrame, id_col: str = "id") -> DataFrame
 
 
 def reporting_rate(cohort: DataFrame, included: DataFrame) -> DataFrame:
+    """Cohort size, per-protocol result rows, trials with results and their share."""
     r = rate(cohort, included)
     return r.select(F.col("n_trials").alias("n_cohort"), "n_results", "n_trials_w_results", "p_trials_w_results")
 

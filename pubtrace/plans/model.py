@@ -59,6 +59,7 @@ def _pipeline(numeric_cols: list[str]) -> Pipeline:
 
 
 def fit(train: DataFrame) -> PipelineModel:
+    """Fit the feature pipeline and logistic regression on labelled rows of ``features``."""
     numeric_cols = [c for c in train.columns if c not in ("id", "trialid", "label") and not c.startswith("c_")]
     return _pipeline(numeric_cols).fit(train)
 

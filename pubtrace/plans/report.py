@@ -55,6 +55,7 @@ def registry_groups(cohort: DataFrame, dedup_registrations: DataFrame) -> DataFr
 
 
 def registry_categories(cohort: DataFrame, dedup_registrations: DataFrame, config: StudyConfig) -> DataFrame:
+    """``(id, registry_group, level_rank)`` with rare registries lumped."""
     lumped = lump_rare(registry_groups(cohort, dedup_registrations), "registry_group",
                        config.registry_lump_min, REGISTRY_OTHER)
     ranks = level_ranks(lumped, "registry_group", pin_first=[CROSS_REGISTERED], pin_last=[REGISTRY_OTHER])
@@ -90,11 +91,13 @@ def route_sets(included: DataFrame) -> DataFrame:
 
 
 def route_combinations(sets: DataFrame) -> DataFrame:
+    """Trials per exact combination of route labels, labels joined with ' & '."""
     combos = set_combinations(sets, "id", "pub_type")
     return combos.select(F.col("combo").alias("routes"), F.col("n").alias("n_trials"))
 
 
 def route_venn(sets: DataFrame, spark: SparkSession) -> DataFrame:
+    """Exclusive regions of the preprint, journal-article and registry-results sets."""
     return exclusive_regions(sets, "id", "pub_type", ["Preprint", "Journal Article", "Registry Results"],
                              ["in_preprint", "in_article", "in_registry"], spark)
 

@@ -21,6 +21,8 @@ from pubtrace.sources.tables import StudyInputs
 
 
 class Study:
+    """Inputs of one snapshot plus lazily built, reused derived tables."""
+
     def __init__(self, inputs: StudyInputs, config: StudyConfig = DEFAULT_CONFIG):
         self.inputs = inputs
         self.config = config

@@ -18,10 +18,12 @@ BOOLEAN_SPELLINGS = ("TRUE", "FALSE", "True", "False", "true", "false", "T", "F"
 
 
 def is_header_row() -> F.Column:
+    """TRUE on the export's display-header row."""
     return F.coalesce(F.col("start_date") == HEADER_START, F.lit(False))
 
 
 def is_import_tag_row() -> F.Column:
+    """TRUE on the export's JSON import-tag row."""
     return F.coalesce(F.col("start_date").startswith(IMPORT_TAG_PREFIX), F.lit(False))
 
 

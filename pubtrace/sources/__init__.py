@@ -1,0 +1 @@
+"""Input schemas, dated snapshots, exchange files and stage tables."""

@@ -44,6 +44,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -67,6 +68,7 @@ def write_stage(df: DataFrame, root: str, stage: str) -> str:
 
 
 def read_stage(spark: SparkSession, root: str, stage: str) -> DataFrame:
+    """The table a finished stage wrote."""
     return spark.read.parquet(f"{root.rstrip('/')}/{stage}")
 
 

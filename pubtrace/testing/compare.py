@@ -32,6 +32,7 @@ def _norm(v):
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` in DuckDB over the Parquet tables of ``data_dir``; return column names and rows."""
     import duckdb
 
     con = duckdb.connect()
@@ -44,6 +45,7 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def multiset(cols: list[str], rows, order: list[str]) -> Counter:
+    """Normalized rows, columns taken in ``order``, counted as a multiset."""
     idx = [cols.index(c) for c in order]
     return Counter(tuple(_norm(r[i]) for i in idx) for r in rows)
 
