@@ -697,6 +697,11 @@ STANDALONE_BODIES["survey_clean_headers"] = """WITH h AS (SELECT DISTINCT * FROM
     FROM b"""
 BODIES.update(STANDALONE_BODIES)
 
+BODIES["publication_rate_by_search_engine"] = """SELECT search_engine, count(*) AS n_results,
+        count(DISTINCT id) AS n_trials, count(*)::DOUBLE / (SELECT count(*) FROM included) AS share_results,
+        count(DISTINCT id)::DOUBLE / (SELECT count(DISTINCT id) FROM included) AS share_trials
+        FROM included GROUP BY search_engine"""
+
 # Queries whose body uses only the raw tables: they run without the prelude.
 STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload",
               *STANDALONE_BODIES}

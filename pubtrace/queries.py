@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pubtrace.config import MAIN_ROUTES
@@ -626,3 +626,22 @@ def registry_reporting_rates_by_country(spark: SparkSession, data_dir: str) -> D
     return flagged.groupBy("registry", "country_group").agg(
         F.count(F.lit(1)).alias("n_reg"), F.count("_rid").alias("n_results")).withColumn(
         "prop_results", F.col("n_results") / F.col("n_reg"))
+
+
+def publication_rate_by_search_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-protocol results and trials found by each search engine (NULL: found without one), with shares."""
+    s = study(spark, data_dir)
+    inc = s.included_results.select("id", "search_engine")
+    # One aggregation gives each engine's row and the grand total (grouping id 1); the window then
+    # runs over that result, one row per engine plus one.
+    counts = inc.rollup("search_engine").agg(F.count(F.lit(1)).alias("n_results"),
+                                             F.count_distinct("id").alias("n_trials"),
+                                             F.grouping_id().alias("_total"))
+    everything = Window.partitionBy()
+    all_results = F.max(F.when(F.col("_total") == 1, F.col("n_results"))).over(everything)
+    all_trials = F.max(F.when(F.col("_total") == 1, F.col("n_trials"))).over(everything)
+    return counts.select(
+        "search_engine", "n_results", "n_trials",
+        F.try_divide(F.col("n_results").cast("double"), all_results.cast("double")).alias("share_results"),
+        F.try_divide(F.col("n_trials").cast("double"), all_trials.cast("double")).alias("share_trials"),
+        "_total").where(F.col("_total") == 0).drop("_total")
