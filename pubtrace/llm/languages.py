@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -65,17 +66,17 @@ class Lattice:
 
     @classmethod
     def of(cls, words: list[str], numbers: dict[str, int]) -> Lattice:
-        found: list[tuple[int, int, int, int]] = []
+        found = array("i")
         for w, word in enumerate(words):
             n = len(word)
             for i in range(n):
-                found.append((w, i, i + 1, numbers.get(word[i], 0)))
+                found.extend((w, i, i + 1, numbers.get(word[i], 0)))
                 for j in range(i + 2, n + 1):
                     if (k := numbers.get(word[i:j])) is None:
                         break
                     if k:
-                        found.append((w, i, j, k))
-        edges = np.array(found, np.int32).reshape(-1, 4)
+                        found.extend((w, i, j, k))
+        edges = np.frombuffer(found, np.int32).reshape(-1, 4)
         return cls(*edges.T, np.array([len(w) for w in words], np.int32))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:

@@ -110,7 +110,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, rec
               .repartitionByRange("tree", "signature", F.xxhash64("entry", "tree")).sortWithinPartitions("tree", "signature", F.xxhash64("entry", "tree")))
     pairs = materialize(forest.select("tree", "signature", "entry").mapInPandas(lambda b: _neighbours(b, prefix, reach), "a long, b long").distinct(), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = materialize(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
+    # The ids grow with the documents, so they are never broadcast.
+    needed = materialize(texts.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
     both = (pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b"))
     links = materialize(both.mapInArrow(lambda b: _similar(b, size, similarity), "a long, b long"), "links")
