@@ -94,10 +94,14 @@ class Texts:
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; with ``fold_case``, a-z and A-Z count as equal."""
+        return self.hashes_between(self.starts, self.ends, fold_case)
+
+    def hashes_between(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+        """A 64-bit hash of the bytes from each start to its end."""
         n = len(self.data)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((_FOLDED if fold_case else _BYTE)[self.data] * _power("up", n), out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _power("down", n + 1)[self.starts])
+        return mix((sums[ends] - sums[starts]) * _power("down", n + 1)[starts])
 
     def shingles(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of every ``size`` consecutive words of one text, and the first word of each."""
