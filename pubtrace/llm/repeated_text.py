@@ -22,7 +22,7 @@ from pubtrace.llm.suffix_arrays import shared_prefixes, suffix_array
 from pubtrace.llm.words import Texts, mix, slices
 
 LENGTH, SEED = 50, 16
-SHARD_BYTES, ARRAY_BYTES = 1 << 26, 1 << 22
+SHARD_BYTES, PACKED_BYTES, ARRAY_BYTES = 1 << 24, 1 << 22, 1 << 19
 _PLACE = np.uint64(28)
 
 
@@ -62,21 +62,31 @@ def _runs(values: np.ndarray) -> list[tuple[int, int]]:
     return list(zip([0, *cuts], [*cuts, len(values)], strict=True)) if len(values) else []
 
 
+def _together(column: pa.Array) -> Iterator[list[Texts]]:
+    """Slices of a column in groups of about ``PACKED_BYTES``."""
+    group, size = [], 0
+    for t in slices(column):
+        group.append(t)
+        size += len(t.data)
+        if size >= PACKED_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _hash_rows(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pd.DataFrame]:
-    """For each shard, the anchors' hashes by document, packed."""
+    """For each shard, the anchors' hashes by document, packed for about ``PACKED_BYTES`` of text at a time."""
     for batch in batches:
-        ids, docs, found = batch.column(0).to_numpy(), [], []
-        for t in slices(batch.column(1)):
-            text, _, _, hashes = _anchors(t)
-            docs.append(ids[t.row + text])
-            found.append(hashes)
-        if docs:
-            doc, value = np.concatenate(docs), np.concatenate(found)
-            order = np.lexsort((value, doc, shard := _shard(value, shards)))
-            doc, value, shard = doc[order], value[order], shard[order]
+        ids = batch.column(0).to_numpy()
+        for texts in _together(batch.column(1)):
+            found = [(t.row, *_anchors(t)) for t in texts]
+            doc, value = np.concatenate([ids[row + text] for row, text, *_ in found]), np.concatenate([hashes for *_, hashes in found])
+            order = np.lexsort((value, doc, _shard(value, shards)))
+            doc, value = doc[order], value[order]
             new = np.concatenate([[True], (value[1:] != value[:-1]) | (doc[1:] != doc[:-1])])[:len(value)]
-            doc, value, shard = doc[new], value[new], shard[new]
-            rows = []
+            doc, value = doc[new], value[new]
+            shard, rows = _shard(value, shards), []
             for a, b in _runs(shard):
                 own = _runs(doc[a:b])
                 rows.append((int(shard[a]), np.array([doc[a + x] for x, _ in own]).tobytes(), np.array([y - x for x, y in own], np.int32).tobytes(), value[a:b].tobytes()))
@@ -102,21 +112,24 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
 def _fragments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pd.DataFrame]:
     """The fragments of shared anchors, packed by shard: document, place, bytes and the anchor's hash."""
     for batch in batches:
-        ids, wanted, parts = batch.column(0).to_numpy(), batch.column(2).to_pylist(), []
-        for t in slices(batch.column(1)):
-            text, start, strings, hashes = _anchors(t)
-            for a, b in _runs(text):
-                if shared := wanted[t.row + int(text[a])]:
-                    hit = a + np.flatnonzero(np.isin(hashes[a:b], np.frombuffer(b"".join(shared), np.uint64)))
-                    parts += [(ids[t.row + int(text[a])], int(start[k] - t.bounds[text[a]]), int(hashes[k]), t.data[start[k]:start[k] + strings[k] + LENGTH - 1].tobytes()) for k in hit]
-        if parts:
-            doc, place, value, content = zip(*parts, strict=True)
-            value = np.array(value, np.uint64)
-            order = np.argsort(value)
-            doc, place, size = np.array(doc, np.int64)[order], np.array(place, np.int64)[order], np.array([len(c) for c in content], np.int32)[order]
-            shard = _shard(value[order], shards)
-            yield pd.DataFrame([(int(shard[a]), doc[a:b].tobytes(), place[a:b].tobytes(), size[a:b].tobytes(), value[order[a:b]].tobytes(), b"".join(content[k] for k in order[a:b]))
-                                for a, b in _runs(shard)], columns=["shard", "docs", "places", "sizes", "hashes", "content"])
+        ids = batch.column(0).to_numpy()
+        for texts in _together(batch.column(1)):
+            parts = []
+            for t in texts:
+                text, start, strings, hashes = _anchors(t)
+                for a, b in _runs(text):
+                    row = t.row + int(text[a])
+                    if shared := batch.column(2)[row].as_py():
+                        hit = a + np.flatnonzero(np.isin(hashes[a:b], np.frombuffer(b"".join(shared), np.uint64)))
+                        parts += [(ids[row], int(start[k] - t.bounds[text[a]]), int(hashes[k]), t.data[start[k]:start[k] + strings[k] + LENGTH - 1].tobytes()) for k in hit]
+            if parts:
+                doc, place, value, content = zip(*parts, strict=True)
+                value = np.array(value, np.uint64)
+                order = np.argsort(value)
+                doc, place, size = np.array(doc, np.int64)[order], np.array(place, np.int32)[order], np.array([len(c) for c in content], np.uint8)[order]
+                shard = _shard(value[order], shards)
+                yield pd.DataFrame([(int(shard[a]), doc[a:b].tobytes(), place[a:b].tobytes(), size[a:b].tobytes(), value[order[a:b]].astype(np.uint32).tobytes(), b"".join(content[k] for k in order[a:b]))
+                                    for a, b in _runs(shard)], columns=["shard", "docs", "places", "sizes", "hashes", "content"])
 
 
 def _least_documents(content: list[bytes], doc: np.ndarray) -> np.ndarray:
@@ -146,8 +159,9 @@ def _least_documents(content: list[bytes], doc: np.ndarray) -> np.ndarray:
 
 def _removed(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one shard, the spans of each document that a smaller document has too."""
-    doc, place, size, value = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in (("docs", np.int64), ("places", np.int64), ("sizes", np.int32), ("hashes", np.uint64)))
+    doc, place, size, value = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in (("docs", np.int64), ("places", np.int32), ("sizes", np.uint8), ("hashes", np.uint32)))
     data, ends = b"".join(rows["content"]), np.cumsum(size, dtype=np.int64)
+    size = size.astype(np.int64)
     order, out, at = np.argsort(value, kind="stable"), [], 0
     bytes_before = np.cumsum(size[order])
     while at < len(order):
@@ -207,7 +221,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = anchors.groupBy("shard").applyInPandas(_repeated, "doc_id long, anchors binary").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
     # Both joins shuffle the texts in the same way, so Spark does it once.
     marked = texts.join(shared.withColumnRenamed("doc_id", "id").hint("merge"), F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "anchors")
-    fragments = marked.mapInArrow(lambda b: _arrow(_fragments(b, shards * 4)), "shard long, docs binary, places binary, sizes binary, hashes binary, content binary")
+    fragments = marked.mapInArrow(lambda b: _arrow(_fragments(b, shards)), "shard long, docs binary, places binary, sizes binary, hashes binary, content binary")
     spans = fragments.groupBy("shard").applyInPandas(_removed, "id long, spans binary").groupBy("id").agg(F.collect_list("spans").alias("spans"))
     return texts.join(spans.hint("merge"), F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
