@@ -13,18 +13,18 @@ from pubtrace.config import REGISTRY_PREFERENCE
 
 # Registry of a registration number, by the number's whole-value shape (first match wins).
 REGISTRY_SHAPES = (
-    ("ClinicalTrials.gov", r"^NCT[0-9]{8}$"),
-    ("EudraCT", r"^(EUCTR)?20[0-9]{2}-[0-9]{6}-[0-9]{2}(-[A-Z]{2})?$"),
-    ("ChiCTR", r"^ChiCTR[0-9]{10}$"),
-    ("IRCT", r"^IRCT[0-9]+N[0-9]+$"),
-    ("ISRCTN", r"^ISRCTN[0-9]{8}$"),
-    ("CTRI", r"^CTRI/[0-9]{4}/[0-9]{2}/[0-9]{6}$"),
-    ("DRKS", r"^DRKS[0-9]{8}$"),
-    ("UMIN-CTR", r"^JPRN-UMIN[0-9]{9}$"),
-    ("ANZCTR", r"^ACTRN[0-9]{14}$"),
-    ("CRiS", r"^KCT[0-9]{7}$"),
-    ("ReBec", r"^RBR-[A-Za-z0-9]{6}$"),
-    ("NTR", r"^NL[0-9]{4,5}$"),
+    ("ClinicalTrials.gov", r"^NCT[0-9]{8}\z"),
+    ("EudraCT", r"^(EUCTR)?20[0-9]{2}-[0-9]{6}-[0-9]{2}(-[A-Z]{2})?\z"),
+    ("ChiCTR", r"^ChiCTR[0-9]{10}\z"),
+    ("IRCT", r"^IRCT[0-9]+N[0-9]+\z"),
+    ("ISRCTN", r"^ISRCTN[0-9]{8}\z"),
+    ("CTRI", r"^CTRI/[0-9]{4}/[0-9]{2}/[0-9]{6}\z"),
+    ("DRKS", r"^DRKS[0-9]{8}\z"),
+    ("UMIN-CTR", r"^JPRN-UMIN[0-9]{9}\z"),
+    ("ANZCTR", r"^ACTRN[0-9]{14}\z"),
+    ("CRiS", r"^KCT[0-9]{7}\z"),
+    ("ReBec", r"^RBR-[A-Za-z0-9]{6}\z"),
+    ("NTR", r"^NL[0-9]{4,5}\z"),
 )
 
 

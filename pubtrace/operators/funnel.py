@@ -58,7 +58,7 @@ def screening_funnel(df: DataFrame, criteria: Sequence[tuple[str, Column]],
         F.lit(0).alias(_STEP), F.lit(total_name).alias("name"), F.lit(True).alias("value"),
         F.coalesce(F.col("n"), F.lit(0)).alias("n"))
     counts = (total.unionByName(passed).unionByName(failed)
-              .where(F.col("n") > 0)
+              .where((F.col(_STEP) == 0) | (F.col("n") > 0))
               .orderBy(_STEP, F.col("value").desc_nulls_last())
               .select("name", "value", F.col("n").cast("long").alias("n")))
     survivors = df.where(_all_pass([c for _, c in criteria]))

@@ -17,29 +17,33 @@ from pyspark.sql import functions as F
 from pubtrace.session import checkpoint_dir, materialize
 
 
-def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 100) -> DataFrame:
+SALTS = 16
+
+
+def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     """``(node, component)``: component is the smallest node id in the node's component."""
     checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
         F.col("n").isNotNull() & F.col("k").isNotNull()).distinct()
     e = materialize(e, "edges", columnar=False)
+    salt = F.pmod(F.xxhash64("n"), F.lit(SALTS)).cast("int")
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for _ in range(max_rounds):
-        key_label = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
-        spread = (e.join(key_label, "k").groupBy("n").agg(F.min("label").alias("new_label"))
+    salts, changed = F.array(*map(F.lit, range(SALTS))), True
+    # Labels only ever fall, so the rounds end by themselves.
+    while changed:
+        key_label = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label")).withColumn("salt", F.explode(salts))
+        spread = (e.withColumn("salt", salt).join(key_label, ["k", "salt"]).groupBy("n").agg(F.min("label").alias("new_label"))
                   .join(labels, "n")
                   .select("n", F.least("label", "new_label").alias("label"), F.col("label").alias("old")))
         # Pointer jump: take the label's own label (every label is a node of the same component).
-        parent = spread.select(F.col("n").alias("p"), F.col("label").alias("parent_label"))
-        jumped = spread.join(parent, spread["label"] == parent["p"]).select(
+        # Many nodes share a label, so each label is looked up once and spread over salts.
+        parent = (spread.select("label").distinct().join(spread.select(F.col("n").alias("label"), F.col("label").alias("parent_label")), "label")
+                  .withColumn("salt", F.explode(salts)))
+        jumped = spread.withColumn("salt", salt).join(parent, ["label", "salt"]).select(
             "n", F.least("label", "parent_label").alias("label"), "old")
         # Written each round: cuts the growing lineage and survives lost executors.
         new = materialize(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"),
                           "labels", columnar=False)
         changed = new.where("changed").limit(1).count() > 0
         labels = new.select("n", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

@@ -26,32 +26,19 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Largest group a single task numbers with a plain window; bigger groups are range-sliced.
-ONE_TASK_GROUP_ROWS = 2_000_000
-
-
 def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] = (),
-                name: str = "row_number", slices: int | None = None,
-                max_group_rows: int = ONE_TASK_GROUP_ROWS) -> DataFrame:
+                name: str = "row_number", slices: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order, restarting per ``partition_by`` group.
 
     ``order_by`` must order rows totally within a group (add a unique tie-breaker), so the
     numbers do not depend on partitioning. Sort expressions such as
     ``F.col('x').asc_nulls_last()`` are accepted.
 
-    With group keys, the largest group is measured first (one partial aggregation, one number
-    to the driver): when every group fits comfortably in one task a plain window is used,
-    otherwise the range-sliced numbering spreads hot groups over many tasks. Without group
-    keys the whole table is one group and is always sliced.
+    Groups of any size are numbered alike, so a hot group spreads over many tasks.
     """
     spark = df.sparkSession
     group = [F.col(c) for c in partition_by]
     order = [_as_col(c) for c in order_by]
-    if partition_by and slices is None:
-        largest = df.groupBy(*partition_by).count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_group_rows:
-            return df.withColumn(name, F.row_number().over(
-                Window.partitionBy(*partition_by).orderBy(*order)).cast("long"))
     checkpoint_dir(spark)
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = materialize(df.repartitionByRange(n_slices, *group, *order)

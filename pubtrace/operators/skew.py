@@ -33,11 +33,10 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     """``big.join(small, big[big_key] == small[small_key], how)`` with hot keys split ``salts`` ways.
 
     ``how`` is one of ``left``, ``inner``, ``left_semi``, ``left_anti`` (the big side is kept
-    on the left). The result has the columns the plain join would have.
+    on the left). The result has the columns the plain join would have. NULL keys match nothing
+    and are split in the same way.
     """
-    if not hot:
-        return big.join(small, big[big_key] == small[small_key], how)
-    is_hot_big = F.col(big_key).isin(hot)
+    is_hot_big = F.col(big_key).isin(hot) | F.col(big_key).isNull()
     salt_big = F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
     b = big.withColumn("_salt_b", F.coalesce(salt_big, F.lit(0)).cast("int"))
     spread = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubtrace.config import DEFAULT_CONFIG, StudyConfig
+from pubtrace.operators.skew import hot_keys
 from pubtrace.plans import dedup, registrations, results, trials
 from pubtrace.sources.files import path_exists, read_csv, read_stage, write_csv, write_stage
 from pubtrace.sources.snapshots import newest_snapshot_rows
@@ -36,8 +37,9 @@ def _stage_builders(inputs: StudyInputs, config: StudyConfig,
         return registrations.build_registrations(table("trials"))
 
     def build_results():
-        return results.link_results(newest_snapshot_rows(inputs.manual_results), inputs.verified_results,
-                                    table("trials").select("id", "trialid"))
+        manual = newest_snapshot_rows(inputs.manual_results)
+        return results.link_results(manual, inputs.verified_results, table("trials").select("id", "trialid"),
+                                    hot_keys(manual.select("trialid"), "trialid"))
 
     def build_duplicates():
         return dedup.duplicate_map(table("registrations"), table("trials").select("id", "trialid"),
@@ -51,13 +53,18 @@ def _stage_builders(inputs: StudyInputs, config: StudyConfig,
                                                config.registry_preference)
 
     def build_deduped_results():
-        return dedup.deduplicate_results(table("results"), table("duplicates"))
+        return dedup.deduplicate_results(table("results"), table("duplicates"), hot_keys(table("results").select("id"), "id"))
 
     return {"trials": build_trials, "registrations": build_registrations, "results": build_results,
             "duplicates": build_duplicates, "deduped_trials": build_deduped_trials,
             "deduped_registrations": build_deduped_registrations, "deduped_results": build_deduped_results}
 
 
+def _finished(spark: SparkSession, root: str, stage: str) -> bool:
+    """Whether the stage's table is complete: its marker file is written after all rows."""
+    return path_exists(spark, f"{root.rstrip('/')}/{stage}/_SUCCESS")
+
+
 def build_database(spark: SparkSession, inputs: StudyInputs, root: str,
                    config: StudyConfig = DEFAULT_CONFIG, stop_after: str | None = None) -> DataFrame:
     """Run every unfinished stage into ``root``; return ``(stage, n_rows)`` of all finished stages.
@@ -69,11 +76,11 @@ def build_database(spark: SparkSession, inputs: StudyInputs, root: str,
 
     builders = _stage_builders(inputs, config, table)
     for stage in STAGES:
-        if not path_exists(spark, f"{root.rstrip('/')}/{stage}"):
+        if not _finished(spark, root, stage):
             write_stage(builders[stage](), root, stage)
         if stage == stop_after:
             break
-    done = [s for s in STAGES if path_exists(spark, f"{root.rstrip('/')}/{s}")]
+    done = [s for s in STAGES if _finished(spark, root, s)]
     counts = None
     for s in done:
         row = table(s).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(s).alias("stage"), "n_rows")

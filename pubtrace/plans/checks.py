@@ -95,7 +95,8 @@ def snapshot_diff(manual: DataFrame, name_col: str = "source_file") -> DataFrame
     previous = dates[1] if len(dates) > 1 else None
     cols = [c for c in manual.columns if c != name_col]
     snap = snapshot_date(F.col(name_col))
-    scoped = manual.where(snap.isin([d for d in (newest, previous) if d]))
+    # A prefix match reaches the scan, unlike a comparison of the extracted date.
+    scoped = manual.where(F.col(name_col).startswith(newest) | F.col(name_col).startswith(previous or newest))
     per_row = scoped.groupBy(*cols).agg(
         F.count_if(snap == newest).alias("_new"),
         (F.count_if(snap == previous) if previous else F.lit(0).cast("long")).alias("_old"))

@@ -71,11 +71,9 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def screening_queue(trials: DataFrame) -> DataFrame:
-    """Unscreened trials with predicted inclusion probability and their place in the screening queue."""
+    """Trials without a full verdict, also partly judged ones, with predicted inclusion probability and their place in the screening queue."""
     feats = features(trials)
     model = fit(feats.where(F.col("label").isNotNull()))
-    unscreened = trials.where(F.col("clinical_trial").isNull() & F.col("covid").isNull()
-                              & F.col("withdrawn").isNull()).select("id")
-    scored = score(model, feats.join(unscreened, "id", "left_semi"))
+    scored = score(model, feats.where(F.col("label").isNull()))
     queued = number_rows(scored, [F.col("p_include").desc(), F.col("id")], name="queue_rank")
     return queued.select("id", "trialid", "p_include", F.col("queue_rank").cast("long"))

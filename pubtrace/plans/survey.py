@@ -6,7 +6,7 @@ header (``Start Date``, ...) and JSON import tags (``{"ImportId": ...}``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubtrace.functions.values import NUMBER_RE, parse_iso_date, parse_iso_timestamp, parse_number, snake_case
@@ -97,12 +97,17 @@ def clean_headers(export: DataFrame) -> DataFrame:
     header = export.where(is_header_row()).select(F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.col(c).alias("display"))
         for i, c in enumerate(cols)]))).distinct()
-    base = header.withColumn("_base", snake_case(F.col("display")))
-    # Header rows have one entry per stored column, so this window covers a handful of rows.
-    seen = F.row_number().over(Window.partitionBy("_base").orderBy("position"))
-    named = base.withColumn("clean_name", F.when(seen == 1, F.col("_base"))
-                            .otherwise(F.concat(F.col("_base"), F.lit("_"), seen.cast("string"))))
-    return named.select(F.col("position").cast("int"), "column_name", "display", "clean_name")
+    # One row per stored column: a number that another column's own name ends in is passed over.
+    rows = header.withColumn("base", snake_case(F.col("display"))).orderBy("position").collect()
+    bases, used, named = {r["base"] for r in rows}, set(), []
+    for r in rows:
+        name, n = r["base"], 1
+        while name in used or (n > 1 and name in bases):
+            n += 1
+            name = f"{r['base']}_{n}"
+        used.add(name)
+        named.append((r["position"], r["column_name"], r["display"], name))
+    return export.sparkSession.createDataFrame(named, "position int, column_name string, display string, clean_name string")
 
 
 def daily_progress(resp: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ the other inputs) and returns a lazy DataFrame with the job's published columns.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pubtrace.functions.identifiers import registry_of
 from pubtrace.operators import sketches, survival
 from pubtrace.operators.funnel import funnel_report
 from pubtrace.operators.relational import update_rows
+from pubtrace.operators.sequence import number_rows
 from pubtrace.plans import build, checks, dedup, exports, model, registrations, report, sensitivity, survey, timing, trials
 from pubtrace.plans import cohort as cohort_plan
 from pubtrace.plans import results as results_plan
@@ -25,19 +27,20 @@ from pubtrace.sources.files import input_fingerprint
 from pubtrace.sources.tables import MANUAL_RESULTS, REGISTRY_SCRAPES, RESULT_COLUMNS, SCHEMAS, SEARCH_RESPONSES
 from pubtrace.streaming import jobs as streams
 
-_STUDIES: dict[tuple[str, str], Study] = {}
+_STUDIES: dict[tuple[str, str], tuple[str, Study]] = {}
 
 
 def study(spark: SparkSession, data_dir: str) -> Study:
-    """The ``Study`` of ``data_dir`` for this session (built once, so jobs share plans).
+    """The ``Study`` of ``data_dir`` for this session, built once for the same input files, so jobs share plans.
 
     The inputs' times are UTC, so the session time zone is set to UTC for parsing and casts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STUDIES:
-        _STUDIES[key] = Study.load(spark, data_dir)
-    return _STUDIES[key]
+    files = input_fingerprint(spark, data_dir, SCHEMAS)
+    if key not in _STUDIES or _STUDIES[key][0] != files:
+        _STUDIES[key] = files, Study.load(spark, data_dir)
+    return _STUDIES[key][1]
 
 
 RESULT_OUT = ("id", "trn", *RESULT_COLUMNS)
@@ -528,6 +531,12 @@ def _run_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
     return f"{output_root(spark)}/{kind}-{input_fingerprint(spark, data_dir, SCHEMAS)}"
 
 
+def _stream_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Output folder of a stream: one for each input folder, so that new files continue where it stopped."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return f"{output_root(spark)}/{kind}-{sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def build_database_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the trial database stage by stage into the output folder, resuming finished stages."""
     s = study(spark, data_dir)
@@ -549,21 +558,21 @@ def results_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     s = study(spark, data_dir)
     rows = streams.stream_source(spark, f"{data_dir.rstrip('/')}/manual_results.parquet", MANUAL_RESULTS)
     agg = streams.results_intake(rows, s.trial_keys, s.hot_trialids)
-    return streams.run_to_keyed_table(agg, _run_folder(spark, data_dir, "results-intake"),
+    return streams.run_to_keyed_table(agg, _stream_folder(spark, data_dir, "results-intake"),
                                       ["source_file", "id", "trn", "pub_type"])
 
 
 def search_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily searches and finished searches per searcher, maintained from the survey stream."""
     rows = streams.stream_source(spark, f"{data_dir.rstrip('/')}/search_responses.parquet", SEARCH_RESPONSES)
-    return streams.run_to_keyed_table(streams.search_progress(rows), _run_folder(spark, data_dir, "search-progress"),
+    return streams.run_to_keyed_table(streams.search_progress(rows), _stream_folder(spark, data_dir, "search-progress"),
                                       ["searcher", "start_day"])
 
 
 def registry_scrape_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current registry record per number (its first scrape), upserted from the scrape stream."""
     rows = streams.stream_source(spark, f"{data_dir.rstrip('/')}/registry_scrapes.parquet", REGISTRY_SCRAPES)
-    table = streams.run_to_keyed_table(streams.first_scrapes(rows), _run_folder(spark, data_dir, "scrape-upsert"),
+    table = streams.run_to_keyed_table(streams.first_scrapes(rows), _stream_folder(spark, data_dir, "scrape-upsert"),
                                        ["trial_id"])
     return table.withColumn("scraped_at", F.col("scraped_at").cast("timestamp"))
 
@@ -616,6 +625,26 @@ def time_to_publication_by_phase(spark: SparkSession, data_dir: str) -> DataFram
     return survival.kaplan_meier(subjects, ["phase"]).select("phase", "time", "n_risk", "n_event", "surv")
 
 
+def time_to_publication_by_country_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-limit curve of time to any publication per country, or 'Multinational'."""
+    s = study(spark, data_dir)
+    groups = s.cohort_trials.select("id", report.country_group(F.col("countries")).alias("country_group"))
+    subjects = s.time_to_publication.join(groups, "id").select(
+        "country_group", F.col("time_publication_any").alias("time"), F.col("publication_any").alias("event")
+    ).where(F.col("time").isNotNull() & (F.col("time") >= 0))
+    return survival.kaplan_meier(subjects, ["country_group"]).select(
+        "country_group", "time", "n_risk", "n_event", "n_censor", "surv")
+
+
+def trial_result_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result linked to a trial, whatever its type and date, numbered within the trial."""
+    columns = ["pub_type", "doi", "pmid", "cord_id", "url", "date_publication", "date_completion"]
+    rows = study(spark, data_dir).deduplicated_results.where(F.col("id").isNotNull()).select(
+        "id", *columns, F.col("comments").alias("comments_results"))
+    numbered = number_rows(rows, [*columns, "comments_results"], ["id"], name="n_result")
+    return numbered.select("id", F.col("n_result").cast("int"), *columns, "comments_results")
+
+
 def registry_reporting_rates_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting rate per registry and country group, once per registration of a cohort trial."""
     s = study(spark, data_dir)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "nullValue": "NA", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -73,11 +74,12 @@ def read_stage(spark: SparkSession, root: str, stage: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names) -> str:
-    """Short hash of the input files' paths, sizes and modification times (listing only, no reads)."""
+    """Short hash of the input files' paths, sizes and modification times (listing only, one row to the driver)."""
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load([f"{data_dir.rstrip('/')}/{n}.parquet" for n in names])
-               .select("path", "length", "modificationTime").orderBy("path").collect())
-    text = "|".join(f"{r['path']}:{r['length']}:{r['modificationTime']}" for r in listing)
+               .select(F.xxhash64("path", "length", "modificationTime").alias("file"), "length")
+               .agg(F.count("*"), F.sum("length"), F.bit_xor("file"), F.bit_xor(F.xxhash64("file"))).first())
+    text = "|".join(map(str, listing))
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 

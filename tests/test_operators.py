@@ -174,7 +174,7 @@ def test_number_rows_window_and_sliced_paths_agree(spark):
     # One hot group holding most rows, plus small groups.
     df = spark.createDataFrame([("hot" if k % 4 else f"g{k % 7}", k) for k in range(300)], "g string, v int")
     window = {(r["g"], r["v"]): r["rn"] for r in number_rows(df, ["v"], ["g"], name="rn").collect()}
-    sliced = {(r["g"], r["v"]): r["rn"] for r in number_rows(df, ["v"], ["g"], name="rn", max_group_rows=10).collect()}
+    sliced = {(r["g"], r["v"]): r["rn"] for r in number_rows(df, ["v"], ["g"], name="rn", slices=5).collect()}
     assert window == sliced
 
 
