@@ -49,7 +49,8 @@ def _anchors(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     valid = np.flatnonzero(np.cumsum(inside[:-1]))
     first = np.flatnonzero(np.concatenate([[True], (np.diff(least[valid].astype(np.int64)) != 0) | (np.diff(valid) > 1)])) if len(valid) else valid
     start = valid[first]
-    return np.searchsorted(t.bounds, start, "right") - 1, start, np.diff(np.append(first, len(valid))), hashes[least[start].astype(np.int64)]
+    # The least hashes of windows are all small; mixed again, they spread over the shards.
+    return np.searchsorted(t.bounds, start, "right") - 1, start, np.diff(np.append(first, len(valid))), mix(hashes[least[start].astype(np.int64)])
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
