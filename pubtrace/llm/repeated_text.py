@@ -77,7 +77,11 @@ def _together(column: pa.Array) -> Iterator[list[Texts]]:
 
 
 def _hash_rows(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pd.DataFrame]:
-    """For each shard, the anchors' hashes by document, packed for about ``PACKED_BYTES`` of text at a time."""
+    """For each shard, the anchors' hashes by document, packed for about ``PACKED_BYTES`` of text at a time.
+
+    The upper half of a hash gives its shard, so only the lower half is sent. Anchors that agree by chance
+    only add fragments that match nothing.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for texts in _together(batch.column(1)):
@@ -90,14 +94,14 @@ def _hash_rows(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pd.Da
             shard, rows = _shard(value, shards), []
             for a, b in _runs(shard):
                 own = _runs(doc[a:b])
-                rows.append((int(shard[a]), np.array([doc[a + x] for x, _ in own]).tobytes(), np.array([y - x for x, y in own], np.int32).tobytes(), value[a:b].tobytes()))
+                rows.append((int(shard[a]), np.array([doc[a + x] for x, _ in own]).tobytes(), np.array([y - x for x, y in own], np.int32).tobytes(), value[a:b].astype(np.uint32).tobytes()))
             yield pd.DataFrame(rows, columns=["shard", "docs", "counts", "hashes"])
 
 
 def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one shard, the hashes that two or more documents have, by document."""
     doc = np.repeat(np.frombuffer(b"".join(rows["docs"]), np.int64), np.frombuffer(b"".join(rows["counts"]), np.int32))
-    value = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
+    value = np.frombuffer(b"".join(rows["hashes"]), np.uint32)
     order = np.argsort(value, kind="stable")
     same = value[order][1:] == value[order][:-1]
     other = same & (doc[order][1:] != doc[order][:-1])
@@ -121,7 +125,7 @@ def _fragments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pd.Da
                 for a, b in _runs(text):
                     row = t.row + int(text[a])
                     if shared := batch.column(2)[row].as_py():
-                        hit = a + np.flatnonzero(np.isin(hashes[a:b], np.frombuffer(b"".join(shared), np.uint64)))
+                        hit = a + np.flatnonzero(np.isin(hashes[a:b].astype(np.uint32), np.frombuffer(b"".join(shared), np.uint32)))
                         parts += [(ids[row], int(start[k] - t.bounds[text[a]]), int(hashes[k]), t.data[start[k]:start[k] + strings[k] + LENGTH - 1].tobytes()) for k in hit]
             if parts:
                 doc, place, value, content = zip(*parts, strict=True)
@@ -159,7 +163,7 @@ def _least_documents(content: list[bytes], doc: np.ndarray) -> np.ndarray:
 
 
 def _removed(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one shard, the spans of each document that a smaller document has too."""
+    """Of one shard, the spans that a smaller document has too: document, and place * 256 + length."""
     doc, place, size, value = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in (("docs", np.int64), ("places", np.int32), ("sizes", np.uint8), ("hashes", np.uint32)))
     data, ends = b"".join(rows["content"]), np.cumsum(size, dtype=np.int64)
     size = size.astype(np.int64)
@@ -185,10 +189,10 @@ def _removed(rows: pd.DataFrame) -> pd.DataFrame:
             begin = np.concatenate([[True], (np.diff(row) != 0) | (np.diff(step) != 1)])
             a = np.flatnonzero(begin)
             b = np.append(a[1:], len(row)) - 1
-            out.append(np.stack([doc[part[row[a]]], place[part[row[a]]] + step[a], place[part[row[b]]] + step[b] + LENGTH]))
-    spans = np.concatenate(out, axis=1) if out else np.zeros((3, 0), np.int64)
-    spans = spans[:, np.argsort(spans[0], kind="stable")]
-    return pd.DataFrame([(int(spans[0, a]), np.ascontiguousarray(spans[1:, a:b].T).tobytes()) for a, b in _runs(spans[0])], columns=["id", "spans"])
+            out.append(np.stack([doc[part[row[a]]], (place[part[row[a]]] + step[a]) * 256 + step[b] - step[a] + LENGTH]))
+    spans = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
+    spans = spans[:, np.lexsort(spans[::-1])]
+    return pd.DataFrame({"id": spans[0], "span": spans[1]})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,9 +202,9 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = np.frombuffer((text or "").encode(), np.uint8)
             change = np.zeros(len(data) + 1, np.int32)
             if spans is not None and len(spans):
-                places = np.frombuffer(b"".join(spans), np.int64)
-                np.add.at(change, places[::2], 1)
-                np.add.at(change, places[1::2], -1)
+                first, length = np.divmod(np.asarray(spans, np.int64), 256)
+                np.add.at(change, first, 1)
+                np.add.at(change, first + length, -1)
             gone = np.cumsum(change)[:-1] > 0
             kept = data[~gone].tobytes()
             rows.append((doc_id, len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), kept))
@@ -223,7 +227,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Both joins shuffle the texts in the same way, so Spark does it once.
     marked = texts.join(shared.withColumnRenamed("doc_id", "id").hint("merge"), F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "anchors")
     fragments = marked.mapInArrow(lambda b: _arrow(_fragments(b, shards)), "shard long, docs binary, places binary, sizes binary, hashes binary, content binary")
-    spans = fragments.groupBy("shard").applyInPandas(_removed, "id long, spans binary").groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    spans = fragments.groupBy("shard").applyInPandas(_removed, "id long, span long").groupBy("id").agg(F.collect_list("span").alias("spans"))
     return texts.join(spans.hint("merge"), F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
