@@ -127,8 +127,10 @@ def cohort_characteristics(cohort: DataFrame, cohort_trials: DataFrame, dedup_re
     """Enrollment, phase, registry and country per stratum (with results, without, overall).
 
     Each trial row is emitted once for its own stratum and once for 'Overall', so one
-    aggregation per table shape covers all three strata.
+    aggregation per table shape covers all three strata. Strata without trials are listed with 0.
     """
+    strata = F.array(F.lit("With Results"), F.lit("Without Results"), F.lit("Overall"))
+    all_strata = cohort.sparkSession.range(1).select(F.explode(strata).alias("stratum"))
     with_results = included.select(F.col("id").alias("_rid")).distinct()
     registry = lump_rare(registry_groups(cohort, dedup_registrations), "registry_group",
                          config.registry_lump_min, REGISTRY_OTHER)
@@ -141,7 +143,8 @@ def cohort_characteristics(cohort: DataFrame, cohort_trials: DataFrame, dedup_re
             .withColumn("_own", F.when(F.col("_rid").isNotNull(), F.lit("With Results"))
                         .otherwise(F.lit("Without Results")))
             .select("*", F.explode(F.array(F.col("_own"), F.lit("Overall"))).alias("stratum")))
-    n_rows = base.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).select(
+    sizes = base.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"))
+    n_rows = all_strata.join(sizes, "stratum", "left").fillna(0, ["n"]).select(
         F.lit("N").alias("variable"), F.lit(None).cast("string").alias("level"), "stratum", "n",
         F.lit(None).cast("double").alias("pct"), *[F.lit(None).cast("double").alias(q) for q in ("q1", "median", "q3")])
     long = base.select("stratum", F.inline(F.array(
@@ -150,7 +153,6 @@ def cohort_characteristics(cohort: DataFrame, cohort_trials: DataFrame, dedup_re
         F.struct(F.lit("countries").alias("variable"), F.col("country_group").alias("level")))))
     long = long.where(F.col("level").isNotNull())
     counts = long.groupBy("variable", "level", "stratum").agg(F.count(F.lit(1)).alias("n"))
-    strata = F.array(F.lit("With Results"), F.lit("Without Results"), F.lit("Overall"))
     levels = long.select("variable", "level").distinct().select("variable", "level",
                                                                   F.explode(strata).alias("stratum"))
     cells = levels.join(counts, ["variable", "level", "stratum"], "left").fillna(0, ["n"])
@@ -159,7 +161,7 @@ def cohort_characteristics(cohort: DataFrame, cohort_trials: DataFrame, dedup_re
         "variable", "level", "stratum", "n",
         F.when(F.col("_denom") > 0, F.lit(100.0) * F.col("n") / F.col("_denom")).alias("pct"),
         *[F.lit(None).cast("double").alias(q) for q in ("q1", "median", "q3")])
-    enroll = quartiles(base, ["stratum"], "target_enrollment").select(
+    enroll = quartiles(base, ["stratum"], "target_enrollment", all_strata).select(
         F.lit("enrollment").alias("variable"), F.lit(None).cast("string").alias("level"), "stratum", "n",
         F.lit(None).cast("double").alias("pct"), "q1", "median", "q3")
     return n_rows.unionByName(cat_rows).unionByName(enroll).select(

@@ -6,9 +6,11 @@ import shutil
 from pyspark.sql import functions as F
 
 from pubtrace import queries
+from pubtrace.config import StudyConfig
 from pubtrace.functions.identifiers import registry_of
 from pubtrace.operators.funnel import screening_funnel
 from pubtrace.operators.skew import salted_join
+from pubtrace.plans.report import cohort_characteristics
 from pubtrace.plans.survey import clean_headers
 from pubtrace.sources.files import read_csv, write_csv
 
@@ -47,3 +49,13 @@ def test_new_input_file_is_seen(spark, data_root, scratch):
     before = queries.latest_manual_results(spark, scratch).count()
     shutil.copy(f"{data_root}/sf0.001/manual_results.parquet", f"{scratch}/manual_results.parquet/second.parquet")
     assert queries.latest_manual_results(spark, scratch).count() == 2 * before > 0
+
+
+def test_characteristics_list_strata_without_trials(spark):
+    cohort = spark.createDataFrame([("a", None), ("b", None)], "id string, target_enrollment int")
+    trials = spark.createDataFrame([("a", "1", "France"), ("b", "2", "Italy")], "id string, phase string, countries string")
+    registrations = spark.createDataFrame([("a", "X"), ("b", "Y")], "id string, registry string")
+    table = cohort_characteristics(cohort, trials, registrations, spark.createDataFrame([], "id string"), StudyConfig())
+    sizes = {(r["variable"], r["stratum"]): r["n"] for r in table.where("variable in ('N', 'enrollment')").collect()}
+    assert sizes == {("N", "Overall"): 2, ("N", "Without Results"): 2, ("N", "With Results"): 0,
+                     ("enrollment", "Overall"): 0, ("enrollment", "Without Results"): 0, ("enrollment", "With Results"): 0}
