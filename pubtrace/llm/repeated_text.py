@@ -99,7 +99,7 @@ def _hash_rows(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pd.Da
 
 
 def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one shard, the hashes that two or more documents have, by document."""
+    """Of one shard, each document's hashes that another document has too, a row each."""
     doc = np.repeat(np.frombuffer(b"".join(rows["docs"]), np.int64), np.frombuffer(b"".join(rows["counts"]), np.int32))
     value = np.frombuffer(b"".join(rows["hashes"]), np.uint32)
     order = np.argsort(value, kind="stable")
@@ -109,9 +109,7 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
     shared = np.zeros(len(value) + 1, bool)
     shared[group[1:][other]] = True
     keep = order[shared[group]]
-    keep = keep[np.argsort(doc[keep], kind="stable")]
-    own = _runs(doc[keep])
-    return pd.DataFrame({"doc_id": [int(doc[keep[a]]) for a, _ in own], "anchors": [value[keep[a:b]].tobytes() for a, b in own]})
+    return pd.DataFrame({"doc_id": doc[keep], "anchor": value[keep].view(np.int32)})
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pd.DataFrame]:
@@ -124,8 +122,8 @@ def _fragments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pd.Da
                 text, start, strings, hashes = _anchors(t)
                 for a, b in _runs(text):
                     row = t.row + int(text[a])
-                    if shared := batch.column(2)[row].as_py():
-                        hit = a + np.flatnonzero(np.isin(hashes[a:b].astype(np.uint32), np.frombuffer(b"".join(shared), np.uint32)))
+                    if (shared := batch.column(2)[row].values) is not None:
+                        hit = a + np.flatnonzero(np.isin(hashes[a:b].astype(np.uint32), shared.to_numpy().view(np.uint32)))
                         parts += [(ids[row], int(start[k] - t.bounds[text[a]]), int(hashes[k]), t.data[start[k]:start[k] + strings[k] + LENGTH - 1].tobytes()) for k in hit]
             if parts:
                 doc, place, value, content = zip(*parts, strict=True)
@@ -223,7 +221,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(total // SHARD_BYTES) + 1
     anchors = texts.mapInArrow(lambda b: _arrow(_hash_rows(b, shards)), "shard long, docs binary, counts binary, hashes binary")
-    shared = anchors.groupBy("shard").applyInPandas(_repeated, "doc_id long, anchors binary").groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    shared = anchors.groupBy("shard").applyInPandas(_repeated, "doc_id long, anchor int").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     # Both joins shuffle the texts in the same way, so Spark does it once.
     marked = texts.join(shared.withColumnRenamed("doc_id", "id").hint("merge"), F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "anchors")
     fragments = marked.mapInArrow(lambda b: _arrow(_fragments(b, shards)), "shard long, docs binary, places binary, sizes binary, hashes binary, content binary")
