@@ -1,11 +1,11 @@
 """Near-duplicate texts: a Jaccard join on word shingles through an LSH forest.
 
 Texts with the same words are one entry from the start. Every other pair is searched for in a forest: each
-tree orders the entries by a signature of several minimum hashes, as in a trie whose branches are sorted.
-Entries that share a long prefix stand side by side; neighbours are taken as candidates down to the prefix
-length at which the trees together find the wanted share of all similar pairs. Each candidate is checked on
-the texts' actual shingles. A text is compared with its neighbours in each tree, not with its whole group,
-so work and links grow in proportion to the texts, however many are alike. Groups are the connected texts.
+tree puts the entries that share a prefix of minimum hashes into one bucket. The prefix is as long as it can
+be for the trees together to find the wanted share of all similar pairs. All pairs of a bucket are checked on
+the texts' actual shingles, each pair in the first bucket that it shares. A large bucket is cut into blocks,
+and every two blocks are compared in a task of their own. A task returns one row for each linked text, not for
+each pair, so the results grow with the texts, however many are alike. Groups are the connected texts.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubtrace.llm.words import mix, slices
-from pubtrace.operators.graph import connected_components
+from pubtrace.operators.graph import SALTS, connected_components
 from pubtrace.session import checkpoint_dir, materialize
 
 TREES, DEPTH = 16, 8
+#: Most texts and words of a block, on average.
+BLOCK_TEXTS, BLOCK_WORDS = 512, 250_000
 _RANDOM = np.random.default_rng(5)
 _SALTS = _RANDOM.integers(0, 2**64, TREES * DEPTH, dtype=np.uint64)
 _FACTORS = _RANDOM.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,20 +58,6 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                                               pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), trees)], ["doc_id", "n_words", "copy_a", "copy_b", "trees"])
 
 
-def _neighbours(batches: Iterator[pd.DataFrame], prefix: int, reach: int) -> Iterator[pd.DataFrame]:
-    """Pairs of entries at most ``reach`` places apart that share a tree and ``prefix`` hashes, from sorted rows."""
-    kept = None
-    for batch in batches:
-        rows = batch if kept is None else pd.concat([kept, batch])
-        new = 0 if kept is None else len(kept)
-        key, tree, entry = rows["signature"].str[:prefix * 4].to_numpy(), rows["tree"].to_numpy(), rows["entry"].to_numpy()
-        for step in range(1, reach + 1):
-            at = np.arange(max(new, step), len(rows))
-            at = at[(key[at] == key[at - step]) & (tree[at] == tree[at - step])]
-            yield pd.DataFrame({"a": np.minimum(entry[at], entry[at - step]), "b": np.maximum(entry[at], entry[at - step])})
-        kept = rows.tail(reach)
-
-
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     out: list[np.ndarray] = []
     for t in slices(texts):
@@ -79,45 +66,77 @@ def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def _similar(batches: Iterator[pa.RecordBatch], size: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            batch = whole.slice(at, 500)
-            keep = []
-            for a, b in zip(*(_shingle_sets(batch.column(k), size) for k in (2, 3)), strict=True):
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(common >= similarity * (len(a) + len(b) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-
-def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, recall: float = 0.999, reach: int = 2) -> DataFrame:
+def _common(values: np.ndarray, owner: np.ndarray, n: int, width: int = 2048) -> np.ndarray:
+    """How many values each two of ``n`` owners share; no owner has a value twice."""
+    _, place, often = np.unique(values, return_inverse=True, return_counts=True)
+    shared = often > 1
+    inside = np.flatnonzero(shared[place])
+    column = np.cumsum(shared)[place[inside]] - 1
+    order = np.argsort(column)
+    column, row = column[order], owner[inside[order]]
+    out = np.zeros((n, n), np.float32)
+    for low in range(0, int(shared.sum()), width):
+        start, end = np.searchsorted(column, (low, low + width))
+        held = np.zeros((n, int(column[end - 1]) - low + 1), np.float32)
+        held[row[start:end], column[start:end] - low] = 1
+        out += held @ held.T
+    return out.astype(np.float64)
+
+
+def _block_links(block: pa.Table, size: int, similarity: float) -> pa.Table:
+    """The linked texts of two blocks: each with the least text it is connected to here, and its number of links."""
+    block = block.take(np.unique(block["entry"].to_numpy(), return_index=True)[1]).combine_chunks()
+    entry, side, earlier = block["entry"].to_numpy(), block["side"].to_numpy(), block["earlier"].combine_chunks()
+    owner = np.repeat(np.arange(len(entry)), earlier.value_lengths().to_numpy())
+    # Pairs that share an earlier bucket are compared there.
+    new = _common(earlier.flatten().to_numpy(), owner, len(entry)) == 0
+    np.fill_diagonal(new, False)
+    if block["low"][0] != block["high"][0]:
+        new &= side[:, None] != side
+    some = np.flatnonzero(new.any(axis=1))
+    sets = _shingle_sets(block["text"].take(some).combine_chunks(), size) if len(some) else []
+    entry, lengths = entry[some], np.array([len(x) for x in sets], np.int64)
+    common = _common(np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(some)), lengths), len(some))
+    linked = new[np.ix_(some, some)] & (common >= similarity * (lengths[:, None] + lengths - common))
+    least, before = np.arange(len(some)), None
+    while before is None or (least != before).any():
+        before = least
+        least = np.minimum(before, np.where(linked, before, len(some)).min(axis=1, initial=len(some)))
+    links = linked.sum(axis=1)
+    return pa.table({"entry": entry[links > 0], "key": entry[least[links > 0]], "links": links[links > 0]})
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text; other columns are ignored) by near-equal text.
 
     Returns doc_id, class_id (the least doc_id of its group) and n_links. Texts are linked if the sets of
     their ``size``-word shingles have a Jaccard similarity of at least ``similarity``; case doesn't count.
-    n_links counts a text's copies and the other texts that the forest linked it to directly; members of a
-    large group are linked through each other. Texts of fewer than ``size`` words only match copies; null
-    texts and texts without words match nothing.
+    n_links counts a text's copies and all other texts that it is linked to, whatever the size of its group;
+    a text with copies counts once. Texts of fewer than ``size`` words only match copies; null texts and texts
+    without words match nothing.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = materialize(texts.mapInArrow(lambda b: _signatures(b, size), "doc_id long, n_words long, copy_a long, copy_b long, trees array<binary>"), "signatures")
     worded = signed.filter("n_words > 0")
-    entries = materialize(worded.groupBy("copy_a", "copy_b").agg(F.min("doc_id").alias("entry"), F.count("*").alias("copies"), F.first("trees").alias("trees")), "entries")
+    entries = materialize(worded.groupBy("copy_a", "copy_b").agg(
+        F.min("doc_id").alias("entry"), F.count("*").alias("copies"), F.first("n_words").alias("n_words"), F.first("trees").alias("trees")), "entries")
     prefix = prefix_length(similarity, recall)
-    forest = (entries.select("entry", F.posexplode("trees").alias("tree", "signature"))
-              .repartitionByRange("tree", "signature", F.xxhash64("entry", "tree")).sortWithinPartitions("tree", "signature", F.xxhash64("entry", "tree")))
-    pairs = materialize(forest.select("tree", "signature", "entry").mapInPandas(lambda b: _neighbours(b, prefix, reach), "a long, b long").distinct(), "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids grow with the documents, so they are never broadcast.
-    needed = materialize(texts.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
-    both = (pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b"))
-    links = materialize(both.mapInArrow(lambda b: _similar(b, size, similarity), "a long, b long"), "links")
-    sides = links.select(F.explode(F.array(F.struct(F.col("a").alias("entry"), F.col("a").alias("key")), F.struct(F.col("b").alias("entry"), F.col("a").alias("key")))).alias("side")).select("side.*")
-    groups = connected_components(sides, "entry", "key")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("entry")).groupBy("entry").agg(F.count("*").alias("linked"))
+    forest = entries.select("entry", "n_words", F.posexplode("trees").alias("tree", "signature")).select(
+        "entry", "n_words", "tree", F.xxhash64("tree", F.substring("signature", 1, prefix * 4)).alias("bucket"), F.pmod(F.xxhash64("entry"), F.lit(SALTS)).cast("int").alias("salt"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_words") / BLOCK_WORDS)).cast("int")
+    buckets = forest.groupBy("bucket").agg(F.count("*").alias("n"), blocks.alias("blocks")).filter("n > 1").select("bucket", "blocks", F.explode(F.array(*map(F.lit, range(SALTS)))).alias("salt"))
+    # Buckets and texts grow with the documents, so neither is ever broadcast.
+    shared = materialize(forest.join(buckets.hint("merge"), ["bucket", "salt"]).groupBy("entry").agg(F.collect_list(F.struct("tree", "bucket", "blocks")).alias("buckets")), "buckets")
+    member = texts.withColumnRenamed("doc_id", "entry").join(shared.hint("merge"), "entry").select("entry", "text", "buckets", F.explode("buckets").alias("in"))
+    side = F.pmod(F.xxhash64("entry", F.lit(1)), F.col("in.blocks")).cast("int")
+    placed = member.select("entry", "text", F.col("in.bucket").alias("bucket"), side.alias("side"), F.explode(F.sequence(F.lit(0), F.col("in.blocks") - 1)).alias("other"),
+                           F.transform(F.filter("buckets", lambda b: b["tree"] < F.col("in.tree")), lambda b: b["bucket"]).alias("earlier"))
+    compared = placed.select("entry", "text", "bucket", "side", "earlier", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+    links = materialize(compared.groupBy("bucket", "low", "high").applyInArrow(lambda block: _block_links(block, size, similarity), "entry long, key long, links long"), "links")
+    groups = connected_components(links, "entry", "key")
+    degrees = links.groupBy("entry").agg(F.sum("links").alias("linked"))
     classes = (entries.select("copy_a", "copy_b", "entry", "copies").join(groups, "entry", "left").join(degrees, "entry", "left")
                .select("copy_a", "copy_b", F.coalesce("component", "entry").alias("class_id"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")))
     alone = signed.filter("n_words = 0").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
