@@ -92,20 +92,25 @@ def _suspects(batches: Iterator[pa.RecordBatch], bits: np.ndarray, margin: int)
             ("doc_id", pa.int64()), ("start", pa.int64()), ("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.struct([("at", pa.int32()), ("seed", pa.int64())])))]))
 
 
-def best_overlap(text: np.ndarray, item: np.ndarray, shift: int, equal_share: float) -> tuple[int, int, int]:
-    """The stretch of ``item``, laid on ``text`` from ``shift`` on, with the most equal words for its changed ones.
+def longest_overlap(text: np.ndarray, item: np.ndarray, shift: int, least_words: int, equal_share: float) -> tuple[int, int, int]:
+    """The longest stretch of ``item``, laid on ``text`` from ``shift`` on, of whose words ``equal_share`` are equal.
 
-    Returns its first word in the text, its words and its equal words; each changed word must be outweighed
-    by equal ones in the given share.
+    Returns its first word in the text, its words and its equal words. Changed words at its ends are left out
+    as long as ``least_words`` remain.
     """
     low, high = max(0, -shift), min(len(item), len(text) - shift)
     if high <= low:
         return 0, 0, 0
     same = text[low + shift:high + shift] == item[low:high]
-    sums = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - equal_share, -equal_share))])
-    least = np.minimum.accumulate(sums)
-    end = int((sums - least).argmax())
-    start = int(np.flatnonzero(sums[:end + 1] == least[end])[-1])
+    sums = np.concatenate([[0.0], np.cumsum(same)]) - equal_share * np.arange(len(same) + 1)
+    # A stretch has enough equal words if the sum at its end isn't below that at its start.
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-9)
+    end = int((np.arange(len(sums)) - starts).argmax())
+    start = int(starts[end])
+    while end - start > least_words and not same[end - 1]:
+        end -= 1
+    while end - start > least_words and not same[start]:
+        start += 1
     return low + shift + start, end - start, int(same[start:end].sum())
 
 
@@ -131,8 +136,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, equ
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                first, n, equal = best_overlap(r.words, r.item, r.shift, equal_share)
-                if n >= min(least_words, len(r.item)) and equal >= equal_share * n:
+                least = min(least_words, len(r.item))
+                first, n, equal = longest_overlap(r.words, r.item, r.shift, least, equal_share)
+                if n >= least:
                     rows.append((r.doc_id, r.item_id, r.start + first, n, equal))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "n_words", "n_equal"])
 
