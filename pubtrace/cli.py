@@ -12,6 +12,7 @@ from pubtrace import queries
 from pubtrace.plans import build, exports
 from pubtrace.plans.study import Study
 from pubtrace.session import get_session
+from pubtrace.sources.tables import StudyInputs
 
 
 def main(argv=None) -> None:
@@ -20,11 +21,12 @@ def main(argv=None) -> None:
     parser.add_argument("command", choices=["build", "publish", "export", "query"])
     parser.add_argument("name", nargs="?", help="job name for 'query'")
     parser.add_argument("--data", required=True, help="folder with the six input tables")
+    parser.add_argument("--csv", action="store_true", help="the folder holds the CSV files as received, manual results by date")
     parser.add_argument("--out", help="output folder (build, publish, export)")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     spark = get_session(master=args.master)
-    study = Study.load(spark, args.data)
+    study = Study(StudyInputs.from_received_files(spark, args.data)) if args.csv else Study.load(spark, args.data)
     if args.command == "build":
         build.build_database(spark, study.inputs, args.out, study.config).show()
     elif args.command == "publish":

@@ -16,6 +16,11 @@ def exists_flag(df: DataFrame, other: DataFrame, key: str, name: str, other_key:
     return joined.withColumn(name, F.coalesce(F.col("_exists"), F.lit(False))).drop("_exists_key", "_exists")
 
 
+def exclude_rows(df: DataFrame, rule: Column, keep_unknown: bool = False) -> DataFrame:
+    """Rows that ``rule`` clears. Where the rule is NULL the row is excluded too, unless ``keep_unknown``."""
+    return df.where(~F.coalesce(rule, F.lit(False)) if keep_unknown else ~rule)
+
+
 def anti_join_null_equal(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is absent from ``other``, where NULL matches NULL.
 

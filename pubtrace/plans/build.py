@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pubtrace.config import DEFAULT_CONFIG, StudyConfig
 from pubtrace.operators.skew import hot_keys
 from pubtrace.plans import dedup, registrations, results, trials
-from pubtrace.sources.files import path_exists, read_csv, read_stage, write_csv, write_stage
+from pubtrace.sources.csv import read_csv, write_csv
+from pubtrace.sources.files import path_exists, read_stage, write_stage
 from pubtrace.sources.snapshots import newest_snapshot_rows
 from pubtrace.sources.tables import StudyInputs
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pubtrace.config import PUB_TYPES, SEARCH_TYPES
 from pubtrace.plans import report, results, sensitivity
 from pubtrace.plans.study import Study
-from pubtrace.sources.files import write_csv
+from pubtrace.sources.csv import write_csv
 
 
 def quarantine_split(study: Study) -> tuple[DataFrame, DataFrame]:

@@ -702,6 +702,18 @@ BODIES["publication_rate_by_search_engine"] = """SELECT search_engine, count(*)
         count(DISTINCT id)::DOUBLE / (SELECT count(DISTINCT id) FROM included) AS share_trials
         FROM included GROUP BY search_engine"""
 
+BODIES["recovered_verified_results"] = f""", v AS (SELECT row_number() OVER () AS n, *, {_canon('trn_1')} AS c1, {_canon('trn_2')} AS c2
+        FROM verified_results WHERE (trn_1 IS NOT NULL OR trn_2 IS NOT NULL)
+          AND NOT EXISTS (SELECT 1 FROM newest m WHERE m.doi = verified_results.doi)
+          AND NOT EXISTS (SELECT 1 FROM newest m WHERE m.pmid = verified_results.pmid)),
+    hit AS (SELECT v.n, d.id, v.trn_1 AS trn, 1 AS k FROM v JOIN dregs d ON d.trn = v.c1
+        UNION ALL SELECT v.n, d.id, v.trn_2, 2 FROM v JOIN dregs d ON d.trn = v.c2),
+    best AS (SELECT n, id, arg_min(trn, k) AS trn FROM hit GROUP BY n, id)
+    SELECT b.id, CASE WHEN b.id IS NULL THEN coalesce(v.trn_1, v.trn_2) ELSE b.trn END AS trn, v.doi, v.pmid, v.pub_type,
+      CASE WHEN regexp_full_match(date_publication, '202[01]-[0-9]{{2}}') THEN TRY_CAST(date_publication || '-01' AS DATE)
+           WHEN regexp_full_match(date_publication, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date_publication AS DATE)
+      END AS date_publication, v.date_completion FROM v LEFT JOIN best b ON b.n = v.n"""
+
 # Queries whose body uses only the raw tables: they run without the prelude.
 STANDALONE = {"unmatched_registry_scrapes", "manual_trials_outside_ictrp", "search_period", "searcher_workload",
               *STANDALONE_BODIES}

@@ -6,13 +6,15 @@ number and are not already among the manual results are appended as unlinked row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubtrace.functions.identifiers import canonical_registration
 from pubtrace.functions.values import complete_partial_date
-from pubtrace.operators.relational import anti_join_null_equal
-from pubtrace.operators.skew import salted_join
-from pubtrace.sources.tables import RESULT_COLUMNS
+from pubtrace.operators.relational import anti_join_null_equal, exclude_rows, exists_flag
+from pubtrace.operators.skew import hot_keys, salted_join
+from pubtrace.plans.trials import trial_keys
+from pubtrace.sources.tables import RESULT_COLUMNS, SCHEMAS, newest_manual_results, read_received
 
 MATCHED_TRN = "see `trials`"
 NO_TRN = "no TRN found"
@@ -41,10 +43,59 @@ def unseen_verified(verified: DataFrame, manual: DataFrame, null_matches: bool)
     candidates = verified.where(F.col("trn_1").isNull())
     if null_matches:
         return anti_join_null_equal(anti_join_null_equal(candidates, manual, "doi"), manual, "pmid")
+    return without_known_paper(candidates, manual)
+
+
+def without_known_paper(rows: DataFrame, manual: DataFrame) -> DataFrame:
+    """Rows that share neither a DOI nor a PMID with ``manual``; NULL matches nothing."""
     for key in ("doi", "pmid"):
         known = manual.select(F.col(key).alias("_known")).where(F.col("_known").isNotNull()).distinct()
-        candidates = candidates.join(known, candidates[key] == known["_known"], "left_anti")
-    return candidates
+        rows = rows.join(known, rows[key] == known["_known"], "left_anti")
+    return rows
+
+
+def results_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The results table from received CSV files: the newest dated manual results, linked to the platform's trials.
+
+    ``folder`` holds ``<date>_manual-results.csv`` files, ``ictrp_trials.csv`` and ``verified_results.csv``. Older manual
+    files change nothing. Raises when there is no manual results file.
+    """
+    manual = newest_manual_results(spark, folder).drop("source_file")
+    ictrp, verified = (read_received(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name]) for name in ("ictrp_trials", "verified_results"))
+    return link_results(manual, verified, trial_keys(ictrp), hot_keys(manual.select("trialid"), "trialid"))
+
+
+def without_known_errors(manual: DataFrame, errors: DataFrame) -> DataFrame:
+    """Manual rows left after removing those whose completion date is known to be wrong.
+
+    ``errors`` lists their papers in a column ``doi``. A row with a completion date and no DOI is removed as well,
+    since the list can't clear it; a row without a completion date always stays.
+    """
+    listed = exists_flag(manual, errors, "doi", "_listed")
+    rule = F.col("date_completion").isNotNull() & F.when(F.col("doi").isNotNull(), F.col("_listed"))
+    return exclude_rows(listed, rule).drop("_listed")
+
+
+def recovered_verified(verified: DataFrame, manual: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Verified results that name a number but aren't among ``manual``, linked through any of their numbers.
+
+    ``registrations`` holds one row per number. One row per paper and distinct trial that its numbers reach, with the
+    number as stored that led there (the first when both do), or one row with NULL id. Repeated papers stay repeated,
+    since each number is looked up on the paper's own row. Hot numbers are split over salted sub-keys.
+    """
+    rows = without_known_paper(verified.where(F.col("trn_1").isNotNull() | F.col("trn_2").isNotNull()), manual)
+    rows = rows.select("doi", "pmid", "pub_type", complete_partial_date(F.col("date_publication")).alias("date_publication"),
+                       "date_completion", "trn_1", "trn_2")
+    for n in (1, 2):
+        rows = rows.withColumn("_number", canonical_registration(F.col(f"trn_{n}")))
+        trials = registrations.select(F.col("trn").alias("_trn"), F.col("id").alias(f"_id_{n}"))
+        rows = salted_join(rows, trials, "_number", "_trn", "left", hot_keys(rows.select("_number"), "_number")).drop("_number", "_trn")
+    first, second = (F.struct(F.col(f"_id_{n}").alias("id"), F.col(f"trn_{n}").alias("trn")) for n in (1, 2))
+    reached = F.array_compact(F.array(F.when(F.col("_id_1").isNotNull(), first),
+                                      F.when(F.col("_id_2").isNotNull() & ~F.col("_id_2").eqNullSafe(F.col("_id_1")), second)))
+    nowhere = F.array(F.struct(F.lit(None).cast("string").alias("id"), F.coalesce("trn_1", "trn_2").alias("trn")))
+    linked = rows.select("*", F.inline(F.when(F.size(reached) > 0, reached).otherwise(nowhere)))
+    return linked.select("id", "trn", "doi", "pmid", "pub_type", "date_publication", "date_completion")
 
 
 def link_results(manual: DataFrame, verified: DataFrame, trial_keys: DataFrame, hot: list = ()) -> DataFrame:

@@ -6,10 +6,11 @@ header (``Start Date``, ...) and JSON import tags (``{"ImportId": ...}``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubtrace.functions.values import NUMBER_RE, parse_iso_date, parse_iso_timestamp, parse_number, snake_case
+from pubtrace.sources.csv import read_records
 
 HEADER_START = "Start Date"
 IMPORT_TAG_PREFIX = '{"ImportId"'
@@ -99,17 +100,23 @@ def clean_headers(export: DataFrame) -> DataFrame:
         for i, c in enumerate(cols)]))).distinct()
     # One row per stored column: a number that another column's own name ends in is passed over.
     rows = header.withColumn("base", snake_case(F.col("display"))).orderBy("position").collect()
-    bases, used, named = {r["base"] for r in rows}, set(), []
-    for r in rows:
-        name, n = r["base"], 1
-        while name in used or (n > 1 and name in bases):
-            n += 1
-            name = f"{r['base']}_{n}"
-        used.add(name)
-        named.append((r["position"], r["column_name"], r["display"], name))
+    names = unique_names([r["base"] for r in rows])
+    named = [(r["position"], r["column_name"], r["display"], name) for r, name in zip(rows, names, strict=True)]
     return export.sparkSession.createDataFrame(named, "position int, column_name string, display string, clean_name string")
 
 
+def unique_names(names: list[str]) -> list[str]:
+    """The names in order, a repeated one numbered from 2; numbers that another name ends in are passed over."""
+    used: list[str] = []
+    for base in names:
+        name, n = base, 1
+        while name in used or (n > 1 and name in names):
+            n += 1
+            name = f"{base}_{n}"
+        used.append(name)
+    return used
+
+
 def daily_progress(resp: DataFrame) -> DataFrame:
     """Responses and finished searches per searcher and UTC start day."""
     day = F.to_date(parse_iso_timestamp(F.col("start_date")))
@@ -118,6 +125,17 @@ def daily_progress(resp: DataFrame) -> DataFrame:
         F.count_if(F.col("finished") == "True").alias("n_finished"))
 
 
+def typed(text: Column, kind: str) -> Column:
+    """A survey answer as ``kind`` (boolean, double, timestamp or string); NULL when empty or of another form."""
+    if kind == "boolean":
+        return F.when(text.isin("TRUE", "True", "true", "T"), F.lit(True)).when(text.isin("FALSE", "False", "false", "F"), F.lit(False))
+    if kind == "double":
+        return parse_number(text)
+    if kind == "timestamp":
+        return F.coalesce(parse_iso_timestamp(text), parse_iso_date(text).cast("timestamp"))
+    return F.when(text != "", text)
+
+
 def apply_types(export: DataFrame) -> DataFrame:
     """Responses with snake_case column names and each column cast to its inferred type.
 
@@ -125,11 +143,28 @@ def apply_types(export: DataFrame) -> DataFrame:
     """
     kinds = {r["column_name"]: r["inferred_type"] for r in column_types(export).collect()}
     names = {r["column_name"]: r["clean_name"] for r in clean_headers(export).collect()}
-    casts = {
-        "boolean": lambda c: F.when(c.isin("TRUE", "True", "true", "T"), F.lit(True))
-        .when(c.isin("FALSE", "False", "false", "F"), F.lit(False)),
-        "double": lambda c: parse_number(c),
-        "timestamp": lambda c: F.coalesce(parse_iso_timestamp(c), parse_iso_date(c).cast("timestamp")),
-        "string": lambda c: F.when(c != "", c),
-    }
-    return responses(export).select(*[casts[kinds[c]](F.col(c)).alias(names.get(c, c)) for c in export.columns])
+    return responses(export).select(*[typed(F.col(c), kinds[c]).alias(names.get(c, c)) for c in export.columns])
+
+
+# Types of the survey's columns by clean name; all others are text.
+RESPONSE_TYPES = {"start_date": "timestamp", "end_date": "timestamp", "recorded_date": "timestamp", "progress": "double",
+                  "duration_in_seconds": "double", "finished": "boolean"}
+
+
+def responses_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """The typed responses of a raw survey file, unfinished ones and test runs included.
+
+    By position: the first record holds column keys and is skipped, the second gives the names, the third holds
+    import tags and is dropped. A value that is empty or reads ``NA`` is NULL, as is one that doesn't fit its type.
+    A folder of part files is read in the order of their names. Raises when the leading records are missing.
+    """
+    records = read_records(spark, path)
+    leading = records.orderBy("file", "n").limit(3).collect()
+    if len(leading) < 3:
+        raise ValueError(f"{path} has no survey header")
+    header, last = leading[1]["fields"], leading[2]
+    display = spark.createDataFrame(list(enumerate(header)), "i int, display string")
+    names = unique_names([r[0] for r in display.orderBy("i").select(snake_case(F.coalesce("display", F.lit("")))).collect()])
+    answers = records.where((F.col("file") > last["file"]) | ((F.col("file") == last["file"]) & (F.col("n") > last["n"])))
+    answer = [F.nullif(F.get("fields", F.lit(i)), F.lit("NA")) for i in range(len(names))]
+    return answers.select(*[typed(a, RESPONSE_TYPES.get(name, "string")).alias(name) for a, name in zip(answer, names, strict=True)])

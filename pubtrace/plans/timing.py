@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubtrace.config import MAIN_ROUTES, ROUTE_PUB_TYPES
+from pubtrace.functions.identifiers import registry_of
 from pubtrace.functions.logic import lacks_all
 from pubtrace.operators.skew import salted_join
 from pubtrace.operators.summaries import quartiles
@@ -87,3 +88,18 @@ def route_lag_summary(ttp: DataFrame, cutoff: dt.date) -> DataFrame:
     skeleton = spark.createDataFrame([(seg, name) for seg, items in metrics.items() for name, _ in items],
                                      "segment string, metric string")
     return quartiles(long, ["segment", "metric"], "value", skeleton)
+
+
+HAZARD_TERMS = ("log_enrollment", "multinational", "retrospective", "clinicaltrials_gov")
+
+
+def hazard_subjects(ttp: DataFrame, cohort: DataFrame, trials: DataFrame) -> DataFrame:
+    """``(time, event, *HAZARD_TERMS)`` of the trials whose terms are all known: yes-or-no terms are 1 or 0."""
+    def flag(condition, name: str):
+        return condition.cast("int").alias(name)
+
+    terms = cohort.where("target_enrollment > 0").select("id", F.log("target_enrollment").alias("log_enrollment")).join(
+        trials.select("id", flag(F.col("countries").contains(","), "multinational"), flag(F.col("retrospective_registration"), "retrospective"),
+                      flag(F.coalesce(registry_of(F.col("trialid")) == "ClinicalTrials.gov", F.lit(False)), "clinicaltrials_gov")), "id")
+    return ttp.where("time_publication_any >= 0").select(
+        "id", F.col("time_publication_any").alias("time"), F.col("publication_any").alias("event")).join(terms.dropna(), "id").drop("id")

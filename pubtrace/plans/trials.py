@@ -26,6 +26,11 @@ def surrogate_ids(ictrp: DataFrame) -> DataFrame:
     return prefixed_ids(ictrp.select("index").distinct(), "index", "tri").select("index", "id")
 
 
+def trial_keys(ictrp: DataFrame) -> DataFrame:
+    """``(id, trialid)`` of every platform record."""
+    return distinct_records(ictrp).select("index", "trialid").join(surrogate_ids(ictrp), "index").select("id", "trialid")
+
+
 def earliest_scrapes(scrapes: DataFrame) -> DataFrame:
     """The earliest scrape of every registry number, renamed to the trials table's names."""
     renamed = scrapes.select(

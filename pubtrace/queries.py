@@ -16,9 +16,10 @@ from pubtrace.config import MAIN_ROUTES
 from pubtrace.functions.identifiers import registry_of
 from pubtrace.operators import sketches, survival
 from pubtrace.operators.funnel import funnel_report
+from pubtrace.operators.hazards import proportional_hazards
 from pubtrace.operators.relational import update_rows
 from pubtrace.operators.sequence import number_rows
-from pubtrace.plans import build, checks, dedup, exports, model, registrations, report, sensitivity, survey, timing, trials
+from pubtrace.plans import build, checks, dedup, exports, model, publications, registrations, report, sensitivity, survey, timing, trials
 from pubtrace.plans import cohort as cohort_plan
 from pubtrace.plans import results as results_plan
 from pubtrace.plans.study import Study
@@ -590,6 +591,25 @@ def trials_with_results_wide(spark: SparkSession, data_dir: str) -> DataFrame:
                                            s.deduplicated_results)
 
 
+# --- publications across sources ------------------------------------------------------------
+def publication_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct publications, recognised by shared DOIs and PMIDs, with their records, numbers and first date."""
+    s = study(spark, data_dir)
+    return publications.catalogue(s.latest_manual, s.inputs.verified_results)
+
+
+def recovered_verified_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified results that name a number but never reached the manual results, linked through any of their numbers."""
+    s = study(spark, data_dir)
+    return results_plan.recovered_verified(s.inputs.verified_results, s.latest_manual, s.deduplicated_registrations)
+
+
+def publication_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How enrollment, multinational conduct, late registration and registry relate to the speed of publication."""
+    s = study(spark, data_dir)
+    return proportional_hazards(timing.hazard_subjects(s.time_to_publication_3mo, s.cohort, s.cohort_trials), timing.HAZARD_TERMS)
+
+
 # --- further report jobs --------------------------------------------------------------------
 def screening_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per screening step: trials passed, excluded and unknown (NULL), 0 when none."""

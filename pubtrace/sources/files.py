@@ -1,10 +1,6 @@
-"""Published files and stage tables.
+"""Stage tables: Parquet written to a run-private staging folder, then renamed into place.
 
-* CSV exchange format of the study: header line, ``NA`` for missing values, ``TRUE``/``FALSE``,
-  ISO dates, double quotes doubled inside quoted fields. Values may hold commas, quotes and
-  line breaks; reading uses multi-line parsing so such values survive a round trip.
-* Stage tables: Parquet written to a run-private staging folder, then renamed into place,
-  so a stage is either complete or absent; an existing final folder means the stage is done.
+A stage is either complete or absent; an existing final folder means the stage is done.
 """
 
 from __future__ import annotations
@@ -14,28 +10,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CSV_OPTIONS = {"header": "true", "nullValue": "NA", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
-def csv_ready(df: DataFrame) -> DataFrame:
-    """Booleans as ``TRUE``/``FALSE`` text; other types are written by the CSV writer itself."""
-    casts = {f.name: F.when(F.col(f.name), F.lit("TRUE")).when(~F.col(f.name), F.lit("FALSE"))
-             for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)}
-    return df.withColumns(casts) if casts else df
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV part files under ``path``, which must not exist yet."""
-    csv_ready(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` (or by the study's R tooling) with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,6 +24,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def move_parts(spark: SparkSession, staging: str, final: str, ending: str, new_ending: str) -> None:
+    """Make the folder ``staging`` of part files ``final``, with ``new_ending`` in place of their names' ``ending``.
+
+    The parts are renamed before the folder is, so ``final`` appears whole.
+    """
+    fs, source, jvm = _fs(spark, staging)
+    for status in fs.listStatus(source):
+        part = status.getPath()
+        if part.getName().endswith(ending):
+            renamed = jvm.org.apache.hadoop.fs.Path(source, part.getName().removesuffix(ending) + new_ending)
+            if not fs.rename(part, renamed):
+                raise IOError(f"could not rename {part}")
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(final)):
+        raise IOError(f"could not move {staging} to {final}")
+
+
 def write_stage(df: DataFrame, root: str, stage: str) -> str:
     """Write a stage table atomically: to a fresh staging folder, then one rename into place.
 
@@ -81,23 +71,3 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names) -> str:
                .agg(F.count("*"), F.sum("length"), F.bit_xor("file"), F.bit_xor(F.xxhash64("file"))).first())
     text = "|".join(map(str, listing))
     return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-def _snake(name: str) -> str:
-    out = "".join(ch if ch.isalnum() else "_" for ch in name.strip().lower())
-    while "__" in out:
-        out = out.replace("__", "_")
-    return out.strip("_") or "x"
-
-
-def read_survey_export(spark: SparkSession, path: str, names=None) -> DataFrame:
-    """Read a survey export CSV as stored: every column text, first line as column keys.
-
-    The display-header and import-tag records that follow the first line stay in the data, as
-    in the Parquet copy of the export; the survey jobs recognize and skip them. Keys are
-    renamed to snake_case (``StartDate`` -> ``startdate``) unless ``names`` gives the names.
-    Empty fields stay empty strings, as the export writes them.
-    """
-    raw = (spark.read.option("header", "true").option("multiLine", "true").option("quote", '"')
-           .option("escape", '"').option("inferSchema", "false").csv(path))
-    return raw.toDF(*(names or [_snake(c) for c in raw.columns]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +33,14 @@ def newest_snapshot_rows(df: DataFrame, name_col: str = "source_file") -> DataFr
 
 
 def latest_snapshot_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Path of the file in ``folder`` named ``<date>_<name>`` whose date sorts last.
+    """Path of the file, or folder of part files, in ``folder`` named ``<date>_<name>`` whose name sorts last.
 
     Lists file names only (no contents are read); raises when none matches.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", f"*_{name}")
-               .load(folder).select("path"))
-    base = F.element_at(F.split(F.col("path"), "/"), -1)
-    newest = (listing.where(base.rlike(DATE_PREFIX_RE + "_"))
-              .agg(F.max_by("path", base).alias("path")).first()["path"])
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path"))
+    entry = F.regexp_extract("path", rf"^(.*/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_{re.escape(name)})(/[^/]*)?$", 1)
+    newest = (files.select(entry.alias("path")).where("path <> ''")
+              .agg(F.max_by("path", F.substring_index("path", "/", -1)).alias("path")).first()["path"])
     if newest is None:
-        raise FileNotFoundError(f"no dated snapshot '*_{name}' in {folder}")
+        raise FileNotFoundError(f"no dated snapshot '<date>_{name}' in {folder}")
     return newest

@@ -9,8 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pubtrace.sources.csv import read_csv
+from pubtrace.sources.snapshots import latest_snapshot_path
+
+MANUAL_RESULTS_FILE = "manual-results.csv"
 S, D, B, I, L = T.StringType(), T.DateType(), T.BooleanType(), T.IntegerType(), T.LongType()
 
 
@@ -86,3 +91,26 @@ class StudyInputs:
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "StudyInputs":
         return cls(**{name: read_table(spark, data_dir, name) for name in SCHEMAS})
+
+    @classmethod
+    def from_received_files(cls, spark: SparkSession, folder: str) -> "StudyInputs":
+        """The inputs as the study receives them: headed CSV files named after the tables.
+
+        Of the dated manual results files (``<date>_manual-results.csv``) the one whose name sorts last is read.
+        """
+        def read(name: str) -> DataFrame:
+            return read_received(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name])
+
+        return cls(manual_results=newest_manual_results(spark, folder), **{n: read(n) for n in SCHEMAS if n != "manual_results"})
+
+
+def read_received(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A received CSV file, in which an empty text and ``NA`` both mean a missing value."""
+    return read_csv(spark, path, schema, missing=("", "NA"))
+
+
+def newest_manual_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest dated manual results file in ``folder``, with its name as ``source_file``; raises when there is none."""
+    path = latest_snapshot_path(spark, folder, MANUAL_RESULTS_FILE)
+    stored = T.StructType([f for f in MANUAL_RESULTS if f.name != "source_file"])
+    return read_received(spark, path, stored).withColumn("source_file", F.lit(path.rsplit("/", 1)[-1]))

@@ -12,7 +12,7 @@ from pubtrace.operators.funnel import screening_funnel
 from pubtrace.operators.skew import salted_join
 from pubtrace.plans.report import cohort_characteristics
 from pubtrace.plans.survey import clean_headers
-from pubtrace.sources.files import read_csv, write_csv
+from pubtrace.sources.csv import read_csv, write_csv
 
 
 def test_header_names_stay_unique(spark):

@@ -8,7 +8,7 @@ from pubtrace import queries as Q
 from pubtrace.config import DEFAULT_CONFIG
 from pubtrace.plans import build, survey
 from pubtrace.plans.study import Study
-from pubtrace.sources.files import read_csv, write_csv
+from pubtrace.sources.csv import read_csv, write_csv
 from pubtrace.sources.tables import SEARCH_RESPONSES, StudyInputs
 from pubtrace.streaming import jobs as streams
 
@@ -161,7 +161,7 @@ def test_survey_jobs_on_made_up_responses(spark):
 
 
 def test_survey_export_csv_reads_like_the_table(spark, scratch):
-    from pubtrace.sources.files import read_survey_export
+    from pubtrace.sources.csv import read_survey_export
 
     # Made-up export: keys, display header, import tags, then two responses.
     text = "\n".join([
