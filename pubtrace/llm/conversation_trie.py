@@ -29,9 +29,7 @@ from pubtrace.session import materialize
 PIECE = 1024
 
 
-def _root() -> Column:
-    """The key of the prefix without turns."""
-    return F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
+ROOT = ""  # the key of the prefix without turns
 
 
 def _running(df: DataFrame, group: str, place: str, values: dict[str, str]) -> DataFrame:
@@ -55,14 +53,14 @@ def _running(df: DataFrame, group: str, place: str, values: dict[str, str]) -> D
 
 
 def turn_prefixes(turns: DataFrame) -> DataFrame:
-    """``(conv_id, depth, key, chars, total)``: per turn the key of the prefix it ends, its length and that of all so far."""
+    """``(conv_id, depth, key, total)``: per turn the key of the prefix it ends, and the characters of all turns so far."""
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     hashed = turns.where("conv_id IS NOT NULL").select(
-        "conv_id", "turn", F.xxhash64(role, text).alias("a"), F.xxhash64(text, F.lit(1), role).alias("b"), F.length(text).cast("long").alias("chars"))
+        "conv_id", "turn", F.xxhash64(role, text).alias("a"), F.xxhash64(text, F.lit(1), role).alias("b"), F.length(text).cast("long").alias("total"))
     placed = number_rows(hashed, [F.col("turn").asc_nulls_first(), "a", "b"], ["conv_id"], name="depth").select(
-        "conv_id", "depth", F.xxhash64("depth", "a").alias("a"), F.xxhash64("b", "depth").alias("b"), "chars", F.col("chars").alias("total"))
+        "conv_id", "depth", F.xxhash64("depth", "a").alias("a"), F.xxhash64("b", "depth").alias("b"), "total")
     return _running(placed, "conv_id", "depth", {"a": "bit_xor", "b": "bit_xor", "total": "sum"}).select(
-        "conv_id", "depth", F.struct("a", "b").alias("key"), "chars", "total")
+        "conv_id", "depth", F.concat_ws(":", F.hex("a"), F.hex("b")).alias("key"), "total")
 
 
 def _middle(low: Column, high: Column) -> Column:
@@ -71,12 +69,6 @@ def _middle(low: Column, high: Column) -> Column:
     return high - high % power
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    """``edges`` (top, bottom, keys of the turns between) with each one's handle."""
-    return edges.select("owner", "above", "top", "bottom", "keys",
-                        F.get("keys", _middle(F.col("top"), F.col("bottom")) - F.col("top") - 1).alias("handle"))
-
-
 def _shared(path: str, keys: str) -> Column:
     """How many of an edge's turns a path follows: prefix keys are equal up to the turn where they part."""
     return F.size(F.array_intersect(path, keys))
@@ -89,7 +81,7 @@ def _locate(paths: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     """
     handles = nodes.select(F.col("handle").alias("_handle"), F.col("top").alias("_top"), F.col("bottom").alias("_bottom"), F.col("keys").alias("_edge"))
     found = paths.withColumns({"low": F.col("met"), "high": F.size("path"), "top": F.col("met"), "bottom": F.col("met"),
-                               "edge": F.lit(None).cast("array<struct<a:bigint,b:bigint>>")})
+                               "edge": F.lit(None).cast("array<string>")})
     for _ in range(steps):
         ask = F.when(F.col("low") < F.col("high"), _middle(F.col("low"), F.col("high")))
         asked = found.withColumn("_ask", ask).withColumn("_key", F.get("path", F.col("_ask") - 1))
@@ -112,39 +104,49 @@ def _locate(paths: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
 def build_trie(prefixes: DataFrame) -> DataFrame:
     """The compacted nodes of a trie of distinct conversations, given by their ``turn_prefixes``.
 
-    Returns ``(owner, above, top, bottom, keys, handle)``: an edge's turns are ``keys``, found in conversation ``owner``
-    after its first ``above + top`` turns. Every conversation ends at a node.
+    Returns ``(owner, above, top, bottom, keys, totals, parent, before, handle)``: an edge's prefixes are ``keys``, found in
+    conversation ``owner`` after its first ``above + top`` turns, with ``totals`` characters up to each; ``parent`` and
+    ``before`` are the key and total where it begins. Every conversation ends at a node.
     """
     piece = F.floor((F.col("depth") - 1) / PIECE)
-    pieces = prefixes.groupBy("conv_id", piece.alias("piece")).agg(F.array_sort(F.collect_list(F.struct("depth", "key"))).alias("path"))
-    pieces = pieces.select(F.col("conv_id").alias("owner"), (F.col("piece") * PIECE).alias("above"), F.transform("path", lambda p: p["key"]).alias("path"))
+    pieces = prefixes.groupBy("conv_id", piece.alias("piece")).agg(F.array_sort(F.collect_list(F.struct("depth", "key", "total"))).alias("p"))
+    last, earlier = F.element_at("p", -1), Window.partitionBy("conv_id").orderBy("piece")
+    pieces = pieces.select(F.col("conv_id").alias("owner"), (F.col("piece") * PIECE).alias("above"), F.col("p.key").alias("path"), F.col("p.total").alias("sums"),
+                           F.lag(last["key"], 1, ROOT).over(earlier).alias("root"), F.coalesce(F.lag(last["total"]).over(earlier), F.lit(0)).alias("start"))
     # Conversations may share whole pieces; the last key of a piece stands for all before it.
-    one = pieces.groupBy(F.element_at("path", -1).alias("_end")).agg(F.min(F.struct("owner", "above", "path")).alias("p"))
-    left = materialize(one.select("p.*", F.lit(0).alias("met")), "paths", columnar=False)
-    nodes = left.select("owner", "above", F.lit(0).alias("top"), F.lit(0).alias("bottom"), F.col("path").alias("keys"), F.lit(None).cast(left.schema["path"].dataType.elementType).alias("handle")).limit(0)
-    steps = 0  # nothing to search in at first
+    columns = ["owner", "above", "path", "sums", "root", "start", "met"]
+    one = pieces.withColumn("met", F.lit(0)).groupBy(F.element_at("path", -1).alias("_end")).agg(F.min(F.struct(*columns)).alias("p"))
+    left = materialize(one.select("p.*"), "paths", columnar=False)
+    nodes = left.select("owner", "above", F.lit(0).alias("top"), F.lit(0).alias("bottom"), F.col("path").alias("keys"), F.col("sums").alias("totals"),
+                        F.col("root").alias("parent"), F.col("start").alias("before"), F.lit("").alias("handle")).limit(0)
+    empty = True
     while True:
-        longest = left.agg(F.max(F.size("path"))).first()[0]
-        if longest is None:
+        # The first open length of a search lies at the highest bit in which its two ends differ; each step lowers it.
+        bits = left.agg(F.max(F.col("met").bitwiseXOR(F.size("path")))).first()[0]
+        if bits is None:
             return nodes
-        found = materialize(_locate(left, nodes, steps), "found", columnar=False)
-        steps = longest.bit_length()
+        found = materialize(_locate(left, nodes, 0 if empty else bits.bit_length()), "found", columnar=False)
+        empty = False
         # An edge is cut where paths leave it or end.
         cuts = found.where("length > top AND length < bottom").groupBy(F.element_at("edge", -1).alias("_end")).agg(F.collect_set("length").alias("cuts"))
         ends = F.array_sort(F.concat(F.coalesce("cuts", F.array().cast("array<int>")), F.array("bottom")))
-        cut = nodes.join(cuts, F.element_at("keys", -1) == F.col("_end"), "left").withColumn("ends", ends)
         span = F.transform("ends", lambda end, i: F.struct(F.when(i == 0, F.col("top")).otherwise(F.get("ends", i - 1)).alias("from"), end.alias("to")))
-        cut = cut.select("owner", "above", F.col("top").alias("_top"), "keys", F.explode(span).alias("s")).select(
-            "owner", "above", F.col("s.from").alias("top"), F.col("s.to").alias("bottom"),
-            F.slice("keys", F.col("s.from") - F.col("_top") + 1, F.col("s.to") - F.col("s.from")).alias("keys"))
+        begin, size = F.col("s.from") - F.col("top"), F.col("s.to") - F.col("s.from")
+        cut = nodes.join(cuts, F.element_at("keys", -1) == F.col("_end"), "left").withColumn("ends", ends).withColumn("s", F.explode(span)).select(
+            "owner", "above", F.col("s.from").alias("top"), F.col("s.to").alias("bottom"), F.slice("keys", begin + 1, size).alias("keys"),
+            F.slice("totals", begin + 1, size).alias("totals"), F.coalesce(F.get("keys", begin - 1), "parent").alias("parent"),
+            F.coalesce(F.get("totals", begin - 1), "before").alias("before"))
         # One path for each point and turn by which paths leave.
-        leaving = found.where(F.size("path") > F.col("length")).select("owner", "above", "path", F.col("length").alias("met"))
-        turn = F.get("path", F.col("met")).alias("_turn")
-        chosen = leaving.groupBy(turn).agg(F.min_by(F.struct("owner", "above", "path", "met"), F.struct(F.xxhash64("owner", "above"), "owner")).alias("p"))
-        added = chosen.select("p.*").select("owner", "above", F.col("met").alias("top"), F.size("path").alias("bottom"),
-                                            F.slice("path", F.col("met") + 1, F.size("path")).alias("keys"))
-        nodes = materialize(_nodes(cut.unionByName(added)), "trie", columnar=False)
-        left = materialize(leaving.join(chosen.select("p.owner", "p.above"), ["owner", "above"], "left_anti"), "paths", columnar=False)
+        leaving = found.where(F.size("path") > F.col("length")).withColumn("met", F.col("length")).select(*columns)
+        turn, met = F.get("path", F.col("met")).alias("_turn"), F.col("met")
+        chosen = materialize(leaving.groupBy(turn).agg(F.min_by(F.struct(*columns), F.struct(F.xxhash64("owner", "above"), "owner")).alias("p")).select("p.*"),
+                             "chosen", columnar=False)
+        added = chosen.select("owner", "above", met.alias("top"), F.size("path").alias("bottom"), F.slice("path", met + 1, F.size("path")).alias("keys"),
+                              F.slice("sums", met + 1, F.size("path")).alias("totals"), F.coalesce(F.get("path", met - 1), "root").alias("parent"),
+                              F.coalesce(F.get("sums", met - 1), "start").alias("before"))
+        handle = F.get("keys", _middle(F.col("top"), F.col("bottom")) - F.col("top") - 1)
+        nodes = materialize(cut.unionByName(added).withColumn("handle", handle), "trie", columnar=False)
+        left = leaving.join(chosen.select("owner", "above"), ["owner", "above"], "left_anti").select(*columns)
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -163,49 +165,44 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     everyone = turns.select("conv_id") if conversations is None else turns.select("conv_id").unionByName(conversations.select("conv_id"))
     last = prefixes.groupBy("conv_id").agg(F.max_by("key", "depth").alias("node"))
     ends = materialize(everyone.where("conv_id IS NOT NULL").distinct().join(last, "conv_id", "left").select(
-        F.coalesce("node", _root()).alias("node"), "conv_id"), "ends", columnar=False)
+        F.coalesce("node", F.lit(ROOT)).alias("node"), "conv_id"), "ends", columnar=False)
 
-    distinct = ends.groupBy("node").agg(F.min("conv_id").alias("owner"), F.count(F.lit(1)).alias("n"))
-    paths = materialize(prefixes.join(distinct.select(F.col("owner").alias("conv_id"), "n", F.col("node").alias("end")), "conv_id"), "distinct", columnar=False)
-    trie = build_trie(paths)
-    edges = trie.select(F.element_at("keys", -1).alias("end"), "keys", "owner", (F.col("above") + F.col("top")).alias("top"))
-    at = paths.select(F.col("conv_id").alias("owner"), F.col("depth").alias("top"), F.col("key").alias("parent"), F.col("total").alias("total_above"))
-    edges = materialize(edges.join(at, ["owner", "top"], "left").fillna(0, ["total_above"]).withColumn("parent", F.coalesce("parent", _root())),
-                        "edges", columnar=False)
-    children = edges.groupBy(F.col("parent").alias("end")).agg(F.count(F.lit(1)).alias("n_children"))
+    distinct = ends.groupBy("node").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n"))
+    paths = materialize(prefixes.join(distinct.drop("node"), "conv_id"), "distinct", columnar=False)
+    trie = build_trie(paths).withColumn("end", F.element_at("keys", -1))
+    children = trie.groupBy(F.col("parent").alias("end")).agg(F.count(F.lit(1)).alias("n_children"))
 
     # Every distinct conversation meets the compacted nodes on its way. What an edge saves is counted by its owner alone.
-    leaf = distinct.withColumnRenamed("node", "end").join(children, "end", "left_anti").select(F.col("owner").alias("conv_id"), F.lit(1).alias("leaf"))
-    met = paths.select("conv_id", "depth", F.col("key").alias("end"), "n", "total").join(edges.select("end", "owner", "total_above"), "end").join(leaf, "conv_id", "left")
-    own = F.col("owner") == F.col("conv_id")
-    size = materialize(met.groupBy("end").agg(F.sum("n").alias("n_convs"), F.min("conv_id").alias("first"), F.count("leaf").alias("n_leaves"),
-                                              F.max(F.when(own, F.col("total"))).alias("total_below")), "sizes", columnar=False)
-    saved = F.when(own, (F.col("n_convs") - 1) * (F.col("total") - F.col("total_above"))).otherwise(0)
-    saving = met.join(size.select("end", "n_convs"), "end").select("end", "conv_id", "depth", saved.alias("saved"))
-    every = saving.groupBy("conv_id").agg(F.sum("saved").alias("every"))
-    below = _running(saving, "conv_id", "depth", {"saved": "sum"}).join(every, "conv_id").groupBy("end").agg(F.sum(F.col("every") - F.col("saved")).alias("below"))
+    nodes = trie.select("end", "owner", "before").join(children, "end", "left")
+    met = materialize(paths.select("conv_id", "depth", F.col("key").alias("end"), "n", "total").join(nodes, "end"), "met", columnar=False)
+    leaf = met.where("n_children IS NULL").select("conv_id", F.lit(1).alias("leaf"))
+    sizes = materialize(met.join(leaf, "conv_id", "left").groupBy("end").agg(
+        F.sum("n").alias("n_convs"), F.min("conv_id").alias("first"), F.count("leaf").alias("n_leaves"), F.max("n_children").alias("n_children")),
+        "sizes", columnar=False)
+    saved = F.when(F.col("owner") == F.col("conv_id"), (F.col("n_convs") - 1) * (F.col("total") - F.col("before"))).otherwise(0)
+    saving = met.join(sizes.select("end", "n_convs"), "end").select("end", "conv_id", (-F.col("depth")).alias("upward"), saved.alias("own"), saved.alias("so_far"))
+    below = _running(saving, "conv_id", "upward", {"so_far": "sum"}).groupBy("end").agg(F.sum(F.col("so_far") - F.col("own")).alias("below"))
     root = ends.groupBy(F.lit(0).alias("depth")).agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"))
 
     # Expand each edge into its turns, which have the same members.
-    first = size.select(F.col("end").alias("parent"), F.col("first").alias("parent_conv_id")).unionByName(
-        root.select(_root().alias("parent"), F.col("conv_id").alias("parent_conv_id")))
-    whole = edges.join(size, "end").join(below, "end").join(children, "end", "left").join(first, "parent")
-    turn = whole.select("*", F.posexplode("keys").alias("i", "node")).withColumn("depth", F.col("top") + F.col("i") + 1)
-    lengths = paths.select(F.col("conv_id").alias("owner"), "depth", "chars", "total")
+    first = sizes.select(F.col("end").alias("parent"), F.col("first").alias("parent_conv_id")).unionByName(
+        root.select(F.lit(ROOT).alias("parent"), F.col("conv_id").alias("parent_conv_id")))
+    whole = trie.join(sizes, "end").join(below, "end").join(first, "parent")
+    turn = whole.select("*", F.posexplode("keys").alias("i", "node"))
     inside, top = F.col("node") != F.col("end"), F.col("i") == 0
-    openings = turn.join(lengths, ["owner", "depth"]).select(
-        "node", F.when(top, F.col("parent")).otherwise(F.get("keys", F.col("i") - 1)).alias("parent"), F.col("first").alias("conv_id"), "depth",
-        F.when(top, F.col("parent_conv_id")).otherwise(F.col("first")).alias("parent_conv_id"), "n_convs",
+    total_above = F.when(top, F.col("before")).otherwise(F.get("totals", F.col("i") - 1))
+    openings = materialize(turn.select(
+        "node", F.when(top, F.col("parent")).otherwise(F.get("keys", F.col("i") - 1)).alias("parent"), F.col("first").alias("conv_id"),
+        (F.col("above") + F.col("top") + F.col("i") + 1).alias("depth"), F.when(top, F.col("parent_conv_id")).otherwise(F.col("first")).alias("parent_conv_id"), "n_convs",
         F.when(inside, 1).otherwise(F.coalesce("n_children", F.lit(0))).cast("long").alias("n_children"), "n_leaves",
-        (F.col("below") + (F.col("n_convs") - 1) * (F.col("total_below") - F.col("total") + F.col("chars"))).alias("saved_tokens"))
-    openings = materialize(openings, "openings", columnar=False)
+        (F.col("below") + (F.col("n_convs") - 1) * (F.element_at("totals", -1) - total_above)).alias("saved_tokens")), "openings", columnar=False)
 
     # The root's row sums up its children's.
     tops = openings.where("depth = 1").groupBy(F.lit(0).alias("depth")).agg(
         F.count(F.lit(1)).alias("n_children"), F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
     none = F.lit(None).cast("long")
     top_row = root.join(tops, "depth", "left").select(
-        _root().alias("node"), F.lit(None).cast(openings.schema["node"].dataType).alias("parent"), "conv_id", F.col("depth").cast("long"), none.alias("parent_conv_id"),
+        F.lit(ROOT).alias("node"), F.lit(None).cast("string").alias("parent"), "conv_id", F.col("depth").cast("long"), none.alias("parent_conv_id"),
         "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"), F.coalesce("n_leaves", F.lit(1)).alias("n_leaves"),
         F.coalesce("saved_tokens", F.lit(0)).alias("saved_tokens"))
     return openings.unionByName(top_row), ends
@@ -220,16 +217,15 @@ def member_digests(ends: DataFrame) -> DataFrame:
         node, state = None, None
         for batch in batches:
             done = []
-            for a, b, conv_id in zip(batch["a"], batch["b"], batch["conv_id"], strict=True):
-                if (a, b) != node:
+            for key, conv_id in zip(batch["node"], batch["conv_id"], strict=True):
+                if key != node:
                     if state:
-                        done.append((*node, state.hexdigest()))
-                    node, state = (a, b), hashlib.sha256(str(conv_id).encode())
+                        done.append((node, state.hexdigest()))
+                    node, state = key, hashlib.sha256(str(conv_id).encode())
                 else:
                     state.update(f",{conv_id}".encode())
-            yield pd.DataFrame(done, columns=["a", "b", "ends_sha256"])
+            yield pd.DataFrame(done, columns=["node", "ends_sha256"])
         if state:
-            yield pd.DataFrame([(*node, state.hexdigest())], columns=["a", "b", "ends_sha256"])
+            yield pd.DataFrame([(node, state.hexdigest())], columns=["node", "ends_sha256"])
 
-    ordered = ends.select("node.a", "node.b", "conv_id").repartition("a", "b").sortWithinPartitions("a", "b", "conv_id")
-    return ordered.mapInPandas(digest, "a long, b long, ends_sha256 string").select(F.struct("a", "b").alias("node"), "ends_sha256")
+    return ends.select("node", "conv_id").repartition("node").sortWithinPartitions("node", "conv_id").mapInPandas(digest, "node string, ends_sha256 string")
