@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pubtrace.operators.sequence import number_rows
 from pubtrace.session import materialize
 
-PIECE = 1024
+PIECE = 15  # a search in a piece takes at most four steps
+BLOCK = 1024
 
 
 ROOT = ""  # the key of the prefix without turns
@@ -35,12 +36,12 @@ ROOT = ""  # the key of the prefix without turns
 def _running(df: DataFrame, group: str, place: str, values: dict[str, str]) -> DataFrame:
     """Turn each column of ``values`` into its running ``bit_xor`` or ``sum`` by ``place`` within ``group``.
 
-    Blocks of ``PIECE`` places are summed apart and their totals added, so a long group isn't one task's work.
+    Blocks of ``BLOCK`` places are summed apart and their totals added, so a long group isn't one task's work.
     """
     def total(name: str) -> Column:
         return getattr(F, values[name])(name)
 
-    block = F.floor((F.col(place) - 1) / PIECE).alias("_block")
+    block = F.floor((F.col(place) - 1) / BLOCK).alias("_block")
     rows = df.select("*", block)
     earlier = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     sums = df.groupBy(F.col(group).alias("_group"), block.alias("_at")).agg(*[total(v).alias(v) for v in values])
@@ -181,7 +182,8 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
         "sizes", columnar=False)
     saved = F.when(F.col("owner") == F.col("conv_id"), (F.col("n_convs") - 1) * (F.col("total") - F.col("before"))).otherwise(0)
     saving = met.join(sizes.select("end", "n_convs"), "end").select("end", "conv_id", (-F.col("depth")).alias("upward"), saved.alias("own"), saved.alias("so_far"))
-    below = _running(saving, "conv_id", "upward", {"so_far": "sum"}).groupBy("end").agg(F.sum(F.col("so_far") - F.col("own")).alias("below"))
+    below = materialize(_running(saving, "conv_id", "upward", {"so_far": "sum"}).groupBy("end").agg(F.sum(F.col("so_far") - F.col("own")).alias("below")),
+                        "below", columnar=False)
     root = ends.groupBy(F.lit(0).alias("depth")).agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"))
 
     # Expand each edge into its turns, which have the same members.

@@ -47,9 +47,10 @@ def _rows(conversations):
     return [(c, i, role, text, "x") for c, turns in conversations.items() for i, (role, text) in enumerate(turns)]
 
 
-@pytest.mark.parametrize("piece", [3, 1024])
+@pytest.mark.parametrize("piece", [3, 15, 1024])
 def test_openings_match_plain_prefixes(spark, monkeypatch, piece):
     monkeypatch.setattr(trie, "PIECE", piece)
+    monkeypatch.setattr(trie, "BLOCK", piece)
     rng = random.Random(piece)
     conversations = {}
     for c in range(90):
