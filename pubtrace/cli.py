@@ -12,7 +12,8 @@ from pubtrace import queries
 from pubtrace.plans import build, exports
 from pubtrace.plans.study import Study
 from pubtrace.session import get_session
-from pubtrace.sources.tables import StudyInputs
+from pubtrace.sources.files import fingerprint
+from pubtrace.sources.tables import SCHEMAS, StudyInputs
 
 
 def main(argv=None) -> None:
@@ -28,7 +29,11 @@ def main(argv=None) -> None:
     spark = get_session(master=args.master)
     study = Study(StudyInputs.from_received_files(spark, args.data)) if args.csv else Study.load(spark, args.data)
     if args.command == "build":
-        build.build_database(spark, study.inputs, args.out, study.config).show()
+        # Stages are kept apart by their input files, so a later build never takes up those of other inputs.
+        files = [args.data] if args.csv else [f"{args.data}/{name}.parquet" for name in SCHEMAS]
+        root = f"{args.out}/{fingerprint(spark, files)}"
+        build.build_database(spark, study.inputs, root, study.config).show()
+        print(root)
     elif args.command == "publish":
         trials = study.deduplicated_trials.drop(*build.NUMBERED_SLOT_COLUMNS)
         build.publish_tables(spark, trials, study.deduplicated_registrations, study.deduplicated_results,

@@ -34,13 +34,11 @@ def main_type(pub_type: Column) -> Column:
     return lacks_all(pub_type, ["other", "interim"])
 
 
-def per_protocol(results: DataFrame, cohort: DataFrame, cutoff, admit_interim: bool = False,
-                 hot: list = ()) -> DataFrame:
+def per_protocol(results: DataFrame, cohort: DataFrame, cutoff, hot: list = ()) -> DataFrame:
     """Results of cohort trials published on or before ``cutoff`` with a main publication type."""
     in_cohort = salted_join(results, cohort.select(F.col("id").alias("_cohort_id")), "id", "_cohort_id",
                             "left_semi", list(hot))
-    type_ok = lacks_all(F.col("pub_type"), ["other"]) if admit_interim else main_type(F.col("pub_type"))
-    return in_cohort.where((F.col("date_publication") <= F.lit(cutoff)) & type_ok)
+    return in_cohort.where((F.col("date_publication") <= F.lit(cutoff)) & main_type(F.col("pub_type")))
 
 
 def rate(trials: DataFrame, results: DataFrame, id_col: str = "id") -> DataFrame:
@@ -69,22 +67,35 @@ def reporting_rate(cohort: DataFrame, included: DataFrame) -> DataFrame:
     return r.select(F.col("n_trials").alias("n_cohort"), "n_results", "n_trials_w_results", "p_trials_w_results")
 
 
-def sensitivity_scenarios(cohort_full: DataFrame, results: DataFrame, config: StudyConfig,
+def sensitivity_scenarios(cohort_trials: DataFrame, results: DataFrame, config: StudyConfig,
                           hot: list = ()) -> DataFrame:
-    """The reporting rate under a study-completion cutoff, with interim results, and with longer follow-up."""
-    scd_trials = cohort_full.where(F.col("scd_auto") < F.lit(config.completed_before))
-    scenarios = [
-        ("scd_cutoff", scd_trials, per_protocol(results, scd_trials, config.publication_cutoff, hot=hot)),
-        ("interim", cohort_full, per_protocol(results, cohort_full, config.publication_cutoff, admit_interim=True,
-                                              hot=hot)),
-        ("follow_up_3mo", cohort_full, per_protocol(results, cohort_full, config.followup_cutoff, hot=hot)),
-    ]
-    out = None
-    for name, trials, res in scenarios:
-        row = rate(trials, res).select(F.lit(name).alias("scenario"), "*")
-        out = row if out is None else out.unionByName(row)
-    return out.select("scenario", "n_trials", "n_results", "n_interim_results", "n_trials_w_results",
-                      "p_trials_w_results")
+    """The reporting rate under a study-completion cutoff, with interim results, and with longer follow-up.
+
+    The results are read once: one aggregation per trial counts its rows under each scenario, and one over the
+    trials sums them up.
+    """
+    published, kind = F.col("date_publication"), F.col("pub_type")
+    early = published <= F.lit(config.publication_cutoff)
+    counted = {"scd_cutoff": early & main_type(kind), "interim": early, "follow_up_3mo": main_type(kind)}
+    candidates = salted_join(results, cohort_trials.select(F.col("id").alias("_cohort_id")), "id", "_cohort_id", "left_semi",
+                             list(hot)).where((published <= F.lit(max(config.publication_cutoff, config.followup_cutoff))) & lacks_all(kind, ["other"]))
+    counted["follow_up_3mo"] &= published <= F.lit(config.followup_cutoff)
+    per_trial = candidates.groupBy("id").agg(
+        *[F.count_if(rule).alias(name) for name, rule in counted.items()],
+        *[F.count_if(rule & kind.contains("interim")).alias(f"{name}_interim") for name, rule in counted.items()])
+    trials = cohort_trials.select("id", "scd_auto").join(per_trial, "id", "left")
+    completed = F.coalesce(F.col("scd_auto") < F.lit(config.completed_before), F.lit(False))
+
+    def total(name: str, trial: Column) -> list[Column]:
+        n = F.when(trial, F.coalesce(F.col(name), F.lit(0))).otherwise(0)
+        return [F.count_if(trial).alias(f"{name}_trials"), F.coalesce(F.sum(n), F.lit(0)).alias(f"{name}_results"),
+                F.coalesce(F.sum(F.when(trial, F.col(f"{name}_interim"))), F.lit(0)).alias(f"{name}_interims"), F.count_if(n > 0).alias(f"{name}_found")]
+
+    sums = trials.agg(*[c for name in counted for c in total(name, completed if name == "scd_cutoff" else F.lit(True))])
+    rows = sums.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("scenario"), F.col(f"{name}_trials").alias("n_trials"), F.col(f"{name}_results").alias("n_results"),
+        F.col(f"{name}_interims").alias("n_interim_results"), F.col(f"{name}_found").alias("n_trials_w_results")) for name in counted])))
+    return rows.withColumn("p_trials_w_results", F.try_divide(F.col("n_trials_w_results").cast("double"), F.col("n_trials").cast("double")))
 
 
 def group_rate(trials: DataFrame, included: DataFrame, group: Column, group_name: str) -> DataFrame:

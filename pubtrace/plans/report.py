@@ -9,7 +9,7 @@ from pubtrace.config import StudyConfig
 from pubtrace.functions.values import join_values, percent_label
 from pubtrace.operators.categories import level_ranks, lump_rare
 from pubtrace.operators.skew import salted_join
-from pubtrace.operators.summaries import exclusive_regions, quartiles, set_combinations
+from pubtrace.operators.summaries import QUARTILES, exclusive_regions, set_combinations
 
 MULTINATIONAL = "Multinational"
 COUNTRY_OTHER = "Countries with <5 trials"
@@ -122,6 +122,9 @@ def summary_results_text(ttp: DataFrame, dedup_registrations: DataFrame) -> Data
                       join_values(F.col("_regs")).alias("registries_text"))
 
 
+STRATA = ("With Results", "Without Results", "Overall")
+
+
 def cohort_characteristics(cohort: DataFrame, cohort_trials: DataFrame, dedup_registrations: DataFrame,
                            included: DataFrame, config: StudyConfig) -> DataFrame:
     """Enrollment, phase, registry and country per stratum (with results, without, overall).
@@ -129,8 +132,6 @@ def cohort_characteristics(cohort: DataFrame, cohort_trials: DataFrame, dedup_re
     Each trial row is emitted once for its own stratum and once for 'Overall', so one
     aggregation per table shape covers all three strata. Strata without trials are listed with 0.
     """
-    strata = F.array(F.lit("With Results"), F.lit("Without Results"), F.lit("Overall"))
-    all_strata = cohort.sparkSession.range(1).select(F.explode(strata).alias("stratum"))
     with_results = included.select(F.col("id").alias("_rid")).distinct()
     registry = lump_rare(registry_groups(cohort, dedup_registrations), "registry_group",
                          config.registry_lump_min, REGISTRY_OTHER)
@@ -143,29 +144,25 @@ def cohort_characteristics(cohort: DataFrame, cohort_trials: DataFrame, dedup_re
             .withColumn("_own", F.when(F.col("_rid").isNotNull(), F.lit("With Results"))
                         .otherwise(F.lit("Without Results")))
             .select("*", F.explode(F.array(F.col("_own"), F.lit("Overall"))).alias("stratum")))
-    sizes = base.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"))
-    n_rows = all_strata.join(sizes, "stratum", "left").fillna(0, ["n"]).select(
-        F.lit("N").alias("variable"), F.lit(None).cast("string").alias("level"), "stratum", "n",
-        F.lit(None).cast("double").alias("pct"), *[F.lit(None).cast("double").alias(q) for q in ("q1", "median", "q3")])
-    long = base.select("stratum", F.inline(F.array(
-        F.struct(F.lit("phase").alias("variable"), F.col("phase").alias("level")),
-        F.struct(F.lit("registry").alias("variable"), F.col("registry_group").alias("level")),
-        F.struct(F.lit("countries").alias("variable"), F.col("country_group").alias("level")))))
-    long = long.where(F.col("level").isNotNull())
-    counts = long.groupBy("variable", "level", "stratum").agg(F.count(F.lit(1)).alias("n"))
-    levels = long.select("variable", "level").distinct().select("variable", "level",
-                                                                  F.explode(strata).alias("stratum"))
-    cells = levels.join(counts, ["variable", "level", "stratum"], "left").fillna(0, ["n"])
-    denom = long.groupBy("variable", "stratum").agg(F.count(F.lit(1)).alias("_denom"))
-    cat_rows = cells.join(denom, ["variable", "stratum"], "left").select(
-        "variable", "level", "stratum", "n",
-        F.when(F.col("_denom") > 0, F.lit(100.0) * F.col("n") / F.col("_denom")).alias("pct"),
-        *[F.lit(None).cast("double").alias(q) for q in ("q1", "median", "q3")])
-    enroll = quartiles(base, ["stratum"], "target_enrollment", all_strata).select(
-        F.lit("enrollment").alias("variable"), F.lit(None).cast("string").alias("level"), "stratum", "n",
-        F.lit(None).cast("double").alias("pct"), "q1", "median", "q3")
-    return n_rows.unionByName(cat_rows).unionByName(enroll).select(
-        "variable", "level", "stratum", F.col("n").cast("long").alias("n"), "pct", "q1", "median", "q3")
+    # Every value of a trial is a row of its own, so the cohort is read once. The number of trials is a variable
+    # without levels, and percentages need no second pass over the trials, only over the counted levels.
+    none = F.lit(None).cast("string")
+    long = base.select("stratum", F.inline(F.array(*[
+        F.struct(F.lit(v).alias("variable"), level.alias("level"), number.alias("number")) for v, level, number in [
+            ("N", none, F.lit(None).cast("double")), ("enrollment", none, F.col("target_enrollment")),
+            *[(v, F.col(c), F.lit(None).cast("double")) for v, c in (("phase", "phase"), ("registry", "registry_group"), ("countries", "country_group"))]]])))
+    long = long.where((F.col("variable") == "N") | F.col("level").isNotNull() | F.col("number").isNotNull())
+    cells = long.groupBy("variable", "level").agg(*[c for t in STRATA for c in (
+        F.count_if(F.col("stratum") == t).alias(f"{t}_n"),
+        F.percentile(F.when(F.col("stratum") == t, F.col("number")), QUARTILES).alias(f"{t}_q"))])
+    # The number of trials and the enrollment are listed for strata without trials too.
+    always = cohort.sparkSession.createDataFrame([("N",), ("enrollment",)], "variable string").join(cells, "variable", "left")
+    cells = always.select(*cells.columns).unionByName(cells.where(F.col("level").isNotNull()))
+    rows = cells.select("variable", "level", F.inline(F.array(*[
+        F.struct(F.lit(t).alias("stratum"), F.coalesce(F.col(f"`{t}_n`"), F.lit(0)).alias("n"), F.col(f"`{t}_q`").alias("q")) for t in STRATA])))
+    share = F.lit(100.0) * F.col("n") / F.nullif(F.sum("n").over(Window.partitionBy("variable", "stratum")), F.lit(0))
+    return rows.select("variable", "level", "stratum", F.col("n").cast("long").alias("n"), F.when(F.col("level").isNotNull(), share).alias("pct"),
+                       *[F.get("q", F.lit(i)).alias(q) for i, q in enumerate(("q1", "median", "q3"))])
 
 
 def delay_distribution(subjects: DataFrame, width: int = 30) -> DataFrame:

@@ -110,8 +110,8 @@ def link_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- duplicates -----------------------------------------------------------------------------
 def duplicate_trial_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trials sharing a registration number, ranked by registry preference."""
-    return study(spark, data_dir).duplicate_map
+    """Trials sharing a registration number, ranked by registry preference; also published as CSV."""
+    return exports.published(study(spark, data_dir), "duplicate-trials", output_root(spark))
 
 
 def deduplicated_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,13 +159,13 @@ def reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- time to publication --------------------------------------------------------------------
 def time_to_publication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completion origin, first publication per route and days to event or censoring."""
-    return study(spark, data_dir).time_to_publication
+    """Completion origin, first publication per route and days to event or censoring; also published as CSV."""
+    return exports.published(study(spark, data_dir), "kaplan-meier-time-to-pub", output_root(spark))
 
 
 def time_to_publication_3mo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time-to-publication table with follow-up to the extended cutoff."""
-    return study(spark, data_dir).time_to_publication_3mo
+    """The time-to-publication table with follow-up to the extended cutoff; also published as CSV."""
+    return exports.published(study(spark, data_dir), "kaplan-meier-time-to-pub_3-mo", output_root(spark))
 
 
 def _curve_subjects(s: Study) -> DataFrame:
@@ -279,10 +279,9 @@ def unseen_verified_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest-snapshot manual results that break a validity rule, with the first rule broken.
 
-    ``plans.exports.write_report_files`` writes the accepted rows and the quarantined rows to
-    separate tables.
+    Accepted and quarantined rows are written to tables of their own.
     """
-    _, quarantined = exports.quarantine_split(study(spark, data_dir))
+    quarantined = exports.quarantined(study(spark, data_dir), output_root(spark))
     return quarantined.select("trialid", "doi", "pmid", "pub_type", "date_publication", "reason")
 
 
@@ -307,8 +306,7 @@ def snapshot_diff_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensitivity_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting rate under three alternative rules."""
     s = study(spark, data_dir)
-    cohort_full = s.cohort.join(s.cohort_trials.select("id", "scd_auto"), "id")
-    return cohort_plan.sensitivity_scenarios(cohort_full, s.deduplicated_results, s.config, s.hot_ids)
+    return cohort_plan.sensitivity_scenarios(s.cohort_trials, s.deduplicated_results, s.config, s.hot_ids)
 
 
 def sensitivity_latest_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,9 +322,8 @@ def excluded_results_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excluded_cross_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registrations of eligible trials that failed the completion cutoff."""
-    s = study(spark, data_dir)
-    return sensitivity.excluded_cross_registrations(s.trials, s.deduplicated_registrations)
+    """Registrations of eligible trials that failed the completion cutoff; also published as CSV."""
+    return exports.published(study(spark, data_dir), "cd-excluded-cross-registrations", output_root(spark))
 
 
 def trial_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,8 +372,8 @@ def publication_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publication_route_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct publication routes of each cohort trial with per-protocol results."""
-    return report.route_sets(study(spark, data_dir).included_results)
+    """Distinct publication routes of each cohort trial with per-protocol results; also published as CSV."""
+    return exports.published(study(spark, data_dir), "pub-type-sets", output_root(spark))
 
 
 def publication_route_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,9 +64,13 @@ def read_stage(spark: SparkSession, root: str, stage: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names) -> str:
-    """Short hash of the input files' paths, sizes and modification times (listing only, one row to the driver)."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load([f"{data_dir.rstrip('/')}/{n}.parquet" for n in names])
+    """The ``fingerprint`` of the named tables' files."""
+    return fingerprint(spark, [f"{data_dir.rstrip('/')}/{n}.parquet" for n in names])
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short hash of the paths, sizes and modification times of all files below ``paths`` (listing only, one row to the driver)."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
                .select(F.xxhash64("path", "length", "modificationTime").alias("file"), "length")
                .agg(F.count("*"), F.sum("length"), F.bit_xor("file"), F.bit_xor(F.xxhash64("file"))).first())
     text = "|".join(map(str, listing))
