@@ -48,7 +48,10 @@ def numbered(pieces: list[str]) -> dict[str, int]:
 def words_of(text: str | None) -> list[str]:
     """Words of letters in small letters, each with a mark at its start; long ones in parts of ``LONGEST_PART``."""
     out = []
-    for word in _WORD.findall((text or "").lower()):
+    words = _WORD.findall((text or "").lower())
+    if not all(map(str.isalpha, words)):  # signs such as ½ count as word characters but aren't letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+    for word in words:
         word = f"▁{word}"
         out += [word] if len(word) <= LONGEST_PART else [word[i:i + LONGEST_PART] for i in range(0, len(word), LONGEST_PART)]
     return out

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pubtrace.llm.columns import free_name
 from pubtrace.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -121,14 +122,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: columns of ``docs``, a row for each copy, with ``shard`` and ``place``; texts cut as drawn.
 
-    Rows are partitioned by shard and sorted by place. Columns of ``docs`` named like these two are replaced.
+    Rows are partitioned by shard and sorted by place. Columns of ``docs`` named like these two are replaced. A column
+    ``n_chars`` follows the cut texts.
     """
-    drawn = mix_sources(docs, **options).filter(F.size("draws") > 0).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("draws").alias("_draw"))
+    key, size, draw = (free_name(docs, name) for name in ("_id", "_size", "_draw"))
+    drawn = mix_sources(docs, **options).filter(F.size("draws") > 0).select(F.col("doc_id").alias(key), F.col("size").alias(size), F.explode("draws").alias(draw))
     pieces = F.regexp_extract_all(F.col("text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.when(F.col("_draw.words") < F.col("_size"), F.array_join(F.slice(pieces, F.lit(1), F.col("_draw.words").cast("int")), "")).otherwise(F.col("text"))
-    return (docs.join(drawn, F.col("doc_id") == F.col("_id"))
-            .withColumns({"text": cut, "shard": F.col("_draw.shard"), "place": F.col("_draw.place")}).drop("_id", "_size", "_draw")
-            .repartition("shard", F.pmod("place", F.lit(64))).sortWithinPartitions("shard", "place"))
+    words = F.col(f"{draw}.words")
+    cut = F.when(words < F.col(size), F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")).otherwise(F.col("text"))
+    mixed = (docs.join(drawn, F.col("doc_id") == F.col(key)).withColumn("text", cut)
+             .withColumns({"shard": F.col(f"{draw}.shard"), "place": F.col(f"{draw}.place")}))
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.when(words < F.col(size), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return mixed.drop(key, size, draw).repartition("shard", F.pmod("place", F.lit(64))).sortWithinPartitions("shard", "place")
 
 
 def words_taken(spark: SparkSession, data_dir: str) -> DataFrame:
