@@ -1,9 +1,9 @@
 """Benchmark decontamination by spaced seeds: finds test passages in training texts, also with words changed.
 
 A seed is the hash of some of the words in a short window; a mask says which, and the words in its gaps may
-differ. Seeds of the benchmark and of the training texts are joined. A small filter with a fixed number of
-bits, made from the benchmark's seeds, first removes nearly all training seeds that can't match. Around each
-match the two passages are then compared word by word.
+differ. Seeds of the benchmark and of the training texts are joined. A small filter, made from the benchmark's
+seeds, first removes nearly all training seeds that can't match. Around each match the two passages are then
+compared word by word.
 """
 
 from __future__ import annotations
@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 from pubtrace.llm.words import Texts, mix, slices
 from pubtrace.session import materialize
 
-#: Places in a window whose words count.
-MASKS = ((0, 1, 2, 4, 5, 7, 9), (0, 2, 3, 5, 6, 8, 9), (0, 1, 3, 6, 7, 8, 10))
-FILTER_BITS = 24
+#: Places in a window whose words count. Wherever a fifth of the words of a passage of 13 to 20 words is changed, one of them fits.
+MASKS = ((0, 1, 2, 3, 5, 7), (0, 1, 3, 4, 5, 6), (0, 1, 3, 4, 7, 9), (0, 2, 7, 8, 9, 10))
+#: For items that are shorter than every mask.
+SHORT_MASK = (0, 1, 2, 3, 4)
+SHORT_WORDS = min(mask[-1] for mask in MASKS)
+#: The filter has 2**20 to 2**28 bits (32 MB), and about 16 for each seed in between.
+LEAST_BITS, MOST_BITS = 20, 28
 
 
-def seeds(texts: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and value of every seed of ``texts``, from the hashes of their words."""
+def seeds(texts: Texts, hashes: np.ndarray, short: bool) -> tuple[np.ndarray, np.ndarray]:
+    """First word and value of every seed of ``texts``, from the hashes of their words; ``short`` adds those for short items."""
     places, values = [], []
-    for number, mask in enumerate(MASKS, 1):
+    for number, mask in enumerate((*MASKS, SHORT_MASK) if short else MASKS, 1):
         n = len(hashes) - mask[-1]
         if n > 0:
             value = np.full(n, number, np.uint64)
@@ -39,16 +43,19 @@ def seeds(texts: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(places), np.concatenate(values)) if places else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
-def _slots(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return values >> np.uint64(64 - FILTER_BITS), (values >> np.uint64(8)) & np.uint64((1 << FILTER_BITS) - 1)
+def _slots(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return values >> np.uint64(64 - width), (values >> np.uint64(8)) & np.uint64((1 << width) - 1)
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for t in slices(batch.column(1)):
             hashes = t.hashes(fold_case=True)
-            places, values = seeds(t, hashes)
+            places, values = seeds(t, hashes, short=True)
             first = np.searchsorted(t.text_of, np.arange(len(t) + 1))
+            masked = len(places) - max(0, int((np.diff(first) - SHORT_MASK[-1]).clip(0).sum()))
+            used = (np.arange(len(places)) < masked) | (np.diff(first)[t.text_of[places]] <= SHORT_WORDS)
+            places, values = places[used], values[used]
             words = pa.ListArray.from_arrays(first.astype(np.int32), pa.array(hashes.view(np.int64)))
             order = np.argsort(t.text_of[places], kind="stable")
             places, values = places[order], values[order]
@@ -58,24 +65,26 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _seed_filter(found: DataFrame) -> np.ndarray:
-    """Bits set by the seeds, in words of 64: at most 2**18 rows come to the driver, whatever the benchmark's size."""
-    slots = F.explode(F.array(F.shiftrightunsigned("seed", 64 - FILTER_BITS), F.shiftright("seed", 8).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))))
+    """Bits set by the seeds, in words of 64: at most 2**22 rows come to the driver, whatever the benchmark's size."""
+    width = min(MOST_BITS, max(LEAST_BITS, (16 * found.count()).bit_length()))
+    slots = F.explode(F.array(F.shiftrightunsigned("seed", 64 - width), F.shiftright("seed", 8).bitwiseAND(F.lit((1 << width) - 1))))
     rows = found.select(slots.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("bits")).toPandas()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    out = np.zeros(1 << (width - 6), np.uint64)
     out[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
     return out
 
 
-def _suspects(batches: Iterator[pa.RecordBatch], bits: np.ndarray, margin: int) -> Iterator[pd.DataFrame]:
+def _suspects(batches: Iterator[pa.RecordBatch], bits: np.ndarray, margin: int, short: bool) -> Iterator[pd.DataFrame]:
     """Stretches of training texts around seeds that pass the filter, with those seeds."""
+    width = (64 * len(bits)).bit_length() - 1
     for batch in batches:
         ids, rows = batch.column(0), []
         for t in slices(batch.column(1)):
             hashes = t.hashes(fold_case=True)
-            places, values = seeds(t, hashes)
+            places, values = seeds(t, hashes, short)
             inside = np.ones(len(values), bool)
-            for slot in _slots(values):
+            for slot in _slots(values, width):
                 inside &= (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
             order = np.flatnonzero(inside)[np.argsort(places[inside], kind="stable")]
             if not len(order):
@@ -119,16 +128,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, equ
 
     Reported are overlaps of at least ``least_words`` words, or the whole item if it is shorter, of which
     ``equal_share`` are equal; the longest of each pair is returned as first_word, n_words and n_equal. Case
-    doesn't count. Null and empty texts have no overlaps, nor have items of fewer words than the shortest
-    mask spans (10). Other columns are ignored.
+    doesn't count. Items of five or six words are only found with five equal words in a row. Shorter items are
+    never searched for, since clean texts hold them too. Null and empty texts have no overlaps. Other columns are
+    ignored.
     """
     items = materialize(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         _item_seeds, "item_id long, words array<long>, seeds array<struct<at:int,seed:long>>"), "items")
     known = items.select("item_id", F.inline("seeds"))
     bits = docs.sparkSession.sparkContext.broadcast(_seed_filter(known))
-    margin = (items.agg(F.max(F.size("words"))).first()[0] or 0) + MASKS[-1][-1] + 1
+    length = F.size("words")
+    longest, short = items.agg(F.max(length), F.max(length.between(len(SHORT_MASK), SHORT_WORDS))).first()
+    margin = (longest or 0) + MASKS[-1][-1] + 1
     near = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        lambda batches: _suspects(batches, bits.value, margin), "doc_id long, start long, words array<long>, seeds array<struct<at:int,seed:long>>"), "suspects")
+        lambda batches: _suspects(batches, bits.value, margin, bool(short)), "doc_id long, start long, words array<long>, seeds array<struct<at:int,seed:long>>"), "suspects")
     hits = near.select("doc_id", "start", F.inline("seeds")).withColumnRenamed("at", "place")
     pairs = hits.join(known, "seed").select("doc_id", "start", "item_id", (F.col("place") - F.col("at")).alias("shift")).distinct()
 
