@@ -34,21 +34,28 @@ def chat_windows(turns: DataFrame, budget: int = 2_048, history: int = 256) -> D
     """Format ``turns`` (conv_id, turn, role, text; other columns are ignored) into windows.
 
     Returns conv_id, window (from 0), formatted, n_repeated (turns at its start that an earlier window has
-    as its own), and loss (spans of ``formatted``, end exclusive). A span takes turns that begin within half
-    the budget, so a window keeps to the budget unless one turn has more than the rest leaves free; such a
-    turn stays whole. Null roles and texts count as empty; turns of equal number go by role, then text, and
+    as its own), and loss (spans of ``formatted``, end exclusive). The budget, less the system turn and the
+    history, is the room for a window's own turns. The running sum of tokens is cut into stretches of that
+    length; a turn across a cut opens the later stretch if all its turns fit, or else has a window of its own.
+    So only a turn that is longer than the room takes a window over the budget, and it stays whole. A system
+    turn that leaves little room shortens the history; one of ``budget`` tokens or more is repeated all the same,
+    and the room is then ``budget``. Null roles and texts count as empty; turns of equal number go by role, then text, and
     repeated rows stay. Texts are only ever gathered by window.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
-    stride = max(1, budget // 2)
-    history = min(history, stride)
     tokens = F.regexp_count("text", F.lit(TOKEN)) + TURN_TOKENS
     rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("n", F.row_number().over(order))
             .withColumn("is_system", (F.col("n") == 1) & (F.col("role") == "system"))
+            .withColumn("left", budget - F.first(F.when(F.col("is_system"), tokens).otherwise(0)).over(order))
+            .withColumn("history", F.greatest(F.lit(0), F.least(F.lit(history), F.floor(F.col("left") / 2))))
+            .withColumn("room", F.when(F.col("left") > 0, F.col("left") - F.col("history")).otherwise(max(1, budget)))
             .withColumn("tokens", F.when(F.col("is_system"), 0).otherwise(tokens).cast("long"))
             .withColumn("before", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
-            .withColumn("span", F.floor(F.col("before") / stride)))
+            .withColumn("stretch", F.floor(F.greatest(F.col("before") + F.col("tokens") - 1, F.lit(0)) / F.col("room"))))
+    # Only the first turn of a stretch can begin before it.
+    apart = (F.sum("tokens").over(Window.partitionBy("conv_id", "stretch")) > F.col("room")) & (F.col("before") >= F.col("stretch") * F.col("room"))
+    rows = rows.withColumn("span", 2 * F.col("stretch") + apart.cast("long"))
     follow, back = Window.partitionBy("conv_id").orderBy("n"), Window.partitionBy("conv_id").orderBy(F.desc("n"))
     opens = F.coalesce(F.col("span") != F.lag("span").over(follow), F.lit(True))
     rows = (rows.withColumn("opens", opens)
@@ -56,7 +63,7 @@ def chat_windows(turns: DataFrame, budget: int = 2_048, history: int = 256) -> D
             .withColumn("next", F.last(F.when(F.col("opens"), F.struct("span", "before")), ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))))
     own = F.struct("span", F.lit(False).alias("repeated"), "system")
     again = F.struct(F.col("next.span").alias("span"), F.lit(True).alias("repeated"), F.lit(None).cast("string").alias("system"))
-    repeats = F.col("next").isNotNull() & ~F.col("is_system") & (F.col("next.before") - F.col("before") <= history)
+    repeats = F.col("next").isNotNull() & ~F.col("is_system") & (F.col("next.before") - F.col("before") <= F.col("history"))
     placed = rows.withColumn("_at", F.explode(F.when(repeats, F.array(own, again)).otherwise(F.array(own))))
     role = F.regexp_replace(escape(F.col("role")), "\n", BREAK)
     head, body = F.concat(F.lit(START), role, F.lit("\n")), escape(F.col("text"))
