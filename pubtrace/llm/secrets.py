@@ -1,17 +1,20 @@
 """Secret scans: known shapes, and any other long string that is as random as a key.
 
 Known shapes are assignments to names such as ``password``, cloud access keys and long hexadecimal
-strings. Beyond them, each long token whose characters fit an encoding (hexadecimal, base 32, base 64)
-goes through three tests against the assumption that a person wrote it: a chi-squared test for even use
-of the alphabet, a runs test for changes between kinds of characters, and the serial correlation of
-neighbouring characters. Their combined significance is compared with a limit that keeps the share of
-written tokens among the findings below a given rate over the whole table; longer tokens, on which the
-tests have more to go by, get a larger part of it.
+strings. Beyond them, each long token whose characters fit an encoding (hexadecimal, base 32, 36, 62 or 64;
+the first three in either case) goes through three tests: a chi-squared test for even use of the alphabet, a
+runs test for changes between kinds of characters, and the serial correlation of neighbouring characters. For
+each encoding it is known what random keys and what written names give. The tests ask how far a token is from
+written ones, and count by how far apart the two are in that encoding and length. The joint significance is
+compared with a limit that keeps the share of written tokens among the findings below a given rate over the
+whole table; longer tokens, on which the tests have more to go by, get a larger part of it.
 """
 
 from __future__ import annotations
 
-from math import log10, sqrt
+from collections.abc import Callable
+from math import e, log10
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,22 +32,64 @@ KINDS = tuple(kind for kind, *_ in KNOWN) + ("random",)
 #: A long run of such characters with a digit in it, from its start.
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
-#: What written names and words show: chance that two characters are equal, that the next is of another kind, and serial correlation.
-WRITTEN_EQUAL, WRITTEN_CHANGE, WRITTEN_SERIAL = 0.06, 0.15, 0.4
+#: Letters that are rare in written words: random keys use them as often as others.
+RARE, RARE_WRITTEN = "JQXZKVWYjqxzkvwy", 0.05
+
+
+class Encoding(NamedTuple):
+    """Shares that the tests go by: of equal pairs, rare letters and changes of kind in random keys; of equal pairs and changes, and the serial correlation, in written names."""
+
+    pattern: str
+    equal: float
+    rare: float
+    changes: float
+    written_equal: float
+    written_changes: float
+    written_serial: float
+
+
+#: The first that fits counts.
+ENCODINGS = (
+    Encoding(r"^(?:[0-9A-F]+|[0-9a-f]+)$", 1 / 16, 0.0, 0.47, 1 / 16, 0.10, 0.4),
+    Encoding(r"^(?:[A-Z2-7]+|[a-z2-7]+)=*$", 1 / 32, 8 / 32, 0.30, 0.06, 0.10, 0.4),
+    Encoding(r"^(?:[A-Z0-9]+|[a-z0-9]+)$", 1 / 36, 8 / 36, 0.40, 0.06, 0.10, 0.4),
+    Encoding(r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]+$", 1 / 62, 16 / 62, 0.62, 0.045, 0.33, 0.2),
+    Encoding(r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+=*$", 1 / 64, 16 / 64, 0.63, 0.045, 0.34, 0.0),
+)
+#: Places between characters of different kinds: capitals, small letters, others.
+CHANGE = r"(?<=[A-Z])(?![A-Z]|$)|(?<=[a-z])(?![a-z]|$)|(?<=[^A-Za-z])(?=[A-Za-z])"
+#: Matches whose places are summed up together, so that the time for a text grows with its matches, not with their square.
+PIECE = 256
 MOST_BINS = 3_000
 SPAN = "struct<start:int,rank:int,end:int>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _located(text: Column, pattern: str, rank: int, group: int, least: int) -> Column:
     """Places of all matches whose ``group`` has ``least`` characters: what lies between matches gives their starts."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     hits, measured = (F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(g)), F.length) for g in (0, group))
     steps = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), measured.alias("measured"))
     none = F.expr(f"CAST(array() AS array<{SPAN}>)")
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda done, s: F.struct(
-        (done["at"] + s["gap"] + F.coalesce(s["hit"], F.lit(0))).alias("at"),
-        F.when(s["measured"] >= least, F.concat(done["spans"], F.array(F.struct((done["at"] + s["gap"]).alias("start"), F.lit(rank).alias("rank"), (done["at"] + s["gap"] + s["hit"]).alias("end")))))
-        .otherwise(done["spans"]).alias("spans")), lambda done: done["spans"])
+
+    def place(done: Column, s: Column) -> Column:
+        start = done["at"] + s["gap"]
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + s["hit"]).alias("end"))
+        return F.struct((start + F.coalesce(s["hit"], F.lit(0))).alias("at"), F.when(s["measured"] >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+
+    def places(steps: Column) -> Column:
+        def piece(done: Column, k: Column) -> Column:
+            part = F.aggregate(F.slice(steps, k * PIECE + 1, F.lit(PIECE)), F.struct(done["at"].alias("at"), none.alias("spans")), place)
+            return F.aggregate(F.array(part), done, lambda d, p: F.struct(p["at"].alias("at"), F.concat(d["pieces"], F.array(p["spans"])).alias("pieces")))
+
+        start = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<array<{SPAN}>>)").alias("pieces"))
+        return F.aggregate(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / PIECE).cast("int")), start, piece, lambda done: F.flatten(done["pieces"]))
+
+    found = _once(steps, places)
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
@@ -53,32 +98,55 @@ def known_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(_located(text, pattern, rank, group, least) for rank, (_, pattern, group, least) in enumerate(KNOWN))))
 
 
+def _measures(bare: Column, chars: Column) -> Column:
+    """What the tests look at: length, equal pairs, rare letters, changes of kind and serial correlation."""
+    n = F.length(bare).cast("double")
+    squares = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda total, c: total + F.pow(F.size(F.filter(chars, lambda x: x == c)).cast("double"), F.lit(2.0)))
+    rare = n - F.length(F.translate(bare, RARE, ""))
+
+    def serial(values: Column) -> Column:
+        spread = F.aggregate(values, F.lit(0.0), lambda a, v: a + v * v)
+        together = F.aggregate(F.zip_with(F.slice(values, F.lit(2), F.size(values)), F.slice(values, F.lit(1), F.size(values) - 1), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        return together / F.greatest(spread, F.lit(1e-9))
+
+    places = F.transform(chars, lambda c: F.instr(F.lit(ALPHABET), c).cast("double"))
+    centred = _once(places, lambda values: _once(F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / n, lambda mean: F.transform(values, lambda v: v - mean)))
+    return F.struct(n.alias("n"), ((squares - n) / 2).alias("equal"), rare.alias("rare"), F.regexp_count(bare, F.lit(CHANGE)).alias("changes"), _once(centred, serial).alias("serial"))
+
+
+def _distance(known: Encoding, seen: Column) -> Column:
+    """How many standard deviations the tests together are from a written name, towards a random key."""
+    n = seen["n"]
+    pairs = n * (n - 1) / 2
+
+    def distances(equal: Column, rare: Column, changes: Column, serial: Column) -> list[Column]:
+        # Chi-squared against an even alphabet grows with the number of equal pairs. In short tokens single characters
+        # are too few for it to tell much, so all rare letters together are tested as well.
+        return [(pairs * known.written_equal - equal) / F.sqrt(pairs * known.written_equal),
+                2 * (F.sqrt(rare + 0.375) - F.sqrt(n * RARE_WRITTEN + 0.375)) if known.rare else F.lit(0.0),
+                (changes - (n - 1) * known.written_changes) / F.sqrt((n - 1) * known.written_changes * (1 - known.written_changes)),
+                (known.written_serial - serial) * F.sqrt(n)]
+
+    weights = F.array(*distances(pairs * known.equal, n * known.rare, (n - 1) * known.changes, F.lit(0.0)))
+    tests = F.array(*distances(seen["equal"], seen["rare"], seen["changes"], seen["serial"]))
+    return _once(weights, lambda w: F.aggregate(F.zip_with(tests, w, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b) / F.sqrt(F.aggregate(w, F.lit(0.0), lambda a, b: a + b * b)))
+
+
 def _significance(token: Column) -> Column:
     """Minus log10 of the chance that a written token looks as random, or null where no encoding fits."""
-    chars = F.filter(F.split(F.replace(token, F.lit("=")), ""), lambda c: c != "")
-    n = F.size(chars).cast("double")
-    values = F.transform(chars, lambda c: F.instr(F.lit(ALPHABET), c).cast("double"))
-    kinds = F.transform(values, lambda v: F.when(v <= 26, 0).when(v <= 52, 1).otherwise(2))
-    counts = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda total, c: total + F.pow(F.size(F.filter(chars, lambda x: x == c)).cast("double"), F.lit(2.0)))
-    # Chi-squared against an even alphabet grows with the number of equal pairs, which written text has more of.
-    expected = n * (n - 1) / 2 * WRITTEN_EQUAL
-    even = (expected - (counts - n) / 2) / F.sqrt(expected)
-    changes = F.aggregate(F.zip_with(F.slice(kinds, F.lit(2), F.size(kinds)), F.slice(kinds, F.lit(1), F.size(kinds) - 1), lambda a, b: (a != b).cast("double")), F.lit(0.0), lambda a, b: a + b)
-    runs = (changes - (n - 1) * WRITTEN_CHANGE) / F.sqrt((n - 1) * WRITTEN_CHANGE * (1 - WRITTEN_CHANGE))
-    mean = F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / n
-    spread = F.aggregate(values, F.lit(0.0), lambda a, v: a + (v - mean) * (v - mean))
-    together = F.aggregate(F.zip_with(F.slice(values, F.lit(2), F.size(values)), F.slice(values, F.lit(1), F.size(values) - 1), lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), lambda a, b: a + b)
-    serial = (WRITTEN_SERIAL - together / F.greatest(spread, F.lit(1e-9))) * F.sqrt(n)
-    z = F.greatest((even + runs + serial) / sqrt(3), F.lit(0.0))
-    encoded = (token.rlike("^[0-9A-F]+$") | token.rlike("^[A-Z2-7]+=*$") | (token.rlike("[a-z]") & token.rlike("[A-Z]"))) & token.rlike("[0-9]") & token.rlike("[A-Za-z]")
-    return F.when(encoded, log10(2) + z * z / 2 * log10(2.718281828459045))
+    bare = F.replace(token, F.lit("="))
+    seen = _once(F.filter(F.split(bare, ""), lambda c: c != ""), lambda chars: _measures(bare, chars))
+    z = _once(seen, lambda seen: F.coalesce(*(F.when(token.rlike(known.pattern), _distance(known, seen)) for known in ENCODINGS)))
+    # Half of exp(-z^2 / 2) bounds the normal distribution's tail.
+    level = _once(z, lambda z: F.when(z.isNotNull(), log10(2) + F.pow(F.greatest(z, F.lit(0.0)), F.lit(2.0)) / 2 * log10(e)))
+    return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), level)
 
 
 def tested_tokens(text: Column) -> Column:
     """Long tokens that fit an encoding: start, rank, end and ``level``, their significance with its bonus for length."""
     found = F.transform(_located(text, TOKEN, len(KNOWN), 0, 20), lambda s: F.struct(
         s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"),
-        (_significance(F.substr(text, s["start"] + 1, s["end"] - s["start"])) + F.log10((s["end"] - s["start"]) / 40.0)).alias("level")))
+        (_once(F.substr(text, s["start"] + 1, s["end"] - s["start"]), _significance) + F.log10((s["end"] - s["start"]) / 40.0)).alias("level")))
     return F.filter(found, lambda s: s["level"].isNotNull())
 
 
