@@ -24,8 +24,8 @@ MASKS = ((0, 1, 2, 3, 5, 7), (0, 1, 3, 4, 5, 6), (0, 1, 3, 4, 7, 9), (0, 2, 7, 8
 #: For items that are shorter than every mask.
 SHORT_MASK = (0, 1, 2, 3, 4)
 SHORT_WORDS = min(mask[-1] for mask in MASKS)
-#: The filter has 2**20 to 2**28 bits (32 MB), and about 16 for each seed in between.
-LEAST_BITS, MOST_BITS = 20, 28
+#: The filter has 2**24 to 2**28 bits (32 MB), and at least 128 for each seed in between, so that few other seeds pass.
+LEAST_BITS, MOST_BITS = 24, 28
 
 
 def seeds(texts: Texts, hashes: np.ndarray, short: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +66,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _seed_filter(found: DataFrame) -> np.ndarray:
     """Bits set by the seeds, in words of 64: at most 2**22 rows come to the driver, whatever the benchmark's size."""
-    width = min(MOST_BITS, max(LEAST_BITS, (16 * found.count()).bit_length()))
+    width = min(MOST_BITS, max(LEAST_BITS, (128 * found.count()).bit_length()))
     slots = F.explode(F.array(F.shiftrightunsigned("seed", 64 - width), F.shiftright("seed", 8).bitwiseAND(F.lit((1 << width) - 1))))
     rows = found.select(slots.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("bits")).toPandas()
