@@ -1,12 +1,12 @@
 """Connected components of a bipartite graph given as an edge table.
 
-Min-label propagation with pointer jumping: every node starts with its own id as label; each
-round every key takes the smallest label of its nodes, every node the smallest label of its
-keys, and then the label of its label (labels are node ids of the same component, so this
-jump halves the remaining distance along a chain). Rounds grow with the logarithm of the
-longest chain rather than its length. All steps are joins and partial aggregations, so a key
-linking a huge group is reduced map-side. Labels are written to the checkpoint folder every
-round, and the loop ends when no label changes.
+A key held by one node links nothing and drops out at once; every other key links its nodes to
+the smallest of them. The links are then contracted: each round every node merges into the
+first node of its neighbourhood, and links inside a merged group vanish. The order of nodes is
+shuffled anew each round, so a chain halves whatever its ids are, and the tables shrink from
+round to round. The rounds therefore grow with the logarithm of the longest chain, and all of
+them together move little more than the first. Nodes with very many links are joined over
+salted sub-keys.
 """
 
 from __future__ import annotations
@@ -14,36 +14,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pubtrace.operators.skew import HOT_SHARE, salted_join
 from pubtrace.session import checkpoint_dir, materialize
 
 
 SALTS = 16
+# A key or node with fewer rows is no load for a single task.
+HOT_ROWS = 10_000
 
 
-def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
-    """``(node, component)``: component is the smallest node id in the node's component."""
+def connected_components(edges: DataFrame, node: str, key: str, alone: bool = True) -> DataFrame:
+    """``(node, component)``: component is the smallest node id in the node's component.
+
+    Without ``alone``, nodes that are linked to no other are left out. ``edges`` is read two or three
+    times, so an expensive table should be stored first.
+    """
     checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
-        F.col("n").isNotNull() & F.col("k").isNotNull()).distinct()
-    e = materialize(e, "edges", columnar=False)
-    salt = F.pmod(F.xxhash64("n"), F.lit(SALTS)).cast("int")
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    salts, changed = F.array(*map(F.lit, range(SALTS))), True
-    # Labels only ever fall, so the rounds end by themselves.
-    while changed:
-        key_label = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label")).withColumn("salt", F.explode(salts))
-        spread = (e.withColumn("salt", salt).join(key_label, ["k", "salt"]).groupBy("n").agg(F.min("label").alias("new_label"))
-                  .join(labels, "n")
-                  .select("n", F.least("label", "new_label").alias("label"), F.col("label").alias("old")))
-        # Pointer jump: take the label's own label (every label is a node of the same component).
-        # Many nodes share a label, so each label is looked up once and spread over salts.
-        parent = (spread.select("label").distinct().join(spread.select(F.col("n").alias("label"), F.col("label").alias("parent_label")), "label")
-                  .withColumn("salt", F.explode(salts)))
-        jumped = spread.withColumn("salt", salt).join(parent, ["label", "salt"]).select(
-            "n", F.least("label", "parent_label").alias("label"), "old")
-        # Written each round: cuts the growing lineage and survives lost executors.
-        new = materialize(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"),
-                          "labels", columnar=False)
-        changed = new.where("changed").limit(1).count() > 0
-        labels = new.select("n", "label")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(F.col("n").isNotNull() & F.col("k").isNotNull())
+    merges, links = [], materialize(_links(e), "links", columnar=False)
+    while n_links := links.count():
+        merge = materialize(_merge(links, len(merges)), "merges", columnar=False)
+        hot = _hot(merge, "n", n_links)
+        for end in ("a", "b"):
+            to = merge.select(F.col("n").alias("_n"), F.col("into").alias("_into"))
+            links = _join(links, to, end, "_n", "inner", hot).withColumn(end, F.col("_into")).drop("_n", "_into")
+        links = materialize(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                            "links", columnar=False)
+        merges.append(merge)
+    found = _followed(merges) if merges else e.select("n", F.col("n").alias("component")).limit(0)
+    if alone:
+        found = e.select("n").distinct().join(found, "n", "left").withColumn("component", F.coalesce("component", "n"))
+    return found.select(F.col("n").alias(node), F.col("component"))
+
+
+def _links(e: DataFrame) -> DataFrame:
+    """``(a, b)``: every node ``b`` of a shared key with the key's smallest node ``a``."""
+    shared = materialize(e.groupBy("k").agg(F.min("n").alias("a"), F.max("n").alias("last"), F.count(F.lit(1)).alias("n_links"))
+                         .where("a < last").select(F.col("k").alias("_k"), "a", "n_links"), "keys", columnar=False)
+    total = shared.agg(F.sum("n_links")).first()[0] or 0
+    joined = _join(e, shared.drop("n_links"), "k", "_k", "inner", _hot(shared, "_k", total))
+    return joined.where("a < n").select("a", F.col("n").alias("b")).distinct()
+
+
+def _merge(links: DataFrame, round_number: int) -> DataFrame:
+    """``(n, into, n_links)``: for each linked node the first node among itself and its neighbours."""
+    def place(name: str):
+        # Keys link their nodes to the smallest one, so the first round takes nodes as they are sorted.
+        return F.struct((F.xxhash64(F.lit(round_number), name) if round_number else F.lit(0).cast("long")).alias("order"), F.col(name).alias("n"))
+
+    both = links.select(F.inline(F.array(F.struct(F.col("a").alias("n"), F.col("b").alias("other")),
+                                         F.struct(F.col("b").alias("n"), F.col("a").alias("other")))))
+    first = both.groupBy("n").agg(F.min(place("other")).alias("first"), F.count(F.lit(1)).alias("n_links"))
+    return first.select("n", F.least("first", place("n"))["n"].alias("into"), "n_links")
+
+
+def _followed(merges: list[DataFrame]) -> DataFrame:
+    """``(n, component)``: where each node ends up after all merges, named by the smallest node that ends there."""
+    end = merges[-1].select("n", F.col("into").alias("end"))
+    for merge in reversed(merges[:-1]):
+        end = merge.join(end.select(F.col("n").alias("into"), "end"), "into", "left").select("n", F.coalesce("end", "into").alias("end"))
+    end = materialize(end, "ends", columnar=False)
+    groups = materialize(end.groupBy("end").agg(F.min("n").alias("component"), F.count(F.lit(1)).alias("n_links"))
+                         .withColumnRenamed("end", "_end"), "components", columnar=False)
+    hot = _hot(groups, "_end", groups.agg(F.sum("n_links")).first()[0] or 0)
+    return _join(end, groups.drop("n_links"), "end", "_end", "inner", hot).select("n", "component")
+
+
+def _hot(counted: DataFrame, key: str, total: int) -> list:
+    """The keys with a large share of ``total`` rows, at most ``2 / HOT_SHARE``."""
+    if total < HOT_ROWS:
+        return []
+    return [r[0] for r in counted.where(F.col("n_links") >= max(HOT_ROWS, HOT_SHARE * total)).select(key).collect()]
+
+
+def _join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str, hot: list) -> DataFrame:
+    if hot:
+        return salted_join(big, small, big_key, small_key, how, hot)
+    return big.join(small, big[big_key] == small[small_key], how)

@@ -16,6 +16,7 @@ from pubtrace.operators.graph import connected_components
 from pubtrace.operators.relational import first_per_key, remap_keys
 from pubtrace.operators.sequence import number_rows
 from pubtrace.plans.registrations import shared_numbers
+from pubtrace.session import materialize
 
 
 def duplicate_map(registrations: DataFrame, trials: DataFrame, preference=REGISTRY_PREFERENCE) -> DataFrame:
@@ -65,7 +66,7 @@ def deduplicate_results(results: DataFrame, dmap: DataFrame, hot: list = ()) ->
 
 def duplicate_clusters(registrations: DataFrame, trials: DataFrame, preference=REGISTRY_PREFERENCE) -> DataFrame:
     """Trials linked through shared numbers, chains of any length, with one primary per cluster."""
-    edges = shared_numbers(registrations).select("id", "trn")
+    edges = materialize(shared_numbers(registrations).select("id", "trn"), "shared_numbers", columnar=False)
     labels = connected_components(edges, "id", "trn")
     members = (labels.join(trials.select("id", "trialid"), "id")
                .withColumn("_pref", registry_rank(registry_of(F.col("trialid")), preference)))

@@ -170,6 +170,35 @@ def test_connected_components_follow_chains(spark):
     assert got["t9"] == got["t8"] == "t8" and got["t7"] == "t7"
 
 
+def test_connected_components_of_long_chains_and_large_groups(spark, monkeypatch):
+    monkeypatch.setattr("pubtrace.operators.graph.HOT_ROWS", 50)
+    chain = [(n, f"c{n // 2}") for n in range(100, 301)] + [(n + 1, f"d{n // 2}") for n in range(100, 300, 2)] + [(n + 1, f"d{n // 2 + 1}") for n in range(100, 300)]
+    group = [(n, "hot") for n in range(1000, 1400)] * 2
+    edges = spark.createDataFrame(chain + group + [(5, "alone"), (None, "c50"), (6, None)], "id long, trn string")
+    expected = {n: 100 for n, _ in chain} | {n: 1000 for n, _ in group}
+    assert {r["id"]: r["component"] for r in connected_components(edges, "id", "trn", alone=False).collect()} == expected
+    assert {r["id"]: r["component"] for r in connected_components(edges, "id", "trn").collect()} == expected | {5: 5}
+
+
+def test_connected_components_shuffle_rows_in_proportion_to_the_links(spark, monkeypatch):
+    # Keys that link nothing take no part in any round, and each round has fewer links than the one before.
+    from pubtrace.operators import graph
+
+    sizes = []
+
+    def counted(df, name, columnar=True):
+        stored = df.localCheckpoint()
+        sizes.append((name, stored.count()))
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    edges = spark.range(3000).selectExpr("id", "explode(array(concat('own', id), concat('pair', id div 2), concat('next', (id + 1) div 2))) AS trn").where("id < 400 OR trn LIKE 'own%'")
+    assert connected_components(edges, "id", "trn", alone=False).where("component = 0").count() == 400
+    links = [n for name, n in sizes if name == "links"]
+    assert links[0] == 399 and links[-1] == 0 and sum(links) < 4 * 399
+    assert max(n for _, n in sizes) <= 400
+
+
 def test_number_rows_window_and_sliced_paths_agree(spark):
     # One hot group holding most rows, plus small groups.
     df = spark.createDataFrame([("hot" if k % 4 else f"g{k % 7}", k) for k in range(300)], "g string, v int")
