@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubtrace.functions.values import complete_partial_date
 from pubtrace.operators.graph import connected_components
+from pubtrace.session import materialize
 
 
 def publication_records(manual: DataFrame, verified: DataFrame) -> DataFrame:
@@ -26,28 +27,29 @@ def publication_records(manual: DataFrame, verified: DataFrame) -> DataFrame:
 def catalogue(manual: DataFrame, verified: DataFrame) -> DataFrame:
     """One row per publication: records that share a DOI or a PMID, through chains of any length.
 
-    Records are first counted per pair of DOI and PMID, before any shuffle of single records, so a paper with very
-    many records is as small as any other. The pairs are the nodes of a graph whose keys are the identifiers.
-    A record without either identifier is a publication of its own.
+    Records are first counted per DOI, PMID and trial number, before any shuffle of single records, so a paper with
+    very many records is as small as any other. These entries are the nodes of a graph whose keys are the identifiers.
+    An entry that shares neither identifier is a publication as it stands, and so is a record without identifiers.
     """
     records = publication_records(manual, verified)
-    counted = [F.count(F.lit(1)).alias("n_records"), F.min("published").alias("first_publication")]
     named = F.col("doi").isNotNull() | F.col("pmid").isNotNull()
-    # The length in front keeps pairs apart whatever characters their identifiers hold.
-    pair = F.concat(F.coalesce(F.length("doi"), F.lit(-1)), F.lit(":"), F.coalesce("doi", F.lit("")), F.coalesce("pmid", F.lit("")),
-                    F.when(F.col("pmid").isNull(), "-").otherwise("+"))
+    # A record with two numbers has two entries, which its identifiers join again; it counts in the first.
+    numbered = records.where(named).select("doi", "pmid", "published", F.posexplode_outer("numbers").alias("place", "number"))
+    entries = materialize(numbered.groupBy("doi", "pmid", "number").agg(
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_records"), F.min("published").alias("first_publication"))
+        .withColumn("entry", F.monotonically_increasing_id()), "publications").where("entry IS NOT NULL")
     keys = F.array_compact(F.array(F.concat(F.lit("doi:"), "doi"), F.concat(F.lit("pmid:"), "pmid")))
-    pairs = records.where(named).groupBy("doi", "pmid").agg(*counted).withColumn("pair", pair)
-    papers = connected_components(pairs.select("pair", F.explode(keys).alias("key")), "pair", "key")
-    merged = pairs.join(papers, "pair").groupBy("component").agg(
+    papers = connected_components(entries.select("entry", F.explode(keys).alias("key")), "entry", "key", alone=False)
+    merged = entries.join(papers, "entry").groupBy("component").agg(
         F.min("doi").alias("doi"), F.min("pmid").alias("pmid"), F.sum("n_records").alias("n_records"),
-        F.count_distinct("doi").alias("n_dois"), F.count_distinct("pmid").alias("n_pmids"),
+        F.count_distinct("doi").alias("n_dois"), F.count_distinct("pmid").alias("n_pmids"), F.count_distinct("number").alias("n_trns"),
         F.min("first_publication").alias("first_publication"))
-    numbers = (records.where(named).select(pair.alias("pair"), F.explode("numbers").alias("number")).distinct().join(papers, "pair")
-               .groupBy("component").agg(F.count_distinct("number").alias("n_trns")))
-    columns = ["doi", "pmid", "n_records", "n_dois", "n_pmids", F.coalesce("n_trns", F.lit(0)).cast("long").alias("n_trns"),
-               "first_publication"]
-    alone = records.where(~named).select("doi", "pmid", F.lit(1).cast("long").alias("n_records"), F.lit(0).cast("long").alias("n_dois"),
-                                         F.lit(0).cast("long").alias("n_pmids"), F.size(F.array_distinct("numbers")).alias("n_trns"),
-                                         F.col("published").alias("first_publication"))
-    return merged.join(numbers, "component", "left").select(*columns).unionByName(alone.select(*columns))
+
+    def single(rows: DataFrame, n_trns: Column) -> DataFrame:
+        return rows.select("doi", "pmid", "n_records", *[F.col(c).isNotNull().cast("long").alias(f"n_{c}s") for c in ("doi", "pmid")],
+                           n_trns.cast("long").alias("n_trns"), "first_publication")
+
+    unshared = single(entries.join(papers, "entry", "left_anti"), F.col("number").isNotNull())
+    unnamed = single(records.where(~named).select("*", F.lit(1).cast("long").alias("n_records"), F.col("published").alias("first_publication")),
+                     F.size(F.array_distinct("numbers")))
+    return merged.select(*unshared.columns).unionByName(unshared).unionByName(unnamed)

@@ -97,3 +97,19 @@ def test_recovered_results_follow_any_number(spark):
         ("t1", "N1", "d1"): 1, ("t1", "N1", "d2"): 2, ("t3", "N3", "d2"): 2, (None, "N9", "d3"): 1, (None, "N8", "d4"): 1,
         ("t3", "N3", "d5"): 1, ("t4", "2020-000001-01", None): 1})
     assert {r["date_publication"] for r in got.collect()} == {dt.date(2020, 7, 1)}
+
+
+def test_papers_that_share_nothing_take_no_part_in_the_search_for_chains(spark, monkeypatch):
+    from pubtrace.operators import graph
+
+    stored, store = [], graph.materialize
+
+    def counted(df, *args, **kwargs):
+        stored.append(store(df, *args, **kwargs))
+        return stored[-1]
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    rows = [("T1", f"10.1/{n}", f"7{n}", None) for n in range(200)] + [("T2", "10.1/0", None, None)]
+    got = catalogue(spark.createDataFrame(rows, MANUAL), spark.createDataFrame([], VERIFIED))
+    assert got.count() == 200 and got.where("n_records = 2 AND n_trns = 2").count() == 1
+    assert max(df.count() for df in stored) == 2
