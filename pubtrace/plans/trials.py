@@ -51,15 +51,16 @@ def assemble_trials(ictrp: DataFrame, scrapes: DataFrame, manual_trials: DataFra
     """One row per platform record with every input column.
 
     EU platform numbers carry an ``EUCTR`` prefix and country suffix the registry pages lack,
-    so the scrape join uses a normalized temporary key. Several records may share a scrape.
+    so the scrape join uses a normalized temporary key. Several records may share a scrape. Numbers are
+    looked up without the records' other columns, which only the last join, by ``index``, moves.
     """
-    records = distinct_records(ictrp)
     ids = ids if ids is not None else surrogate_ids(ictrp)
-    trials = records.join(ids, "index").withColumn("_scrape_key", trial_join_key(F.col("trialid")))
+    found = distinct_records(ictrp.select("index", "trialid")).join(ids, "index").withColumn("_scrape_key", trial_join_key(F.col("trialid")))
     scrape = earliest_scrapes(scrapes).withColumnRenamed("trial_id", "_scrape_key") \
         .withColumn("registry_scraped", F.lit(True))
-    trials = trials.join(scrape, "_scrape_key", "left").drop("_scrape_key")
-    trials = trials.join(manual_screening(manual_trials), "trialid", "left")
+    found = found.join(scrape, "_scrape_key", "left").drop("_scrape_key")
+    found = found.join(manual_screening(manual_trials), "trialid", "left").drop("trialid")
+    trials = distinct_records(ictrp).join(found, "index")
     lead = ["id", "index", "trialid", "source_register"]
     return trials.select(*lead, *[c for c in trials.columns if c not in lead])
 

@@ -41,3 +41,19 @@ def test_scans_read_only_needed_columns(spark, data_root):
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
     assert schemas and all(s in ("ReadSchema: struct<trial_id:string>", "ReadSchema: struct<trialid:string>")
                            for s in schemas), schemas
+
+
+def test_wide_trial_rows_are_moved_once(spark, data_root):
+    from pubtrace.plans.trials import assemble_trials
+
+    inputs = Q.study(spark, f"{data_root}/sf0.001").inputs
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            assemble_trials(inputs.ictrp_trials, inputs.registry_scrapes, inputs.manual_trials).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [part for part in out.getvalue().split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert shuffles and sum("public_title" in part for part in shuffles) <= 1
