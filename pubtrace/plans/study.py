@@ -109,7 +109,9 @@ class Study:
 
     @cached_property
     def deduplicated_results(self) -> DataFrame:
-        return materialize(dedup.deduplicate_results(self.results, self.duplicate_map, self.hot_ids), "results")
+        """Results of primary trials. The narrow trial keys are re-pointed first, so the wide results are joined once."""
+        primaries = dedup.deduplicate_results(self.trial_keys, self.duplicate_map)
+        return materialize(results.link_results(self.latest_manual, self.inputs.verified_results, primaries, self.hot_trialids), "results")
 
     # --- cohort -----------------------------------------------------------------------------
     @cached_property

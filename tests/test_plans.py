@@ -57,3 +57,20 @@ def test_wide_trial_rows_are_moved_once(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffles = [part for part in out.getvalue().split("\n\n") if ") Exchange" in part.split("\n")[0]]
     assert shuffles and sum("public_title" in part for part in shuffles) <= 1
+
+
+def test_wide_results_are_joined_once(spark, data_root, monkeypatch):
+    from pubtrace.operators import skew
+    from pubtrace.plans import results
+    from pubtrace.plans.study import Study
+
+    joined, join = [], skew.salted_join
+
+    def noted(big, *args, **kwargs):
+        joined.append("comments" in big.columns)
+        return join(big, *args, **kwargs)
+
+    monkeypatch.setattr(skew, "salted_join", noted)
+    monkeypatch.setattr(results, "salted_join", noted)
+    assert Study.load(spark, f"{data_root}/sf0.001").deduplicated_results.count() > 0
+    assert sum(joined) == 1
