@@ -14,6 +14,7 @@ from pubtrace.functions.values import complete_partial_date
 from pubtrace.operators.relational import anti_join_null_equal, exclude_rows, exists_flag
 from pubtrace.operators.skew import hot_keys, salted_join
 from pubtrace.plans.trials import trial_keys
+from pubtrace.session import materialize
 from pubtrace.sources.tables import RESULT_COLUMNS, SCHEMAS, newest_manual_results, read_received
 
 MATCHED_TRN = "see `trials`"
@@ -60,9 +61,11 @@ def results_from_files(spark: SparkSession, folder: str) -> DataFrame:
     ``folder`` holds ``<date>_manual-results.csv`` files, ``ictrp_trials.csv`` and ``verified_results.csv``. Older manual
     files change nothing. Raises when there is no manual results file.
     """
-    manual = newest_manual_results(spark, folder).drop("source_file")
+    # Each table is needed several times, and its files are parsed once.
+    manual = materialize(newest_manual_results(spark, folder).drop("source_file"), "received_results")
     ictrp, verified = (read_received(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name]) for name in ("ictrp_trials", "verified_results"))
-    return link_results(manual, verified, trial_keys(ictrp), hot_keys(manual.select("trialid"), "trialid"))
+    numbers = materialize(ictrp.select("index", "trialid"), "received_trials")
+    return link_results(manual, verified, trial_keys(numbers), hot_keys(manual.select("trialid"), "trialid"))
 
 
 def without_known_errors(manual: DataFrame, errors: DataFrame) -> DataFrame:

@@ -91,3 +91,14 @@ def test_survey_file_is_typed_by_position(spark, scratch):
         fh.write("a,b\nStart Date,Finished\n")
     with pytest.raises(ValueError):
         survey.responses_from_file(spark, f"{scratch}/short.csv")
+
+
+def test_received_results_are_parsed_once(spark, scratch, data_root, monkeypatch):
+    inputs = Study.load(spark, f"{data_root}/sf0.001").inputs
+    for name, table in (("ictrp_trials", inputs.ictrp_trials), ("verified_results", inputs.verified_results),
+                        ("2021-02-08_manual-results", inputs.manual_results.drop("source_file"))):
+        write_csv(table, f"{scratch}/{name}.csv")
+    given, link = [], results.link_results
+    monkeypatch.setattr(results, "link_results", lambda manual, *args: given.append(manual) or link(manual, *args))
+    assert results.results_from_files(spark, scratch).count() > 0
+    assert given[0].inputFiles() and all(f.endswith(".parquet") for f in given[0].inputFiles())
