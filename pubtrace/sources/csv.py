@@ -92,8 +92,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     up_to_here = Window.partitionBy(*block).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     begins = (F.col("odd") == F.col("inside")).cast("long")
     numbered = lines.join(blocks, block).withColumn("n", F.col("before") + F.sum(begins).over(up_to_here))
+    # A line is a whole record if it begins one and so does the next line. Only the others are put together, among
+    # them a block's last line, whose record may go on in the next block.
+    numbered = numbered.withColumn("whole", (begins == 1) & F.coalesce(F.lead(begins).over(Window.partitionBy(*block).orderBy("at")) == 1, F.lit(False)))
     parts = F.array_sort(F.collect_list(F.struct("block", "at", "value")))
-    records = numbered.groupBy("file", "n").agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record"))
+    joined = numbered.where(~F.col("whole")).groupBy("file", "n").agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record"))
+    records = numbered.where("whole").select("file", "n", F.col("value").alias("record")).unionAll(joined)
     # Files from other systems may begin with a byte order mark and end their lines with a carriage return.
     record = F.regexp_replace("record", r"\r\z", "")
     record = F.when((F.col("n") == 1) & record.startswith("\ufeff"), F.substring(record, F.lit(2), F.length(record))).otherwise(record)
