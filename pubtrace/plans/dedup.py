@@ -23,14 +23,14 @@ def duplicate_map(registrations: DataFrame, trials: DataFrame, preference=REGIST
     """One row per (shared number, trial): rank by the registry of the trial's own number.
 
     Ranks come from the skew-safe numbering, so a number shared by a very large group is
-    ranked across many tasks; the primary is a partial ``min_by`` aggregate.
+    ranked across many tasks. The primary is the trial of rank 1, read from the stored numbering.
     """
     shared = shared_numbers(registrations).select("trn", "id")
     members = (shared.join(trials.select("id", "trialid"), "id")
                .withColumn("trialid_registry", registry_of(F.col("trialid")))
                .withColumn("_pref", registry_rank(F.col("trialid_registry"), preference)))
     ranked = number_rows(members, ["_pref", "id"], partition_by=["trn"], name="rank")
-    primary = members.groupBy("trn").agg(F.min_by("id", F.struct("_pref", "id")).alias("_primary"))
+    primary = ranked.where(F.col("rank") == 1).select("trn", F.col("id").alias("_primary"))
     is_dupe = F.col("rank") >= 2
     return ranked.join(primary, "trn").select(
         "id", "trialid", "trn", "trialid_registry", F.col("rank").cast("int").alias("rank"),

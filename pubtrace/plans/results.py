@@ -6,6 +6,8 @@ number and are not already among the manual results are appended as unlinked row
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,17 @@ NO_TRN = "no TRN found"
 RESULT_ORDER = ("id", "trn", *RESULT_COLUMNS)
 
 
-def link_manual(manual: DataFrame, trial_keys: DataFrame, hot: list = ()) -> DataFrame:
+def link_manual(manual: DataFrame, trial_keys: DataFrame, hot: list = (), facts: Sequence[str] = ()) -> DataFrame:
     """One row per (manual row, trial with equal ``trialid``), or one unlinked row with NULL id.
 
-    ``trial_keys`` is ``(id, trialid)``. The results side is the big, skewed one (a single trial
+    ``trial_keys`` is ``(id, trialid)`` and the columns ``facts``, which each result takes over from its trial. The results side is the big, skewed one (a single trial
     can hold a large share of rows): ``hot`` trial numbers are split over salted sub-keys so no
     task receives a hot number's rows alone.
     """
-    keys = trial_keys.select("id", F.col("trialid").alias("_link_trialid"))
+    keys = trial_keys.select("id", F.col("trialid").alias("_link_trialid"), *facts)
     linked = salted_join(manual, keys, "trialid", "_link_trialid", "left", list(hot)).drop("_link_trialid")
     trn = F.when(F.col("id").isNotNull(), F.lit(MATCHED_TRN)).otherwise(F.col("trialid"))
-    return linked.select("id", trn.alias("trn"), *RESULT_COLUMNS)
+    return linked.select("id", trn.alias("trn"), *RESULT_COLUMNS, *facts)
 
 
 def unseen_verified(verified: DataFrame, manual: DataFrame, null_matches: bool) -> DataFrame:
@@ -101,16 +103,20 @@ def recovered_verified(verified: DataFrame, manual: DataFrame, registrations: Da
     return linked.select("id", "trn", "doi", "pmid", "pub_type", "date_publication", "date_completion")
 
 
-def link_results(manual: DataFrame, verified: DataFrame, trial_keys: DataFrame, hot: list = ()) -> DataFrame:
-    """The results table: linked manual rows plus unseen verified rows as ``no TRN found``."""
-    linked = link_manual(manual, trial_keys, hot)
+def link_results(manual: DataFrame, verified: DataFrame, trial_keys: DataFrame, hot: list = (),
+                 facts: Sequence[str] = ()) -> DataFrame:
+    """The results table: linked manual rows plus unseen verified rows as ``no TRN found``.
+
+    ``facts`` names further columns of ``trial_keys`` to add; they are NULL where a result has no trial.
+    """
+    linked = link_manual(manual, trial_keys, hot, facts)
     extra = unseen_verified(verified, manual, null_matches=True).select(
         F.lit(None).cast("string").alias("id"), F.lit(NO_TRN).alias("trn"),
         F.lit("results_check").alias("search_type"), "pub_type",
         F.lit(None).cast("string").alias("search_engine"), "doi", "pmid", "cord_id", "url",
         complete_partial_date(F.col("date_publication")).alias("date_publication"),
         "date_completion", F.lit(None).cast("string").alias("comments"))
-    return linked.unionByName(extra).select(*RESULT_ORDER)
+    return linked.unionByName(extra, allowMissingColumns=bool(facts)).select(*RESULT_ORDER, *facts)
 
 
 def quarantine_rules(snapshot_date: str, pub_types, search_types):

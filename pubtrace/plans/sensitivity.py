@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pubtrace.config import StudyConfig
 from pubtrace.operators.funnel import screening_funnel
 from pubtrace.operators.relational import exists_flag
-from pubtrace.operators.skew import salted_join
 from pubtrace.plans.cohort import main_type
 from pubtrace.plans.results import NO_TRN
 
@@ -44,16 +43,19 @@ def latest_completion(cohort_trials: DataFrame, results: DataFrame, included: Da
                                        F.col("n_trials_complete").cast("double")))
 
 
-def excluded_results(results: DataFrame, trials: DataFrame, cohort: DataFrame,
-                     config: StudyConfig, hot: list = ()) -> tuple[DataFrame, DataFrame]:
-    """Funnel explaining why found results are outside the per-protocol set: ``(counts, unexplained)``."""
-    info = trials.select(F.col("id").alias("_tid"), "rcd_auto") \
-        .join(cohort.select(F.col("id").alias("_tid"), F.lit(True).alias("_in_cohort")), "_tid", "left") \
-        .withColumn("_in_cohort", F.coalesce(F.col("_in_cohort"), F.lit(False)))
-    # One salted join brings both the completion date and cohort membership to each result.
-    rows = salted_join(results, info, "id", "_tid", "left", list(hot)).drop("_tid") \
-        .withColumn("_in_cohort", F.coalesce(F.col("_in_cohort"), F.lit(False)))
-    included_rule = F.col("_in_cohort") & (F.col("date_publication") <= F.lit(config.publication_cutoff)) \
+def trial_facts(trials: DataFrame, cohort: DataFrame) -> DataFrame:
+    """``(id, rcd_auto, in_cohort)`` of every trial: what the exclusion checks ask about a result's trial."""
+    return trials.select("id", "rcd_auto") \
+        .join(cohort.select("id", F.lit(True).alias("in_cohort")), "id", "left") \
+        .withColumn("in_cohort", F.coalesce(F.col("in_cohort"), F.lit(False)))
+
+
+def excluded_results(results: DataFrame, config: StudyConfig) -> tuple[DataFrame, DataFrame]:
+    """Funnel explaining why found results are outside the per-protocol set: ``(counts, unexplained)``.
+
+    ``results`` carry the facts of their trial (``trial_facts``), NULL where they have none.
+    """
+    included_rule = F.col("in_cohort") & (F.col("date_publication") <= F.lit(config.publication_cutoff)) \
         & main_type(F.col("pub_type"))
     criteria = [
         ("is_pub_main", main_type(F.col("pub_type"))),
@@ -64,8 +66,8 @@ def excluded_results(results: DataFrame, trials: DataFrame, cohort: DataFrame,
         ("has_pub_date", F.col("date_publication").isNotNull()),
         ("has_pub_date_pp", F.col("date_publication") <= F.lit(config.publication_cutoff)),
     ]
-    counts, survivors = screening_funnel(rows, criteria, total_name="all_results")
-    return counts, survivors.drop("_in_cohort")
+    counts, survivors = screening_funnel(results, criteria, total_name="all_results")
+    return counts, survivors.drop("in_cohort")
 
 
 def excluded_cross_registrations(trials: DataFrame, dedup_registrations: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pubtrace.config import DEFAULT_CONFIG, StudyConfig
 from pubtrace.plans import cohort as cohort_plan
 from pubtrace.operators.skew import hot_keys
-from pubtrace.plans import dedup, registrations, results, timing, trials
+from pubtrace.plans import dedup, registrations, results, sensitivity, timing, trials
 from pubtrace.sources.snapshots import newest_snapshot_date
 from pubtrace.session import materialize
 from pubtrace.sources.tables import StudyInputs
@@ -110,8 +110,22 @@ class Study:
     @cached_property
     def deduplicated_results(self) -> DataFrame:
         """Results of primary trials. The narrow trial keys are re-pointed first, so the wide results are joined once."""
-        primaries = dedup.deduplicate_results(self.trial_keys, self.duplicate_map)
-        return materialize(results.link_results(self.latest_manual, self.inputs.verified_results, primaries, self.hot_trialids), "results")
+        return materialize(results.link_results(self.latest_manual, self.inputs.verified_results, self.primary_keys, self.hot_trialids), "results")
+
+    @cached_property
+    def primary_keys(self) -> DataFrame:
+        """``(id, trialid)`` of every trial, duplicates with the id of their primary."""
+        return dedup.deduplicate_results(self.trial_keys, self.duplicate_map)
+
+    @cached_property
+    def results_with_facts(self) -> DataFrame:
+        """Results of primary trials with that trial's completion date and cohort membership.
+
+        The facts join the narrow trial keys, so linking brings them along. Not stored: a job that reads these rows
+        once moves only the rows and columns it asks for.
+        """
+        keys = self.primary_keys.join(sensitivity.trial_facts(self.trials, self.cohort), "id", "left")
+        return results.link_results(self.latest_manual, self.inputs.verified_results, keys, self.hot_trialids, ["rcd_auto", "in_cohort"])
 
     # --- cohort -----------------------------------------------------------------------------
     @cached_property

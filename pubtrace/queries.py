@@ -23,7 +23,7 @@ from pubtrace.plans import build, checks, dedup, exports, model, publications, r
 from pubtrace.plans import cohort as cohort_plan
 from pubtrace.plans import results as results_plan
 from pubtrace.plans.study import Study
-from pubtrace.session import output_root
+from pubtrace.session import materialize, output_root
 from pubtrace.sources.files import input_fingerprint
 from pubtrace.sources.tables import MANUAL_RESULTS, REGISTRY_SCRAPES, RESULT_COLUMNS, SCHEMAS, SEARCH_RESPONSES
 from pubtrace.streaming import jobs as streams
@@ -318,7 +318,9 @@ def sensitivity_latest_completion(spark: SparkSession, data_dir: str) -> DataFra
 def excluded_results_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why found results are outside the per-protocol set, through seven ordered criteria."""
     s = study(spark, data_dir)
-    return sensitivity.excluded_results(s.deduplicated_results, s.trials, s.cohort, s.config, s.hot_ids)[0]
+    # The counts read the rows several times, so the few columns they need are stored.
+    rows = materialize(s.results_with_facts.select("pub_type", "trn", "date_publication", "rcd_auto", "in_cohort"), "excluded_results")
+    return sensitivity.excluded_results(rows, s.config)[0]
 
 
 def excluded_cross_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,8 +619,7 @@ def screening_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexplained_excluded_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found results that pass every exclusion check yet are outside the per-protocol set."""
     s = study(spark, data_dir)
-    return sensitivity.excluded_results(s.deduplicated_results, s.trials, s.cohort, s.config,
-                                        s.hot_ids)[1].select(*RESULT_OUT)
+    return sensitivity.excluded_results(s.results_with_facts, s.config)[1].select(*RESULT_OUT)
 
 
 def cross_registration_exclusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

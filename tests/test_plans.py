@@ -74,3 +74,11 @@ def test_wide_results_are_joined_once(spark, data_root, monkeypatch):
     monkeypatch.setattr(results, "salted_join", noted)
     assert Study.load(spark, f"{data_root}/sf0.001").deduplicated_results.count() > 0
     assert sum(joined) == 1
+
+
+def test_exclusion_checks_run_before_results_are_moved(spark, data_root):
+    plan = _plan(Q.unexplained_excluded_results(spark, f"{data_root}/sf0.001"))
+    parts = [part.strip() for part in plan.split("\n\n")]
+    scans = [i for i, part in enumerate(parts) if ") Scan parquet" in part.split("\n")[0] and "manual_results" in part]
+    first_filters = [next(part for part in parts[i:] if ") Filter" in part.split("\n")[0]) for i in scans]
+    assert scans and all("date_publication" in f and "pub_type" in f for f in first_filters), first_filters
